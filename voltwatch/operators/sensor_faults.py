@@ -71,17 +71,19 @@ def probe_reading_invalid(probes: Column | str = PROBES) -> Column:
     return reading_invalid(probes, 165, 125)
 
 
-def adjacent_cell_fault(cells: Column | str = CELLS) -> Column:
+def adjacent_cell_fault(cells: Column | str = CELLS, hi: Column | None = None,
+                        lo: Column | None = None, last_hi: Column | None = None) -> Column:
     """A shared or swapped sense wire.
 
     With hi and lo the extremes, the last cell holding hi has a neighbour x
     that is low by at least 95 % of the spread, while the other cells sit
     near the midpoint of hi and x (within 100 mV of their truncated mean).
+    ``hi``, ``lo`` and ``last_hi`` may be passed as precomputed columns.
     """
     a = col_of(cells)
-    hi = F.array_max(a)
-    lo = F.array_min(a)
-    last_hi = F.size(a) - F.array_position(F.reverse(a), hi)
+    hi = F.array_max(a) if hi is None else hi
+    lo = F.array_min(a) if lo is None else lo
+    last_hi = (F.size(a) - F.array_position(F.reverse(a), hi)) if last_hi is None else last_hi
 
     def neighbour_fits(x: Column) -> Column:
         rest = F.filter(a, lambda c: (c != hi) & (c != x))
@@ -98,16 +100,24 @@ def adjacent_cell_fault(cells: Column | str = CELLS) -> Column:
 def with_sensor_checks(frames: DataFrame) -> DataFrame:
     """Adds the five detector flags and the gates ``volt_ok`` / ``temp_ok``.
 
-    The detectors are materialised as columns in one projection so the gates
-    and the alarm fan-out reuse them instead of re-evaluating array lambdas.
+    Work is staged in separate projections (array extremes, then detectors,
+    then gates) so each array lambda is evaluated once per frame and the
+    rules that read the gates refer to a column, not to a copy of the
+    detector expressions.
     """
-    checked = frames.withColumns({
+    cells = F.col(CELLS)
+    stats = frames.withColumns({
+        "_hi": F.array_max(cells),
+        "_lo": F.array_min(cells),
+    }).withColumn("_last_hi", F.size(cells) - F.array_position(F.reverse(cells), F.col("_hi")))
+    checked = stats.withColumns({
         "f_voltage_wire_lost": voltage_wire_lost(),
         "f_probe_wire_lost": probe_wire_lost(),
         "f_voltage_reading_invalid": voltage_reading_invalid(),
         "f_probe_reading_invalid": probe_reading_invalid(),
-        "f_adjacent_cell_fault": adjacent_cell_fault(),
-    })
+        "f_adjacent_cell_fault": adjacent_cell_fault(
+            cells, F.col("_hi"), F.col("_lo"), F.col("_last_hi")),
+    }).drop("_hi", "_lo", "_last_hi")
     return checked.withColumns({
         "volt_ok": ~(F.col("f_voltage_wire_lost") | F.col("f_voltage_reading_invalid")
                      | F.col("f_adjacent_cell_fault")),

@@ -31,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltwatch.session import checkpoint_root
+
 BUCKET_SECONDS = 3600
 BLOCK_ROWS = 200_000
 _SUBS = 1_000_000
@@ -45,11 +47,21 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 
 def arrange(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: str,
-            bucket_seconds: int = BUCKET_SECONDS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+            bucket_seconds: int = BUCKET_SECONDS, block_rows: int = BLOCK_ROWS,
+            distinct: bool = True, checkpoint: bool = True) -> DataFrame:
     """Assigns blocks and global 1-based positions ``rn`` within ``key``.
 
     ``order`` must make rows unique within a key (end it with ``seq``) and
-    start with ``time_col``, a non-null epoch-seconds column.
+    start with ``time_col``, a non-null epoch-seconds column.  With
+    ``distinct``, rows repeated with the same key and order (re-loaded
+    copies) are kept once; that happens inside the block shuffle, which the
+    windows need anyway, so it costs no extra exchange.
+
+    With ``checkpoint`` the numbered rows are written to the shared
+    checkpoint folder: later steps read them back with their (key, block)
+    partitioning intact, a lost executor does not send the job back to the
+    raw frames, and the optimizer no longer re-plans the rule expressions
+    once per branch of the block-edge joins.
     """
     key = list(key)
     coarse = F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long")
@@ -65,6 +77,9 @@ def arrange(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: s
                .withColumn(_BLK, F.col("_coarse") * _SUBS
                            + F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(slice_no))
                .drop("_coarse", "_splits"))
+    if distinct:
+        blocked = (blocked.repartition(*_cols(key), F.col(_BLK))
+                   .dropDuplicates([*key, _BLK, *order]))
 
     in_block = Window.partitionBy(*key, _BLK).orderBy(*_cols(order))
     whole_block = Window.partitionBy(*key, _BLK)
@@ -76,9 +91,13 @@ def arrange(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: s
               .withColumn("_before", F.coalesce(
                   F.sum(_CNT).over(Window.partitionBy(*key).orderBy(_BLK)
                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    return (numbered.join(blocks.select(*key, _BLK, "_before"), [*key, _BLK])
-            .withColumn("rn", F.col("_before") + F.col(_IDX))
-            .drop("_before"))
+    out = (numbered.join(blocks.select(*key, _BLK, "_before"), [*key, _BLK])
+           .withColumn("rn", F.col("_before") + F.col(_IDX))
+           .drop("_before"))
+    if checkpoint:
+        checkpoint_root(out.sparkSession)
+        out = out.checkpoint(eager=True)
+    return out
 
 
 def with_neighbours(arranged: DataFrame, key: Sequence[str], order: Sequence[str],

@@ -41,16 +41,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting names durable shared storage.  It is only set
     here when missing, which happens in local runs and tests.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder the executors can reach")
         import tempfile
         root = tempfile.mkdtemp(prefix="voltwatch-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
