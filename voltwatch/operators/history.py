@@ -29,7 +29,7 @@ COLLECTION_BLOCK = 20
 HISTORY_INPUTS = [
     "seq", "vin", "ctime", "soc", "current", "totalvoltage", "maxtemperature",
     "batterymaxvoltage", "batteryminvoltage", "temperature", "insulationresistance",
-    "socjump", "sochigh", "batteryhightemperature", "insulation",
+    "socjump", "sochigh", "batteryhightemperature", "insulation", "longitude", "latitude",
 ]
 
 

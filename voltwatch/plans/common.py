@@ -17,7 +17,8 @@ SUMMARY = ["batterymaxvoltage", "batteryminvoltage", "totalvoltage", "cellcount"
 FLAGS = ["batteryhightemperature", "batteryconsistencypoor", "monomerbatteryundervoltage",
          "monomerbatteryovervoltage", "devicetypeundervoltage", "devicetypeovervoltage",
          "insulation", "soclow", "sochigh", "socjump", "temperaturedifferential"]
-RULE_COLUMNS = ["seq", "vin", "vehiclefactory", *CLOCK, *SENSORS, *SUMMARY, *FLAGS]
+RULE_COLUMNS = ["seq", "vin", "vehiclefactory", *CLOCK, *SENSORS, *SUMMARY, *FLAGS,
+                "longitude", "latitude"]
 
 
 def routed_frames(spark: SparkSession, tables_dir: str, columns: list[str],

@@ -110,7 +110,7 @@ DIAGNOSTICS = ["soc_jump_value", "soc_jump_time", "soc_high_value", "soc_high_ti
 
 
 def f5_candidates(spark: SparkSession, tables_dir: str, curve=None,
-                  with_diagnostics: bool = False) -> DataFrame:
+                  with_diagnostics: bool = False, extra: list[str] | None = None) -> DataFrame:
     """All maker-5 candidates (seq, vin, ctime, alarm_type, level).
 
     Clocked frames go through the vehicle history and get every rule;
@@ -118,7 +118,7 @@ def f5_candidates(spark: SparkSession, tables_dir: str, curve=None,
     single-frame rules only.
     """
     hist = f5_history(spark, tables_dir, curve)
-    keep = ["seq", "vin", "ctime", *(DIAGNOSTICS if with_diagnostics else [])]
+    keep = ["seq", "vin", "ctime", *(extra or []), *(DIAGNOSTICS if with_diagnostics else [])]
     clocked = fan_out(hist, {t: F.col(f"lv_{t}") for t in [*SINGLE_TYPES, *hx.HISTORY_TYPES]}, keep)
     unclocked = f5_frames(spark, tables_dir).where(F.col("ctime").isNull())
     if with_diagnostics:
