@@ -29,8 +29,9 @@ TEMP_OK = F.col("temp_ok")
 
 
 def flag(name: str) -> Column:
-    """A vehicle flag with null read as false."""
-    return F.coalesce(F.col(name), F.lit(False))
+    """A vehicle flag with null read as false.  Tables store booleans;
+    decoded messages may carry a level instead, where any level counts."""
+    return F.coalesce(F.col(name).cast("boolean"), F.lit(False))
 
 
 def ladder(*steps: tuple[Column, int]) -> Column:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltwatch.session import ship_with_tasks
+
 MAX_PLACES = 500_000
 _CHUNK = 2048
 PLACE_COLUMNS = ["province", "city", "area", "region"]
@@ -40,6 +42,7 @@ def nearest_place_ids(points: DataFrame, places: DataFrame, lon_col: str = "lon"
 
     Ties go to the smallest place_id.
     """
+    ship_with_tasks()
     ids, plon, plat = _gazetteer_arrays(places, max_places)
     shared = points.sparkSession.sparkContext.broadcast((ids, plon, plat))
     out_schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in points.schema.fields)}, " \

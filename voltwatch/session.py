@@ -60,3 +60,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_with_tasks() -> None:
+    """Send this package's Python functions with the tasks that run them.
+
+    Grouped pandas functions defined here are then serialised by value, so
+    executors need no installed copy of the package (on a cluster it can
+    still be installed or passed with ``--py-files``).
+    """
+    from pyspark import cloudpickle
+
+    import voltwatch
+    cloudpickle.register_pickle_by_value(voltwatch)

@@ -11,8 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+class TableSet:
+    """A folder of tables in which some tables are replaced by DataFrames.
+
+    Jobs accept a TableSet wherever they accept a folder; the streaming jobs
+    use it to run a batch job over the frames one micro-batch touched while
+    reading the gazetteer and the calibration curve from the folder.
+    """
+
+    def __init__(self, base_dir: str, overrides: dict[str, DataFrame] | None = None):
+        self.base_dir = base_dir
+        self.overrides = dict(overrides or {})
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
+        return read_table(spark, self.base_dir, name)
+
+
+def read_table(spark: SparkSession, base_dir: "str | TableSet", name: str) -> DataFrame:
     """The table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+    if isinstance(base_dir, TableSet):
+        return base_dir.table(spark, name)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
