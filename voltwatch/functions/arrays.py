@@ -38,11 +38,12 @@ def extreme_or_zero(a: Column | str, largest: bool = True) -> Column:
     return F.when(arr.isNotNull(), F.coalesce(ext, F.lit(0).cast("long")))
 
 
-def quantile_at(a: Column | str, fraction: float, shift: int = 0) -> Column:
+def quantile_at(a: Column | str, fraction: float, shift: int = 0, presorted: bool = False) -> Column:
     """Linear interpolation at 0-based position fraction * (n - 1) of the
-    sorted values (each shifted by ``shift``); null below two values."""
+    sorted values (each shifted by ``shift``); null below two values.
+    Pass an already sorted array with ``presorted`` to sort only once."""
     arr = col_of(a)
-    srt = F.array_sort(arr)
+    srt = arr if presorted else F.array_sort(arr)
     n = F.size(arr)
     p = F.lit(fraction) * (n - 1)
     i = F.floor(p).cast("int")

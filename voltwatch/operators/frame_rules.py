@@ -188,10 +188,12 @@ F5_PASS_THROUGH_FLAGS = {"soclow": "socLow", "temperaturedifferential": "tempera
 
 # ------------------------------------------------- outlier and jump checks
 
-def iqr_fences(values: Column) -> tuple[Column, Column]:
-    """(upper, lower) 1.5-IQR fences of one frame's readings."""
-    q1 = quantile_at(values, 0.25)
-    q3 = quantile_at(values, 0.75)
+def iqr_fences(values: Column, shift: int = 0) -> tuple[Column, Column]:
+    """(upper, lower) 1.5-IQR fences of one frame's readings, each reading
+    shifted by ``shift`` first."""
+    srt = F.array_sort(values)
+    q1 = quantile_at(srt, 0.25, shift=shift, presorted=True)
+    q3 = quantile_at(srt, 0.75, shift=shift, presorted=True)
     iqr = q3 - q1
     return q3 + F.lit(1.5) * iqr, q1 - F.lit(1.5) * iqr
 
@@ -211,8 +213,8 @@ def cell_voltage_outlier_fences() -> tuple[Column, Column, Column]:
 
 def probe_temperature_outlier_fences() -> tuple[Column, Column, Column]:
     """(fires, upper, lower): summary temperatures outside the probes' fence."""
-    probes = F.transform(F.col("probetemperatures"), lambda x: x - 40)
-    upper, lower = iqr_fences(probes)
+    probes = F.col("probetemperatures")
+    upper, lower = iqr_fences(probes, shift=-40)
     ok = (F.size(probes) >= 2) & T_MAX.isNotNull() & T_MIN.isNotNull()
     fires = F.coalesce(ok & (outside(T_MAX, upper, lower) | outside(T_MIN, upper, lower)), F.lit(False))
     return fires, upper, lower

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltwatch.functions.arrays import col_of, idiv, truncated_mean
+from voltwatch.functions.arrays import array_total, col_of, idiv, truncated_mean
 
 CELLS = "cellvoltages"
 PROBES = "probetemperatures"
@@ -32,23 +32,32 @@ def _nz(cond: Column) -> Column:
 
 def wire_lost(values: Column | str, plausible_mean: int, offset: int = 0) -> Column:
     """Missing, empty or all-zero array; or a zero among readings whose
-    non-zero truncated mean (minus ``offset``) is at least ``plausible_mean``."""
+    non-zero truncated mean (minus ``offset``) is at least ``plausible_mean``.
+
+    Native array functions decide the common cases; the element-wise sum
+    (an interpreted lambda) runs only for arrays that contain a zero.
+    """
     a = col_of(values)
-    all_zero = F.forall(a, lambda x: x == 0)
-    some_zero = F.exists(a, lambda x: x == 0)
-    nonzero_mean = truncated_mean(F.filter(a, lambda x: x != 0))
-    return (a.isNull() | (F.size(a) == 0) | _nz(all_zero)
-            | _nz(some_zero & ((nonzero_mean - offset) >= plausible_mean)))
+    all_zero = (F.array_max(a) == 0) & (F.array_min(a) == 0)
+    live = F.size(F.array_remove(a, 0))
+    mean_ok = F.when(F.array_contains(a, 0) & (live > 0),
+                     idiv(array_total(a), live.cast("long")) - offset >= plausible_mean)
+    return a.isNull() | (F.size(a) == 0) | _nz(all_zero) | _nz(mean_ok)
 
 
 def reading_invalid(values: Column | str, invalid_from: int, healthy_max_mean: int) -> Column:
     """Some reading at or above ``invalid_from``, and either all are, or the
-    truncated mean of the valid readings is at most ``healthy_max_mean``."""
+    truncated mean of the valid readings is at most ``healthy_max_mean``.
+
+    The lambda that averages the valid readings runs only when the largest
+    reading is invalid and the smallest is not.
+    """
     a = col_of(values)
-    some_bad = F.exists(a, lambda x: x >= invalid_from)
-    all_bad = F.forall(a, lambda x: x >= invalid_from)
+    some_bad = F.array_max(a) >= invalid_from
+    all_bad = F.array_min(a) >= invalid_from
     valid_mean = truncated_mean(F.filter(a, lambda x: x < invalid_from))
-    return _nz(some_bad & (all_bad | (valid_mean <= healthy_max_mean)))
+    mixed = F.when(some_bad & ~all_bad, valid_mean <= healthy_max_mean)
+    return _nz(some_bad & all_bad) | _nz(mixed)
 
 
 def voltage_wire_lost(cells: Column | str = CELLS) -> Column:
@@ -94,7 +103,9 @@ def adjacent_cell_fault(cells: Column | str = CELLS, hi: Column | None = None,
     before = F.get(a, (last_hi - 1).cast("int"))
     after = F.get(a, (last_hi + 1).cast("int"))
     shape = (F.size(a) > 0) & (hi >= 3000) & (lo <= 3400) & (hi - lo > 300)
-    return _nz(shape & (neighbour_fits(before) | neighbour_fits(after)))
+    # The neighbour test walks the array; it runs only for frames whose
+    # spread already has the right shape.
+    return _nz(F.when(_nz(shape), neighbour_fits(before) | neighbour_fits(after)))
 
 
 def with_sensor_checks(frames: DataFrame) -> DataFrame:
@@ -109,7 +120,9 @@ def with_sensor_checks(frames: DataFrame) -> DataFrame:
     stats = frames.withColumns({
         "_hi": F.array_max(cells),
         "_lo": F.array_min(cells),
-    }).withColumn("_last_hi", F.size(cells) - F.array_position(F.reverse(cells), F.col("_hi")))
+    }).withColumn("_last_hi", F.when(
+        (F.col("_hi") - F.col("_lo") > 300),
+        F.size(cells) - F.array_position(F.reverse(cells), F.col("_hi"))))
     checked = stats.withColumns({
         "f_voltage_wire_lost": voltage_wire_lost(),
         "f_probe_wire_lost": probe_wire_lost(),

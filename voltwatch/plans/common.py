@@ -42,3 +42,76 @@ def checked_frames(spark: SparkSession, tables_dir: str, profiles: list[str],
         cols += [c for c in CLOCK if c not in cols]
     df = with_sensor_checks(routed_frames(spark, tables_dir, cols, profiles))
     return with_event_time(df) if clock else df
+
+
+# ------------------------------------------------------------------------
+# DuckDB fragments for the reference SQL of the reports.  Each report's SQL
+# sits beside its job and is written independently of the Spark code, over
+# the tables registered as views under their own names.
+
+SQL_EVENT_TIME = """
+CASE WHEN year BETWEEN 0 AND 7999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31
+      AND hours BETWEEN 0 AND 23 AND minutes BETWEEN 0 AND 59 AND seconds BETWEEN 0 AND 59
+ THEN CASE WHEN day <= dayofmonth(last_day(make_date(CAST(2000 + year AS INTEGER), CAST(month AS INTEGER), 1)))
+      THEN CAST(epoch(make_timestamp(2000 + year, month, day, hours, minutes, seconds)) AS BIGINT) - 28800
+      END
+END"""
+
+SQL_ROUTED = f"""
+fr AS (SELECT DISTINCT ON (seq) * FROM frames),
+routed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(vehiclefactory), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(vehiclefactory) AS INTEGER) END AS factory,
+    {SQL_EVENT_TIME} AS ctime
+  FROM fr),
+prof AS (
+  SELECT *, CASE WHEN factory = 1 THEN 'f1' WHEN factory = 5 THEN 'f5'
+                 WHEN factory IN (2, 6) THEN 'dropped' ELSE 'device' END AS profile
+  FROM routed)"""
+
+SQL_CHECKED = f"""{SQL_ROUTED},
+stats AS (
+  SELECT *, list_max(cellvoltages) AS hi, list_min(cellvoltages) AS lo,
+    len(cellvoltages) - list_position(list_reverse(cellvoltages), list_max(cellvoltages)) AS last_hi
+  FROM prof WHERE profile IN ('f1', 'f5')),
+nb AS (
+  SELECT *, CASE WHEN last_hi >= 1 THEN cellvoltages[last_hi] END AS x_before,
+            cellvoltages[last_hi + 2] AS x_after
+  FROM stats),
+checks AS (
+  SELECT *,
+    (cellvoltages IS NULL OR len(cellvoltages) = 0
+      OR len(list_filter(cellvoltages, lambda v: v <> 0)) = 0
+      OR COALESCE(list_contains(cellvoltages, 0)
+         AND list_sum(list_filter(cellvoltages, lambda v: v <> 0))
+             // len(list_filter(cellvoltages, lambda v: v <> 0)) >= 2000, false)) AS c_vwire,
+    (probetemperatures IS NULL OR len(probetemperatures) = 0
+      OR len(list_filter(probetemperatures, lambda v: v <> 0)) = 0
+      OR COALESCE(list_contains(probetemperatures, 0)
+         AND list_sum(list_filter(probetemperatures, lambda v: v <> 0))
+             // len(list_filter(probetemperatures, lambda v: v <> 0)) - 40 >= -15, false)) AS c_pwire,
+    COALESCE(len(list_filter(cellvoltages, lambda v: v >= 4800)) > 0
+      AND (len(list_filter(cellvoltages, lambda v: v < 4800)) = 0
+           OR list_sum(list_filter(cellvoltages, lambda v: v < 4800))
+              // len(list_filter(cellvoltages, lambda v: v < 4800)) <= 3600), false) AS c_vbad,
+    COALESCE(len(list_filter(probetemperatures, lambda v: v >= 165)) > 0
+      AND (len(list_filter(probetemperatures, lambda v: v < 165)) = 0
+           OR list_sum(list_filter(probetemperatures, lambda v: v < 165))
+              // len(list_filter(probetemperatures, lambda v: v < 165)) <= 125), false) AS c_pbad,
+    COALESCE(len(cellvoltages) > 0 AND hi >= 3000 AND lo <= 3400 AND hi - lo > 300 AND (
+      COALESCE(hi - x_before >= 0.95::DOUBLE * (hi - lo)
+        AND len(list_filter(cellvoltages, lambda v: v <> hi AND v <> x_before)) > 0
+        AND abs((hi + x_before) // 2
+                - list_sum(list_filter(cellvoltages, lambda v: v <> hi AND v <> x_before))
+                  // len(list_filter(cellvoltages, lambda v: v <> hi AND v <> x_before))) <= 100, false)
+      OR COALESCE(hi - x_after >= 0.95::DOUBLE * (hi - lo)
+        AND len(list_filter(cellvoltages, lambda v: v <> hi AND v <> x_after)) > 0
+        AND abs((hi + x_after) // 2
+                - list_sum(list_filter(cellvoltages, lambda v: v <> hi AND v <> x_after))
+                  // len(list_filter(cellvoltages, lambda v: v <> hi AND v <> x_after))) <= 100, false)),
+      false) AS c_adj
+  FROM nb),
+gated AS (
+  SELECT *, NOT (c_vwire OR c_vbad OR c_adj) AS volt_ok, NOT (c_pwire OR c_pbad) AS temp_ok
+  FROM checks)"""

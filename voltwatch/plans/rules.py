@@ -17,7 +17,7 @@ from voltwatch.operators import frame_rules as fr
 from voltwatch.operators import sensor_faults as sf
 from voltwatch.operators.candidates import device_flag_levels, fan_out
 from voltwatch.operators.frames import one_per_frame, with_event_time
-from voltwatch.plans.common import checked_frames, routed_frames
+from voltwatch.plans.common import SQL_CHECKED, SQL_EVENT_TIME, SQL_ROUTED, checked_frames, routed_frames
 from voltwatch.sources.tables import frames, watch_vins
 
 MAKERS_WITH_RULES = [PROFILE_F1, PROFILE_F5]
@@ -219,12 +219,14 @@ def cell_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cell_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and third quartile of cell voltages and probe temperatures (C)."""
-    df = frames(spark, tables_dir).select(
+    sorted_ = frames(spark, tables_dir).select(
+        "seq", "vin", F.array_sort("cellvoltages").alias("_c"), F.array_sort("probetemperatures").alias("_p"))
+    df = sorted_.select(
         "seq", "vin",
-        arr.quantile_at("cellvoltages", 0.25).alias("cell_q1"),
-        arr.quantile_at("cellvoltages", 0.75).alias("cell_q3"),
-        arr.quantile_at("probetemperatures", 0.25, shift=-40).alias("temp_q1"),
-        arr.quantile_at("probetemperatures", 0.75, shift=-40).alias("temp_q3"))
+        arr.quantile_at("_c", 0.25, presorted=True).alias("cell_q1"),
+        arr.quantile_at("_c", 0.75, presorted=True).alias("cell_q3"),
+        arr.quantile_at("_p", 0.25, shift=-40, presorted=True).alias("temp_q1"),
+        arr.quantile_at("_p", 0.75, shift=-40, presorted=True).alias("temp_q3"))
     return one_per_frame(df)
 
 
@@ -312,3 +314,210 @@ def charge_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charging (1) or not (2) per frame."""
     df = frames(spark, tables_dir).select("seq", "vin", charge_code().alias("state"))
     return one_per_frame(df)
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the per-frame reports, for cross-checks.
+
+
+FACTORY_ROUTING_SQL = f"WITH {SQL_ROUTED} SELECT seq, vin, factory, profile FROM prof"
+
+SENSOR_GATES_SQL = f"WITH {SQL_CHECKED} SELECT seq, vin, volt_ok, temp_ok FROM gated"
+
+
+def _fault_sql(flag: str, alarm_type: str) -> str:
+    return (f"WITH {SQL_CHECKED} SELECT seq, vin, '{alarm_type}' AS alarm_type, 2 AS level "
+            f"FROM gated WHERE {flag}")
+
+
+VOLTAGE_WIRE_LOST_SQL = _fault_sql("c_vwire", "voltageLineFall")
+PROBE_WIRE_LOST_SQL = _fault_sql("c_pwire", "tempLineFall")
+VOLTAGE_READING_INVALID_SQL = _fault_sql("c_vbad", "abnormalVoltage")
+PROBE_READING_INVALID_SQL = _fault_sql("c_pbad", "abnormalTemperature")
+ADJACENT_CELL_FAULT_SQL = _fault_sql("c_adj", "isAdjacentMonomerAbnormal")
+
+
+def _gated_sql(profile: str, alarm_type: str, level_sql: str) -> str:
+    return (f"WITH {SQL_CHECKED}, lv AS (SELECT seq, vin, '{alarm_type}' AS alarm_type, "
+            f"CAST({level_sql} AS INTEGER) AS level FROM gated WHERE profile = '{profile}') "
+            f"SELECT * FROM lv WHERE level > 0")
+
+
+def _sql_f1(gate: str, ladder: str, flag_col: str) -> str:
+    return (f"CASE WHEN {gate} THEN COALESCE({ladder}, 0) "
+            f"WHEN COALESCE({flag_col}, false) THEN 1 ELSE 0 END")
+
+
+F1_CELL_UNDERVOLTAGE_SQL = _gated_sql("f1", "monomerBatteryUnderVoltage", _sql_f1(
+    "volt_ok", "CASE WHEN batteryminvoltage <= 2200 THEN 3 WHEN batteryminvoltage <= 2400 THEN 2 "
+    "WHEN batteryminvoltage <= 2500 THEN 1 ELSE 0 END", "monomerbatteryundervoltage"))
+F1_CELL_OVERVOLTAGE_SQL = _gated_sql("f1", "monomerBatteryOverVoltage", _sql_f1(
+    "volt_ok", "CASE WHEN batterymaxvoltage >= 3750 THEN 3 WHEN batterymaxvoltage >= 3700 THEN 2 "
+    "WHEN batterymaxvoltage >= 3680 THEN 1 ELSE 0 END", "monomerbatteryovervoltage"))
+F1_PACK_UNDERVOLTAGE_SQL = _gated_sql("f1", "deviceTypeUnderVoltage", _sql_f1(
+    "volt_ok", "CASE WHEN totalvoltage >= batteryminvoltage * cellcount THEN "
+    "CASE WHEN totalvoltage <= 2000 * cellcount THEN 3 WHEN totalvoltage <= 2300 * cellcount THEN 2 "
+    "WHEN totalvoltage <= 2500 * cellcount THEN 1 ELSE 0 END ELSE 0 END", "devicetypeundervoltage"))
+F1_PACK_OVERVOLTAGE_SQL = _gated_sql("f1", "deviceTypeOverVoltage", _sql_f1(
+    "volt_ok", "CASE WHEN totalvoltage >= 3750 * cellcount THEN 3 WHEN totalvoltage >= 3700 * cellcount "
+    "THEN 2 WHEN totalvoltage >= 3660 * cellcount THEN 1 ELSE 0 END", "devicetypeovervoltage"))
+F1_CELL_SPREAD_SQL = _gated_sql("f1", "batteryConsistencyPoor", _sql_f1(
+    "volt_ok", "CASE WHEN batterymaxvoltage - batteryminvoltage >= 1000 THEN 3 "
+    "WHEN batterymaxvoltage - batteryminvoltage >= 800 THEN 2 "
+    "WHEN batterymaxvoltage - batteryminvoltage >= 600 THEN 1 ELSE 0 END", "batteryconsistencypoor"))
+F1_HIGH_TEMPERATURE_SQL = _gated_sql("f1", "batteryHighTemperature", _sql_f1(
+    "temp_ok", "CASE WHEN maxtemperature BETWEEN 61 AND 200 THEN 3 WHEN maxtemperature = 60 THEN 2 "
+    "WHEN maxtemperature BETWEEN 55 AND 59 THEN 1 ELSE 0 END", "batteryhightemperature"))
+F1_SOC_LOW_SQL = _gated_sql("f1", "socLow", "CASE WHEN soc > 0 AND soc < 2 THEN 1 ELSE 0 END")
+F1_INSULATION_SQL = _gated_sql(
+    "f1", "insulation", "CASE WHEN insulationresistance > 0 AND insulationresistance <= 40 THEN 2 "
+    "WHEN insulationresistance > 40 AND insulationresistance <= 100 THEN 1 ELSE 0 END")
+F1_MUTE_FLAGS_SQL = f"""WITH {SQL_ROUTED}
+SELECT seq, vin, CAST(COALESCE(sochigh, false)::INT + COALESCE(socjump, false)::INT
+  + COALESCE(temperaturedifferential, false)::INT AS INTEGER) AS muted
+FROM prof WHERE profile = 'f1' AND COALESCE(sochigh, false) OR profile = 'f1' AND COALESCE(socjump, false)
+   OR profile = 'f1' AND COALESCE(temperaturedifferential, false)"""
+
+
+def _sql_f5(gate: str, rule: str, flag_col: str | None) -> str:
+    fallback = f"CASE WHEN COALESCE({flag_col}, false) THEN 1 ELSE 0 END" if flag_col else "0"
+    return f"CASE WHEN {gate} AND COALESCE({rule}, 0) > 0 THEN {rule} ELSE {fallback} END"
+
+
+F5_CELL_UNDERVOLTAGE_SQL = _gated_sql("f5", "monomerBatteryUnderVoltage", _sql_f5(
+    "volt_ok AND batteryminvoltage IS NOT NULL AND temperature IS NOT NULL",
+    "CASE WHEN temperature > 0 THEN CASE WHEN batteryminvoltage < 2000 THEN 3 WHEN batteryminvoltage < 2450 "
+    "THEN 2 WHEN batteryminvoltage < 2600 THEN 1 ELSE 0 END ELSE CASE WHEN batteryminvoltage < 2000 THEN 3 "
+    "WHEN batteryminvoltage < 2250 THEN 2 WHEN batteryminvoltage < 2400 THEN 1 ELSE 0 END END",
+    "monomerbatteryundervoltage"))
+F5_CELL_OVERVOLTAGE_SQL = _gated_sql("f5", "monomerBatteryOverVoltage", _sql_f5(
+    "volt_ok AND batterymaxvoltage <= 4700",
+    "CASE WHEN batterymaxvoltage > 4240 THEN 3 WHEN batterymaxvoltage > 4230 THEN 2 "
+    "WHEN batterymaxvoltage > 4220 THEN 1 ELSE 0 END", "monomerbatteryovervoltage"))
+F5_PACK_UNDERVOLTAGE_SQL = _gated_sql("f5", "deviceTypeUnderVoltage", _sql_f5(
+    "volt_ok AND totalvoltage >= batteryminvoltage * cellcount AND temperature IS NOT NULL",
+    "CASE WHEN temperature > 0 THEN CASE WHEN totalvoltage < 204000 THEN 3 WHEN totalvoltage < 249900 THEN 2 "
+    "WHEN totalvoltage < 265200 THEN 1 ELSE 0 END ELSE CASE WHEN totalvoltage < 204000 THEN 3 "
+    "WHEN totalvoltage < 229500 THEN 2 WHEN totalvoltage < 244800 THEN 1 ELSE 0 END END",
+    "devicetypeundervoltage"))
+F5_PACK_OVERVOLTAGE_SQL = _gated_sql("f5", "deviceTypeOverVoltage", _sql_f5(
+    "volt_ok AND totalvoltage <= 500000",
+    "CASE WHEN totalvoltage > 432500 THEN 3 WHEN totalvoltage > 431500 THEN 2 "
+    "WHEN totalvoltage > 430400 THEN 1 ELSE 0 END", "devicetypeovervoltage"))
+F5_CELL_SPREAD_SQL = _gated_sql("f5", "batteryConsistencyPoor", _sql_f5(
+    "volt_ok AND current IS NOT NULL",
+    "CASE WHEN batterymaxvoltage - batteryminvoltage > 600 THEN 3 "
+    "WHEN batterymaxvoltage - batteryminvoltage > 500 THEN 2 "
+    "WHEN batterymaxvoltage - batteryminvoltage > 400 THEN 1 ELSE 0 END", "batteryconsistencypoor"))
+F5_FACTORY_INSPECTION_SQL = _gated_sql("f5", "outFactorySafetyInspection", _sql_f5(
+    "volt_ok",
+    "CASE WHEN (batterymaxvoltage - batteryminvoltage > 60 AND abs(current) <= 2000) "
+    "OR (batterymaxvoltage - batteryminvoltage > 90 AND abs(current) > 2000) THEN 2 ELSE 0 END", None))
+
+VOLTAGE_JUMP_SQL = f"""WITH {SQL_ROUTED}
+SELECT seq, vin, 'voltageJump' AS alarm_type, 1 AS level FROM prof
+WHERE profile = 'f5' AND batteryminvoltage < 2000 AND batterymaxvoltage IS NOT NULL"""
+
+SQL_QUARTILE = """(list_sort({a})[CAST(floor({f} * (len({a}) - 1)) AS INTEGER) + 1]
+  + ({f} * (len({a}) - 1) - floor({f} * (len({a}) - 1)))
+  * (COALESCE(list_sort({a})[CAST(floor({f} * (len({a}) - 1)) AS INTEGER) + 2],
+              list_sort({a})[CAST(floor({f} * (len({a}) - 1)) AS INTEGER) + 1])
+     - list_sort({a})[CAST(floor({f} * (len({a}) - 1)) AS INTEGER) + 1]))"""
+
+
+def _q(a: str, f: float) -> str:
+    return f"CASE WHEN len({a}) >= 2 THEN " + SQL_QUARTILE.format(a=a, f=repr(f)) + " END"
+
+
+CELL_QUARTILES_SQL = f"""WITH fr AS (SELECT DISTINCT ON (seq) * FROM frames),
+t AS (SELECT *, list_transform(probetemperatures, lambda v: v - 40) AS temps FROM fr)
+SELECT seq, vin, CAST({_q('cellvoltages', 0.25)} AS DOUBLE) AS cell_q1,
+  CAST({_q('cellvoltages', 0.75)} AS DOUBLE) AS cell_q3,
+  CAST({_q('temps', 0.25)} AS DOUBLE) AS temp_q1, CAST({_q('temps', 0.75)} AS DOUBLE) AS temp_q3
+FROM t"""
+
+
+def _outlier_sql(values: str, vmax: str, vmin: str, alarm_type: str) -> str:
+    return f"""WITH {SQL_ROUTED},
+t AS (SELECT *, {values} AS vals FROM prof WHERE profile = 'f5'),
+q AS (SELECT *, CAST({_q('vals', 0.25)} AS DOUBLE) AS q1, CAST({_q('vals', 0.75)} AS DOUBLE) AS q3 FROM t),
+fence AS (SELECT *, q3 + 1.5 * (q3 - q1) AS upper, q1 - 1.5 * (q3 - q1) AS lower FROM q)
+SELECT seq, vin, '{alarm_type}' AS alarm_type, 1 AS level, upper, lower FROM fence
+WHERE len(vals) >= 2 AND {vmax} IS NOT NULL AND {vmin} IS NOT NULL
+  AND ({vmax} > upper OR {vmax} < lower OR {vmin} > upper OR {vmin} < lower)"""
+
+
+CELL_VOLTAGE_OUTLIER_SQL = _outlier_sql("cellvoltages", "batterymaxvoltage", "batteryminvoltage",
+                                        "abnormalVoltageData")
+PROBE_TEMPERATURE_OUTLIER_SQL = _outlier_sql("list_transform(probetemperatures, lambda v: v - 40)",
+                                             "maxtemperature", "mintemperature", "abnormalTemperatureData")
+
+CELL_EXTREMES_SQL = """WITH fr AS (SELECT DISTINCT ON (seq) * FROM frames)
+SELECT seq, vin,
+  CASE WHEN cellvoltages IS NOT NULL THEN COALESCE(list_max(cellvoltages), 0) END AS cell_max,
+  CASE WHEN cellvoltages IS NOT NULL THEN COALESCE(list_min(cellvoltages), 0) END AS cell_min,
+  CASE WHEN probetemperatures IS NOT NULL THEN COALESCE(list_max(probetemperatures), 0) END AS probe_max,
+  CASE WHEN probetemperatures IS NOT NULL THEN COALESCE(list_min(probetemperatures), 0) END AS probe_min
+FROM fr"""
+
+RECOMPUTE_PACK_SUMMARY_SQL = """WITH fr AS (SELECT DISTINCT ON (seq) * FROM frames)
+SELECT seq, vin,
+  CASE WHEN len(cellvoltages) > 0 THEN list_max(cellvoltages) END AS vmax,
+  CASE WHEN len(cellvoltages) > 0 THEN list_min(cellvoltages) END AS vmin,
+  CASE WHEN len(cellvoltages) > 0 THEN CAST(len(cellvoltages) AS BIGINT) END AS n,
+  CASE WHEN len(cellvoltages) > 0 THEN CAST(list_sum(cellvoltages) AS BIGINT) END AS v_total,
+  CASE WHEN len(probetemperatures) > 0 THEN CAST(len(probetemperatures) AS BIGINT) END AS probe_count,
+  CASE WHEN len(probetemperatures) > 0 THEN list_max(probetemperatures) - 40 END AS tmax,
+  CASE WHEN len(probetemperatures) > 0 THEN list_min(probetemperatures) - 40 END AS tmin,
+  CASE WHEN len(probetemperatures) > 0
+       THEN CAST(list_sum(probetemperatures) // len(probetemperatures) AS BIGINT) - 40 END AS tavg
+FROM fr"""
+
+SATURATED_PROBE_FILTER_SQL = f"""WITH {SQL_ROUTED}
+SELECT seq, vin FROM prof
+WHERE profile = 'f5' AND (list_max(probetemperatures) IS NULL OR list_max(probetemperatures) <> 127)"""
+
+KEEP_YEARS_SQL = "SELECT DISTINCT ON (seq) seq, vin, year FROM frames WHERE year IN (21)"
+
+WATCHLIST_FRAMES_SQL = f"""WITH {SQL_ROUTED}
+SELECT p.seq, p.vin, p.factory, p.ctime FROM prof p
+WHERE EXISTS (SELECT 1 FROM watch_vins w WHERE w.vin = p.vin AND w.vehicle_factory = p.factory)"""
+
+FACTORY_FRAME_PREVIEW_SQL = f"""WITH {SQL_ROUTED}
+SELECT seq, vin, ctime, soc, current FROM prof
+WHERE yyyymmdd = '20210603' AND factory = 5 ORDER BY seq LIMIT 1000"""
+
+EVENT_TIME_SQL = f"SELECT DISTINCT ON (seq) seq, vin, {SQL_EVENT_TIME} AS ctime FROM frames"
+
+DAY_BOUNDS_SQL = """WITH d AS (SELECT DISTINCT yyyymmdd FROM frames),
+p AS (SELECT yyyymmdd, CASE WHEN regexp_full_match(yyyymmdd, '[0-9]{8}')
+                            THEN TRY_CAST(strptime(yyyymmdd, '%Y%m%d') AS DATE) END AS dt FROM d)
+SELECT yyyymmdd,
+  CASE WHEN dt IS NOT NULL AND strftime(dt, '%Y%m%d') = yyyymmdd
+       THEN CAST(epoch(CAST(dt AS TIMESTAMP)) AS BIGINT) - 28800 END AS midnight,
+  CASE WHEN dt IS NOT NULL AND strftime(dt, '%Y%m%d') = yyyymmdd THEN strftime(dt, '%Y-%m-%d') END AS day_text
+FROM p"""
+
+CHARGE_STATE_SQL = """SELECT DISTINCT ON (seq) seq, vin,
+  CAST(CASE WHEN chargestatus IN (1, 4) THEN 1 WHEN chargestatus IS NOT NULL THEN 2 END AS INTEGER) AS state
+FROM frames"""
+
+DEVICE_FLAG_ALARMS_SQL = f"""WITH {SQL_ROUTED},
+d AS (SELECT seq, vin, CAST(CASE WHEN level BETWEEN 1 AND 3 THEN level ELSE 1 END AS INTEGER) AS lv,
+        batteryhightemperature, batteryconsistencypoor, monomerbatteryundervoltage,
+        monomerbatteryovervoltage, devicetypeundervoltage, devicetypeovervoltage, insulation,
+        soclow, sochigh, socjump, temperaturedifferential
+      FROM prof WHERE profile = 'device'),
+u AS (
+  SELECT seq, vin, 'batteryHighTemperature' AS alarm_type, lv, batteryhightemperature AS f FROM d UNION ALL
+  SELECT seq, vin, 'batteryConsistencyPoor', lv, batteryconsistencypoor FROM d UNION ALL
+  SELECT seq, vin, 'monomerBatteryUnderVoltage', lv, monomerbatteryundervoltage FROM d UNION ALL
+  SELECT seq, vin, 'monomerBatteryOverVoltage', lv, monomerbatteryovervoltage FROM d UNION ALL
+  SELECT seq, vin, 'deviceTypeUnderVoltage', lv, devicetypeundervoltage FROM d UNION ALL
+  SELECT seq, vin, 'deviceTypeOverVoltage', lv, devicetypeovervoltage FROM d UNION ALL
+  SELECT seq, vin, 'insulation', lv, insulation FROM d UNION ALL
+  SELECT seq, vin, 'socLow', lv, soclow FROM d UNION ALL
+  SELECT seq, vin, 'socHigh', lv, sochigh FROM d UNION ALL
+  SELECT seq, vin, 'socJump', lv, socjump FROM d UNION ALL
+  SELECT seq, vin, 'temperatureDifferential', lv, temperaturedifferential FROM d)
+SELECT seq, alarm_type, vin, lv AS level FROM u WHERE COALESCE(f, false)"""
