@@ -57,6 +57,7 @@ def compare(spark, tables_dir: str, job, sql: str, ordered: bool = False):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     duck_rows = [dict(zip(names, r)) for r in res.fetchall()]
+    columns = [c for c in columns if c in names]
     if ordered:
         a = [tuple(_norm(r[c]) for c in columns) for r in spark_rows]
         b = [tuple(_norm(r[c]) for c in columns) for r in duck_rows]

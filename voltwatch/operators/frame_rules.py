@@ -14,18 +14,6 @@ from pyspark.sql import functions as F
 
 from voltwatch.functions.arrays import quantile_at
 
-V_MAX = F.col("batterymaxvoltage")
-V_MIN = F.col("batteryminvoltage")
-PACK_V = F.col("totalvoltage")
-CELL_N = F.col("cellcount")
-T_MAX = F.col("maxtemperature")
-T_MIN = F.col("mintemperature")
-T_AVG = F.col("temperature")
-CURRENT = F.col("current")
-R_INS = F.col("insulationresistance")
-SOC = F.col("soc")
-VOLT_OK = F.col("volt_ok")
-TEMP_OK = F.col("temp_ok")
 
 
 def flag(name: str) -> Column:
@@ -56,48 +44,48 @@ def rule_or_flag(rule: Column, flag_name: str | None) -> Column:
 # ---------------------------------------------------------------- maker 1
 
 def f1_cell_undervoltage() -> Column:
-    return gated_or_flag(VOLT_OK, ladder((V_MIN <= 2200, 3), (V_MIN <= 2400, 2), (V_MIN <= 2500, 1)),
+    return gated_or_flag(F.col("volt_ok"), ladder((F.col("batteryminvoltage") <= 2200, 3), (F.col("batteryminvoltage") <= 2400, 2), (F.col("batteryminvoltage") <= 2500, 1)),
                          "monomerbatteryundervoltage")
 
 
 def f1_cell_overvoltage() -> Column:
-    return gated_or_flag(VOLT_OK, ladder((V_MAX >= 3750, 3), (V_MAX >= 3700, 2), (V_MAX >= 3680, 1)),
+    return gated_or_flag(F.col("volt_ok"), ladder((F.col("batterymaxvoltage") >= 3750, 3), (F.col("batterymaxvoltage") >= 3700, 2), (F.col("batterymaxvoltage") >= 3680, 1)),
                          "monomerbatteryovervoltage")
 
 
 def f1_pack_undervoltage() -> Column:
-    plausible = PACK_V >= V_MIN * CELL_N
-    rule = ladder((plausible & (PACK_V <= CELL_N * 2000), 3),
-                  (plausible & (PACK_V <= CELL_N * 2300), 2),
-                  (plausible & (PACK_V <= CELL_N * 2500), 1))
-    return gated_or_flag(VOLT_OK, rule, "devicetypeundervoltage")
+    plausible = F.col("totalvoltage") >= F.col("batteryminvoltage") * F.col("cellcount")
+    rule = ladder((plausible & (F.col("totalvoltage") <= F.col("cellcount") * 2000), 3),
+                  (plausible & (F.col("totalvoltage") <= F.col("cellcount") * 2300), 2),
+                  (plausible & (F.col("totalvoltage") <= F.col("cellcount") * 2500), 1))
+    return gated_or_flag(F.col("volt_ok"), rule, "devicetypeundervoltage")
 
 
 def f1_pack_overvoltage() -> Column:
-    rule = ladder((PACK_V >= CELL_N * 3750, 3), (PACK_V >= CELL_N * 3700, 2),
-                  (PACK_V >= CELL_N * 3660, 1))
-    return gated_or_flag(VOLT_OK, rule, "devicetypeovervoltage")
+    rule = ladder((F.col("totalvoltage") >= F.col("cellcount") * 3750, 3), (F.col("totalvoltage") >= F.col("cellcount") * 3700, 2),
+                  (F.col("totalvoltage") >= F.col("cellcount") * 3660, 1))
+    return gated_or_flag(F.col("volt_ok"), rule, "devicetypeovervoltage")
 
 
 def f1_cell_spread() -> Column:
-    spread = V_MAX - V_MIN
-    return gated_or_flag(VOLT_OK, ladder((spread >= 1000, 3), (spread >= 800, 2), (spread >= 600, 1)),
+    spread = F.col("batterymaxvoltage") - F.col("batteryminvoltage")
+    return gated_or_flag(F.col("volt_ok"), ladder((spread >= 1000, 3), (spread >= 800, 2), (spread >= 600, 1)),
                          "batteryconsistencypoor")
 
 
 def f1_high_temperature() -> Column:
-    rule = ladder((T_MAX.between(61, 200), 3), (T_MAX == 60, 2), (T_MAX.between(55, 59), 1))
-    return gated_or_flag(TEMP_OK, rule, "batteryhightemperature")
+    rule = ladder((F.col("maxtemperature").between(61, 200), 3), (F.col("maxtemperature") == 60, 2), (F.col("maxtemperature").between(55, 59), 1))
+    return gated_or_flag(F.col("temp_ok"), rule, "batteryhightemperature")
 
 
 def f1_soc_low() -> Column:
     """Ignores the vehicle's own low-charge flag."""
-    return ladder(((SOC > 0) & (SOC < 2), 1))
+    return ladder(((F.col("soc") > 0) & (F.col("soc") < 2), 1))
 
 
 def f1_insulation() -> Column:
     """Ignores the vehicle's own insulation flag; R in kOhm as reported."""
-    return ladder(((R_INS > 0) & (R_INS <= 40), 2), ((R_INS > 40) & (R_INS <= 100), 1))
+    return ladder(((F.col("insulationresistance") > 0) & (F.col("insulationresistance") <= 40), 2), ((F.col("insulationresistance") > 40) & (F.col("insulationresistance") <= 100), 1))
 
 
 # Maker-1 flags that never raise an alarm.
@@ -133,41 +121,46 @@ def _gated(gate: Column, level: Column) -> Column:
 
 
 def f5_cell_undervoltage() -> Column:
-    warm = ladder((V_MIN < 2000, 3), (V_MIN < 2450, 2), (V_MIN < 2600, 1))
-    cold = ladder((V_MIN < 2000, 3), (V_MIN < 2250, 2), (V_MIN < 2400, 1))
-    rule = F.when(T_AVG > 0, warm).when(T_AVG <= 0, cold).otherwise(F.lit(0))
-    return rule_or_flag(_gated(VOLT_OK & V_MIN.isNotNull(), rule), "monomerbatteryundervoltage")
+    warm = ladder((F.col("batteryminvoltage") < 2000, 3), (F.col("batteryminvoltage") < 2450, 2), (F.col("batteryminvoltage") < 2600, 1))
+    cold = ladder((F.col("batteryminvoltage") < 2000, 3), (F.col("batteryminvoltage") < 2250, 2), (F.col("batteryminvoltage") < 2400, 1))
+    rule = F.when(F.col("temperature") > 0, warm).when(F.col("temperature") <= 0, cold).otherwise(F.lit(0))
+    return rule_or_flag(_gated(F.col("volt_ok") & F.col("batteryminvoltage").isNotNull(), rule), "monomerbatteryundervoltage")
 
 
 def f5_cell_overvoltage() -> Column:
-    rule = ladder((V_MAX > 4240, 3), (V_MAX > 4230, 2), (V_MAX > 4220, 1))
-    return rule_or_flag(_gated(VOLT_OK & (V_MAX <= 4700), rule), "monomerbatteryovervoltage")
+    rule = ladder((F.col("batterymaxvoltage") > 4240, 3), (F.col("batterymaxvoltage") > 4230, 2), (F.col("batterymaxvoltage") > 4220, 1))
+    return rule_or_flag(_gated(F.col("volt_ok") & (F.col("batterymaxvoltage") <= 4700), rule), "monomerbatteryovervoltage")
 
 
 def f5_pack_undervoltage() -> Column:
-    warm = ladder((PACK_V < 204000, 3), (PACK_V < 249900, 2), (PACK_V < 265200, 1))
-    cold = ladder((PACK_V < 204000, 3), (PACK_V < 229500, 2), (PACK_V < 244800, 1))
-    rule = F.when(T_AVG > 0, warm).when(T_AVG <= 0, cold).otherwise(F.lit(0))
-    gate = VOLT_OK & F.coalesce(PACK_V >= V_MIN * CELL_N, F.lit(False))
+    warm = ladder((F.col("totalvoltage") < 204000, 3), (F.col("totalvoltage") < 249900, 2), (F.col("totalvoltage") < 265200, 1))
+    cold = ladder((F.col("totalvoltage") < 204000, 3), (F.col("totalvoltage") < 229500, 2), (F.col("totalvoltage") < 244800, 1))
+    rule = F.when(F.col("temperature") > 0, warm).when(F.col("temperature") <= 0, cold).otherwise(F.lit(0))
+    gate = F.col("volt_ok") & F.coalesce(F.col("totalvoltage") >= F.col("batteryminvoltage") * F.col("cellcount"), F.lit(False))
     return rule_or_flag(_gated(gate, rule), "devicetypeundervoltage")
 
 
 def f5_pack_overvoltage() -> Column:
-    rule = ladder((PACK_V > 432500, 3), (PACK_V > 431500, 2), (PACK_V > 430400, 1))
-    return rule_or_flag(_gated(VOLT_OK & (PACK_V <= 500000), rule), "devicetypeovervoltage")
+    rule = ladder((F.col("totalvoltage") > 432500, 3), (F.col("totalvoltage") > 431500, 2), (F.col("totalvoltage") > 430400, 1))
+    return rule_or_flag(_gated(F.col("volt_ok") & (F.col("totalvoltage") <= 500000), rule), "devicetypeovervoltage")
 
 
 def f5_cell_spread() -> Column:
-    spread = V_MAX - V_MIN
+    spread = F.col("batterymaxvoltage") - F.col("batteryminvoltage")
     rule = ladder((spread > 600, 3), (spread > 500, 2), (spread > 400, 1))
-    return rule_or_flag(_gated(VOLT_OK & CURRENT.isNotNull(), rule), "batteryconsistencypoor")
+    return rule_or_flag(_gated(F.col("volt_ok") & F.col("current").isNotNull(), rule), "batteryconsistencypoor")
 
 
 def f5_factory_inspection() -> Column:
-    spread = V_MAX - V_MIN
-    amps = F.abs(CURRENT)
+    spread = F.col("batterymaxvoltage") - F.col("batteryminvoltage")
+    amps = F.abs(F.col("current"))
     rule = ladder((((spread > 60) & (amps <= 2000)) | ((spread > 90) & (amps > 2000)), 2))
-    return rule_or_flag(_gated(VOLT_OK, rule), None)
+    return rule_or_flag(_gated(F.col("volt_ok"), rule), None)
+
+
+# Alarm types of the maker-5 single-frame rules.
+F5_SINGLE_TYPES = ["monomerBatteryUnderVoltage", "monomerBatteryOverVoltage", "deviceTypeUnderVoltage",
+                   "deviceTypeOverVoltage", "batteryConsistencyPoor", "outFactorySafetyInspection"]
 
 
 def f5_single_levels() -> dict[str, Column]:
@@ -206,8 +199,8 @@ def cell_voltage_outlier_fences() -> tuple[Column, Column, Column]:
     """(fires, upper, lower): summary extremes outside the cells' IQR fence."""
     cells = F.col("cellvoltages")
     upper, lower = iqr_fences(cells)
-    ok = (F.size(cells) >= 2) & V_MAX.isNotNull() & V_MIN.isNotNull()
-    fires = F.coalesce(ok & (outside(V_MAX, upper, lower) | outside(V_MIN, upper, lower)), F.lit(False))
+    ok = (F.size(cells) >= 2) & F.col("batterymaxvoltage").isNotNull() & F.col("batteryminvoltage").isNotNull()
+    fires = F.coalesce(ok & (outside(F.col("batterymaxvoltage"), upper, lower) | outside(F.col("batteryminvoltage"), upper, lower)), F.lit(False))
     return fires, upper, lower
 
 
@@ -215,11 +208,11 @@ def probe_temperature_outlier_fences() -> tuple[Column, Column, Column]:
     """(fires, upper, lower): summary temperatures outside the probes' fence."""
     probes = F.col("probetemperatures")
     upper, lower = iqr_fences(probes, shift=-40)
-    ok = (F.size(probes) >= 2) & T_MAX.isNotNull() & T_MIN.isNotNull()
-    fires = F.coalesce(ok & (outside(T_MAX, upper, lower) | outside(T_MIN, upper, lower)), F.lit(False))
+    ok = (F.size(probes) >= 2) & F.col("maxtemperature").isNotNull() & F.col("mintemperature").isNotNull()
+    fires = F.coalesce(ok & (outside(F.col("maxtemperature"), upper, lower) | outside(F.col("mintemperature"), upper, lower)), F.lit(False))
     return fires, upper, lower
 
 
 def voltage_jump() -> Column:
     """Lowest cell below 2000 mV while the highest is reported."""
-    return ladder(((V_MIN < 2000) & V_MAX.isNotNull(), 1))
+    return ladder(((F.col("batteryminvoltage") < 2000) & F.col("batterymaxvoltage").isNotNull(), 1))

@@ -155,3 +155,20 @@ def closest_place(spark: SparkSession, tables_dir: str, lon: float = 114.2, lat:
     """The one place closest to a given point."""
     return geo.closest_place(places(spark, tables_dir), lon, lat).select(
         "place_id", "province", "city", "area", "lat", "lon", "region", "dist2")
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the geolocation reports, for cross-checks.
+
+NEAREST_PLACE_SQL = """WITH pts AS (SELECT DISTINCT longitude, latitude FROM frames
+                  WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+d AS (SELECT p.longitude, p.latitude, g.place_id, g.province, g.city, g.area, g.region,
+        (p.longitude / 1e6 - g.lon) * (p.longitude / 1e6 - g.lon)
+        + (p.latitude / 1e6 - g.lat) * (p.latitude / 1e6 - g.lat) AS dist2
+      FROM pts p, places g WHERE g.lat IS NOT NULL AND g.lon IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY longitude, latitude ORDER BY dist2, place_id) AS k FROM d)
+SELECT longitude, latitude, place_id, province, city, area, region, dist2 FROM r WHERE k = 1"""
+
+CLOSEST_PLACE_SQL = """SELECT place_id, province, city, area, lat, lon, region,
+  (lon - 114.2) * (lon - 114.2) + (lat - 30.6) * (lat - 30.6) AS dist2
+FROM places WHERE lat IS NOT NULL AND lon IS NOT NULL ORDER BY dist2, place_id LIMIT 1"""

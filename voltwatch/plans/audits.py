@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltwatch.functions.clock import label_as_day_text
 from voltwatch.operators.frames import with_event_time
-from voltwatch.plans.common import CLOCK
+from voltwatch.plans.common import CLOCK, SQL_EVENT_TIME
 from voltwatch.sources.tables import frames, frames_mirror, scan_days
 
 
@@ -75,3 +75,34 @@ def invalid_day_labels(spark: SparkSession, tables_dir: str, years: tuple[int, .
 def fleet_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct vehicles of the frame table."""
     return frames(spark, tables_dir).select("vin").where(F.col("vin").isNotNull()).distinct()
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the audits, for cross-checks.
+
+DAILY_FRAME_COUNTS_SQL = "SELECT yyyymmdd, count(*) AS rows FROM frames GROUP BY yyyymmdd"
+
+DAY_RANGE_SCAN_SQL = ("SELECT seq, vin, yyyymmdd FROM frames "
+                      "WHERE yyyymmdd >= '20210602' AND yyyymmdd < '20210604'")
+
+FLEET_ROSTER_SQL = f"""WITH c AS (SELECT vin, {SQL_EVENT_TIME} AS ctime FROM frames WHERE vin IS NOT NULL)
+SELECT vin, count(*) AS frames, min(ctime) AS first_ctime, max(ctime) AS last_ctime FROM c GROUP BY vin"""
+
+COUNT_RECONCILE_SQL = """WITH s AS (
+  SELECT substr(yyyymmdd, 1, 4) || '-' || substr(yyyymmdd, 5, 2) || '-' || substr(yyyymmdd, 7, 2) AS day,
+         count(*) AS source_count FROM frames GROUP BY 1),
+t AS (SELECT day_of_year AS day, count(*) AS target_count FROM frames_mirror GROUP BY 1)
+SELECT COALESCE(s.day, t.day) AS day, source_count, target_count,
+  CASE WHEN target_count IS NULL THEN 'copy'
+       WHEN source_count IS NULL OR source_count <> target_count THEN 'drop' ELSE 'keep' END AS action
+FROM s FULL OUTER JOIN t ON s.day IS NOT DISTINCT FROM t.day"""
+
+INVALID_DAY_LABELS_SQL = """WITH l AS (SELECT day_of_year, count(*) AS rows FROM frames_mirror
+                WHERE day_of_year IS NOT NULL GROUP BY day_of_year),
+p AS (SELECT *, string_split(day_of_year, '-') AS parts FROM l),
+v AS (SELECT *, len(parts) = 3
+        AND COALESCE(regexp_full_match(parts[1], '[+-]?[0-9]+') AND TRY_CAST(parts[1] AS BIGINT) IN (2021, 2022), false)
+        AND COALESCE(regexp_full_match(parts[2], '[+-]?[0-9]+') AND TRY_CAST(parts[2] AS BIGINT) BETWEEN 1 AND 12, false)
+        AND COALESCE(regexp_full_match(parts[3], '[+-]?[0-9]+') AND TRY_CAST(parts[3] AS BIGINT) BETWEEN 1 AND 31, false)
+        AS ok FROM p)
+SELECT day_of_year, rows FROM v WHERE NOT ok"""

@@ -115,3 +115,28 @@ checks AS (
 gated AS (
   SELECT *, NOT (c_vwire OR c_vbad OR c_adj) AS volt_ok, NOT (c_pwire OR c_pbad) AS temp_ok
   FROM checks)"""
+
+# Maker-5 clocked frames in vehicle order, with the previous frame's values.
+SQL_F5_HISTORY = f"""{SQL_CHECKED},
+h AS (
+  SELECT *, row_number() OVER w AS rn, lag(ctime) OVER w AS prev_ctime, lag(seq) OVER w AS prev_seq,
+    lag(soc) OVER w AS prev_soc, lag(totalvoltage) OVER w AS prev_totalvoltage,
+    lag(maxtemperature) OVER w AS prev_maxtemperature
+  FROM gated WHERE profile = 'f5' AND ctime IS NOT NULL
+  WINDOW w AS (PARTITION BY vin ORDER BY ctime, seq)),
+hd AS (SELECT *, ctime - prev_ctime AS dt,
+         CASE WHEN totalvoltage <> 0
+              THEN CAST(insulationresistance AS BIGINT) * 1000 / (totalvoltage / 1000.0) END AS opv
+       FROM h)"""
+
+
+def sql_soc_estimate(temp: str, volt: str) -> str:
+    """DuckDB expression: charge estimate from the nearest curve row."""
+    pts = (f"(SELECT c.mv FROM ocv_curve c ORDER BY abs(c.temp_c - least(greatest({temp}, -30), 55)), "
+           f"c.temp_c LIMIT 1)")
+    j = f"len(list_filter({pts}, lambda x: x > {volt}))"
+    step = f"(100.0 / (len({pts}) - 1))"
+    return (f"CASE WHEN {temp} IS NULL OR {volt} IS NULL THEN NULL "
+            f"WHEN {volt} <= {pts}[len({pts})] THEN 0.0 WHEN {volt} >= {pts}[1] THEN 100.0 "
+            f"ELSE (100.0 - {step} * {j}) + {step} * ({volt} - {pts}[{j} + 1]) "
+            f"/ ({pts}[{j}] - {pts}[{j} + 1]) END")

@@ -17,7 +17,7 @@ from voltwatch.operators import sensor_faults as sf
 from voltwatch.operators.candidates import fan_out
 from voltwatch.operators.frames import one_per_frame
 from voltwatch.operators.soc import load_curve, soc_estimate as estimate
-from voltwatch.plans.common import checked_frames
+from voltwatch.plans.common import SQL_F5_HISTORY, checked_frames, sql_soc_estimate
 from voltwatch.sources.tables import frames, ocv_curve
 
 
@@ -100,7 +100,7 @@ def f5_insulation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _history_rule(spark, tables_dir, "insulation", ["rn"])
 
 
-SINGLE_TYPES = [*sf.SENSOR_FAULT_TYPES.values(), *fr.f5_single_levels().keys(),
+SINGLE_TYPES = [*sf.SENSOR_FAULT_TYPES.values(), *fr.F5_SINGLE_TYPES,
                 *fr.F5_PASS_THROUGH_FLAGS.values()]
 
 # Diagnostics the cross-frame rules record on the frame when they fire.
@@ -132,3 +132,77 @@ def f5_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every maker-5 alarm candidate per frame."""
     out = f5_candidates(spark, tables_dir).select("seq", "alarm_type", "vin", "ctime", "level")
     return one_per_frame(out, ["seq", "alarm_type"])
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the history reports, for cross-checks.
+
+PREVIOUS_FRAME_SQL = f"""WITH {SQL_F5_HISTORY}
+SELECT seq, vin, rn, dt, prev_seq, prev_soc, prev_totalvoltage, prev_maxtemperature FROM hd WHERE rn >= 2"""
+
+SOC_ESTIMATE_SQL = f"""WITH fr AS (SELECT DISTINCT ON (seq) * FROM frames
+                      WHERE maxtemperature IS NOT NULL AND batterymaxvoltage IS NOT NULL)
+SELECT seq, vin, {sql_soc_estimate('maxtemperature', 'batterymaxvoltage')} AS soc_est FROM fr"""
+
+F5_SOC_JUMP_SQL = f"""WITH {SQL_F5_HISTORY},
+r AS (SELECT *, COALESCE(rn >= 2 AND abs(soc - prev_soc) >= 8 AND abs(current) > 30000
+                         AND dt > 0 AND dt < 30, false) AS fired FROM hd)
+SELECT seq, vin, 'socJump' AS alarm_type, CASE WHEN fired THEN 2 ELSE 1 END AS level,
+  CASE WHEN fired THEN CAST(abs(soc - prev_soc) AS DOUBLE) END AS soc_jump_value,
+  CASE WHEN fired THEN dt END AS soc_jump_time
+FROM r WHERE fired OR COALESCE(socjump, false)"""
+
+F5_SOC_OVERSTATED_SQL = f"""WITH {SQL_F5_HISTORY},
+e AS (SELECT *, soc - ({sql_soc_estimate('maxtemperature', 'batterymaxvoltage')}) AS e,
+        (dt // 1800) * 0.25 AS s,
+        COALESCE(rn >= 2 AND current = 0 AND soc <= 40 AND dt BETWEEN 3600 AND 86400, false) AS base
+      FROM hd),
+r AS (SELECT *, base AND COALESCE(e - s >= 10, false) AS strong,
+        base AND NOT COALESCE(e - s >= 10, false) AND COALESCE(e >= 10, false) AS weak FROM e)
+SELECT seq, vin, 'socHigh' AS alarm_type, CASE WHEN strong THEN 2 ELSE 1 END AS level,
+  CASE WHEN strong THEN e - s WHEN weak THEN e END AS soc_high_value,
+  CASE WHEN strong OR weak THEN dt END AS soc_high_time
+FROM r WHERE strong OR weak OR COALESCE(sochigh, false)"""
+
+F5_SOC_IMBALANCE_SQL = f"""WITH {SQL_F5_HISTORY},
+d AS (SELECT *, ({sql_soc_estimate('temperature', 'batterymaxvoltage')})
+              - ({sql_soc_estimate('temperature', 'batteryminvoltage')}) AS d FROM hd)
+SELECT seq, vin, 'socNotBalance' AS alarm_type, 1 AS level, d AS soc_diff_value, dt AS soc_notbalance_time
+FROM d WHERE rn >= 2 AND current = 0 AND dt BETWEEN 3600 AND 86400 AND d >= 10"""
+
+F5_TEMPERATURE_SURGE_SQL = f"""WITH {SQL_F5_HISTORY},
+b AS (SELECT *, abs(maxtemperature - prev_maxtemperature) AS d,
+        COALESCE(rn >= 2 AND temp_ok AND batterymaxvoltage - batteryminvoltage >= 400 AND opv <= 500
+                 AND maxtemperature IS NOT NULL AND prev_maxtemperature IS NOT NULL, false) AS base FROM hd),
+r AS (SELECT *, CASE WHEN NOT base THEN 0 WHEN d > 30 OR maxtemperature = 87 THEN 3 WHEN d > 20 THEN 2
+                     WHEN d >= 15 THEN 1 ELSE 0 END AS rule FROM b)
+SELECT seq, vin, 'batteryHighTemperature' AS alarm_type,
+  CASE WHEN rule > 0 THEN rule ELSE 1 END AS level, CASE WHEN rule > 0 THEN d END AS temperature_diff
+FROM r WHERE rule > 0 OR COALESCE(batteryhightemperature, false)"""
+
+F5_WATER_INGRESS_SQL = f"""WITH {SQL_F5_HISTORY},
+r AS (SELECT *, (totalvoltage - prev_totalvoltage) / 1000.0 / dt AS rate FROM hd)
+SELECT seq, vin, 'electricBoxWithWater' AS alarm_type, 1 AS level, rate AS total_voltage_drop_rate FROM r
+WHERE rn >= 2 AND volt_ok AND totalvoltage BETWEEN 100000 AND 500000
+  AND prev_totalvoltage BETWEEN 100000 AND 500000 AND opv < 500 AND dt > 0 AND dt <= 15 AND rate > 0.05"""
+
+F5_COLLECTION_FAULT_SQL = f"""WITH {SQL_F5_HISTORY},
+v AS (SELECT *, max(CASE WHEN NOT COALESCE(batterymaxvoltage >= 65534, false) THEN rn END)
+                  OVER (PARTITION BY vin ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lv,
+        CASE WHEN rn >= 2 THEN ((rn - 2) // 20) * 20 + 2 ELSE 1 END AS bs FROM hd),
+k AS (SELECT *, rn - greatest(COALESCE(lv, 0), bs - 1) AS k FROM v)
+SELECT seq, vin, 'abnormalCollect' AS alarm_type, CASE WHEN k = 5 THEN 1 ELSE 2 END AS level, rn
+FROM k WHERE k IN (5, 8)"""
+
+F5_INSULATION_SQL = f"""WITH {SQL_F5_HISTORY},
+b AS (SELECT *, CASE
+        WHEN insulationresistance > 0 AND totalvoltage <= 1000000 AND opv < 100 THEN 3
+        WHEN insulationresistance > 0 AND totalvoltage <= 1000000 AND opv < 500 THEN 2
+        WHEN insulationresistance > 0 AND totalvoltage > 1000000 AND insulationresistance < 35 THEN 3
+        WHEN insulationresistance > 0 AND totalvoltage > 1000000 AND insulationresistance < 175 THEN 2
+        ELSE 0 END AS bad FROM hd),
+p AS (SELECT *, lag(bad) OVER (PARTITION BY vin ORDER BY rn) AS prev_bad FROM b)
+SELECT seq, vin, 'insulation' AS alarm_type,
+  CASE WHEN rn >= 3 AND rn % 2 = 1 AND bad > 0 AND COALESCE(prev_bad, 0) > 0 THEN bad ELSE 1 END AS level, rn
+FROM p WHERE (rn >= 3 AND rn % 2 = 1 AND bad > 0 AND COALESCE(prev_bad, 0) > 0)
+   OR (rn = 1 AND COALESCE(insulation, false))"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltwatch.operators import trips as tr
 from voltwatch.operators.frames import with_event_time
-from voltwatch.plans.common import CLOCK
+from voltwatch.plans.common import CLOCK, SQL_EVENT_TIME
 from voltwatch.sources import sinks
 from voltwatch.sources.tables import frames, scan_days, trip_carry
 
@@ -115,3 +115,51 @@ def run_trip_job(spark: SparkSession, tables_dir: str, store_dir: str,
     if stored is not None:
         sinks.reload_table(sinks.numeric_nulls_to_zero(stored), f"{store}/serving", serving_jdbc)
     return {"trips_written": written, "horizon": horizon}
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the trip reports, for cross-checks.
+
+_DESPIKED_CTE = f"""fr AS (SELECT DISTINCT ON (seq) *, {SQL_EVENT_TIME} AS ctime FROM {{source}}),
+c AS (SELECT *, CASE WHEN chargestatus IN (1, 4) THEN 1 WHEN chargestatus IS NOT NULL THEN 2 END AS state
+      FROM fr WHERE vin IS NOT NULL AND ctime > 0),
+n AS (SELECT *, lag(state) OVER w AS ps, lead(state) OVER w AS ns,
+        row_number() OVER w AS rn, count(*) OVER (PARTITION BY vin) AS cnt
+      FROM c WINDOW w AS (PARTITION BY vin ORDER BY ctime, seq)),
+d AS (SELECT *, CASE WHEN rn > 1 AND rn < cnt AND ps IS NOT NULL AND ps = ns AND state IS NOT NULL
+                          AND state <> ps THEN ps ELSE state END AS charge_state FROM n),
+e AS (SELECT *, lead(charge_state) OVER w AS next_cs,
+        lag(ctime) OVER (PARTITION BY vin, COALESCE(charge_state, -1) ORDER BY ctime, seq) AS prev_same
+      FROM d WINDOW w AS (PARTITION BY vin ORDER BY ctime, seq)),
+ends AS (SELECT *, (rn = cnt OR COALESCE(charge_state <> next_cs, false)
+                    OR COALESCE(ctime - prev_same >= 600, false)) AS is_end FROM e)"""
+
+CHARGE_STATE_DESPIKE_SQL = ("WITH " + _DESPIKED_CTE.format(source="frames")
+                            + " SELECT seq, vin, CAST(charge_state AS INTEGER) AS charge_state FROM d")
+
+TRIP_ENDS_SQL = ("WITH " + _DESPIKED_CTE.format(source="frames") + """,
+de AS (SELECT DISTINCT vin, ctime AS end_time FROM ends WHERE is_end)
+SELECT vin, end_time, COALESCE(lag(end_time) OVER (PARTITION BY vin ORDER BY end_time), 0) AS prev_end FROM de""")
+
+TRIP_SPLIT_SQL = ("WITH src AS (SELECT * FROM frames UNION ALL SELECT * FROM trip_carry), "
+                  + _DESPIKED_CTE.format(source="src") + """,
+a AS (SELECT *, min(CASE WHEN is_end THEN ctime END)
+                  OVER (PARTITION BY vin ORDER BY ctime RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS end_time,
+        CASE WHEN len(cellvoltages) > 0 THEN list_max(cellvoltages) - list_min(cellvoltages) ELSE 0 END AS spread
+      FROM ends),
+hz AS (SELECT max(ctime) AS horizon FROM a),
+t AS (SELECT a.* FROM a, hz WHERE horizon - end_time > 600 AND cellvoltages IS NOT NULL),
+g AS (SELECT *, min(ctime) OVER k AS t0, max(ctime) OVER k AS t1 FROM t
+      WINDOW k AS (PARTITION BY vin, charge_state, end_time)),
+m AS (SELECT vin, charge_state, end_time, min(ctime) AS start_time, avg(current) AS avg_curr,
+        max(current) AS max_curr, min(current) AS min_curr,
+        max(soc) FILTER (WHERE ctime = t1) AS last_soc,
+        CASE WHEN count(*) FILTER (WHERE ctime = t0 AND soc IS NULL) > 0 THEN NULL
+             ELSE min(soc) FILTER (WHERE ctime = t0) END AS first_soc,
+        max(voltage) FILTER (WHERE ctime = t1) AS end_volt,
+        max(spread) FILTER (WHERE ctime = t1) AS end_volt_diff
+      FROM g GROUP BY vin, charge_state, end_time)
+SELECT vin, CAST(charge_state AS INTEGER) AS charge_state, start_time, end_time,
+  end_time - start_time AS duration, avg_curr, max_curr, min_curr, last_soc - first_soc AS soc_diff,
+  end_volt, end_volt_diff, strftime(to_timestamp(start_time + 28800) AT TIME ZONE 'UTC', '%Y-%m-%d') AS day_of_year
+FROM m WHERE end_time - start_time > 0""")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from voltwatch.functions.arrays import array_total, idiv
 from voltwatch.operators.frames import with_event_time
 from voltwatch.operators.sequence import arrange, drop_blocks, with_neighbours, with_running
-from voltwatch.plans.common import CLOCK
+from voltwatch.plans.common import CLOCK, SQL_EVENT_TIME
 from voltwatch.sources.tables import frames
 
 KEY = ["vin"]
@@ -75,3 +75,31 @@ def running_window_300s(spark: SparkSession, tables_dir: str, horizon: int = RUN
     return drop_blocks(run).where(F.col("_probe") == 1).select(
         "seq", "vin", "n_frames",
         F.when(F.col("_n_cur") > 0, F.col("sum_current")).alias("sum_current"))
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the window reports, for cross-checks.
+
+_CLOCKED_CTE = f"""fr AS (SELECT DISTINCT ON (seq) *, {SQL_EVENT_TIME} AS ctime FROM frames),
+c AS (SELECT * FROM fr WHERE ctime IS NOT NULL AND vin IS NOT NULL)"""
+
+FRAME_OFFSETS_SQL = f"""WITH {_CLOCKED_CTE}
+SELECT seq, vin,
+  CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(soc) OVER w END AS prev_soc,
+  lead(soc, 2) OVER w AS soc_ahead2
+FROM c WINDOW w AS (PARTITION BY vin ORDER BY ctime, seq)"""
+
+ROLLING_FRAME_STATS_SQL = f"""WITH {_CLOCKED_CTE},
+l AS (SELECT seq, vin, list_filter([current, lead(current, 1) OVER w, lead(current, 2) OVER w],
+                                   lambda x: x IS NOT NULL) AS currents
+      FROM c WINDOW w AS (PARTITION BY vin ORDER BY ctime, seq))
+SELECT seq, vin, currents,
+  CASE WHEN len(currents) > 0 THEN CAST(list_sum(currents) // len(currents) AS BIGINT) END AS cur_mean,
+  CASE WHEN len(currents) > 0 THEN list_min(currents) END AS cur_min,
+  CASE WHEN len(currents) > 0 THEN list_max(currents) END AS cur_max,
+  CASE WHEN len(currents) > 0 THEN CAST(list_sum(currents) AS BIGINT) END AS cur_sum
+FROM l"""
+
+RUNNING_WINDOW_300S_SQL = f"""WITH {_CLOCKED_CTE}
+SELECT seq, vin, count(*) OVER w AS n_frames, CAST(sum(current) OVER w AS BIGINT) AS sum_current
+FROM c WINDOW w AS (PARTITION BY vin ORDER BY ctime RANGE BETWEEN UNBOUNDED PRECEDING AND 300 FOLLOWING)"""
