@@ -88,8 +88,9 @@ def run_trip_job(spark: SparkSession, tables_dir: str, store_dir: str,
                  serving_jdbc: dict | None = None) -> dict:
     """One scheduled run of the trip job.
 
-    1. reads the day range and the current carry-over version (the table
-       given in ``tables_dir`` for the first run);
+    1. reads the day range and the carry-over version it read before, or
+       for a new range the current version (the table in ``tables_dir``
+       for the first run);
     2. appends finished trips to ``<store>/trips`` (partitioned by
        day_of_year), skipping trips already stored, so a rerun adds nothing;
     3. writes the unfinished trips' raw frames as a new carry-over version
@@ -97,9 +98,19 @@ def run_trip_job(spark: SparkSession, tables_dir: str, store_dir: str,
     4. reloads the serving copy of all trips, numeric nulls as 0.
     """
     store = store_dir.rstrip("/")
-    carried = sinks.read_current(spark, f"{store}/carry")
-    if carried is None:
+    # A rerun of a range reads the carry-over that range read the first
+    # time, recorded in a manifest per range; a new range reads the current
+    # version (or, for the very first run, the carried table of the folder).
+    manifest = f"{store}/runs/{start_day or 'start'}-{end_day or 'end'}"
+    used = sinks.read_text(spark, manifest)
+    if used is None:
+        used = (sinks.read_text(spark, f"{store}/carry/CURRENT") or "").strip() or "table"
+        sinks.write_pointer(spark, manifest, used)
+    used = used.strip()
+    if used == "table":
         carried = trip_carry(spark, tables_dir)
+    else:
+        carried = spark.read.parquet(f"{store}/carry/{used}")
     raw = scan_days(frames(spark, tables_dir), start_day, end_day).unionByName(carried)
     rows = with_event_time(raw.select(*TRIP_COLUMNS))
     assigned = tr.assign_trips(rows)

@@ -57,8 +57,10 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     checkpoint_root(spark)
     fresh = df
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*key).distinct()
-        fresh = df.join(stored, key, "left_anti")
+        stored = spark.read.parquet(path).select(*[F.col(k).alias(f"_stored_{k}") for k in key]).distinct()
+        # Null-safe: a stored key with a null part still counts as stored.
+        cond = [df[k].eqNullSafe(stored[f"_stored_{k}"]) for k in key]
+        fresh = df.join(stored, cond, "left_anti")
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n:
