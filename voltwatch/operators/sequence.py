@@ -57,13 +57,18 @@ def arrange(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: s
     copies) are kept once; that happens inside the block shuffle, which the
     windows need anyway, so it costs no extra exchange.
 
-    With ``checkpoint`` the numbered rows are written to the shared
-    checkpoint folder: later steps read them back with their (key, block)
-    partitioning intact, a lost executor does not send the job back to the
-    raw frames, and the optimizer no longer re-plans the rule expressions
-    once per branch of the block-edge joins.
+    With ``checkpoint`` the (already narrow) input is written to the shared
+    checkpoint folder first: the block pre-aggregation and the block shuffle
+    both read it instead of recomputing the rules that produced it, a lost
+    executor does not send the job back to the raw frames, and the
+    optimizer does not re-plan those rule expressions once per branch of
+    the block-edge joins.  The block shuffle itself happens once, after the
+    checkpoint, and every later window and block join reuses it.
     """
     key = list(key)
+    if checkpoint:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     coarse = F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long")
     counted = (df.select(*_cols(key), coarse.alias("_coarse"))
                .groupBy(*key, "_coarse").count())
@@ -91,13 +96,9 @@ def arrange(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: s
               .withColumn("_before", F.coalesce(
                   F.sum(_CNT).over(Window.partitionBy(*key).orderBy(_BLK)
                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    out = (numbered.join(blocks.select(*key, _BLK, "_before"), [*key, _BLK])
-           .withColumn("rn", F.col("_before") + F.col(_IDX))
-           .drop("_before"))
-    if checkpoint:
-        checkpoint_root(out.sparkSession)
-        out = out.checkpoint(eager=True)
-    return out
+    return (numbered.join(blocks.select(*key, _BLK, "_before"), [*key, _BLK])
+            .withColumn("rn", F.col("_before") + F.col(_IDX))
+            .drop("_before"))
 
 
 def with_neighbours(arranged: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -106,7 +107,8 @@ def with_neighbours(arranged: DataFrame, key: Sequence[str], order: Sequence[str
     ``rn + offset`` of the same key (null when there is none).
 
     Inside a block this is ``lag``/``lead``; rows within ``max|offset|`` of a
-    block edge are then patched from an equi-join on (key, rn).
+    block edge are then patched from an equi-join on (key, rn) whose result
+    travels as one small array per block.
     """
     key = list(key)
     values = {name: (F.col(v) if isinstance(v, str) else v) for name, (v, _) in specs.items()}
@@ -140,14 +142,22 @@ def with_neighbours(arranged: DataFrame, key: Sequence[str], order: Sequence[str
                   sources["_src_rn"] == needs["rn"] + needs["_off"]], "left"
     ).select(*[needs[k] for k in key], _BLK, _IDX, "_off",
              *[F.col(f"_v_{name}") for name in specs])
-    patch = matched.groupBy(*key, _BLK, _IDX).agg(*[
-        F.max(F.when(F.col("_off") == off, F.struct(F.col(f"_v_{name}").alias("v")))).alias(f"_p_{name}")
-        for name, (_, off) in specs.items()])
-    patched = out.join(patch, [*key, _BLK, _IDX], "left")
-    return patched.withColumns({
-        name: F.when(F.col(f"_p_{name}").isNotNull(), F.col(f"_p_{name}.v")).otherwise(F.col(name))
-        for name in specs
-    }).drop(*[f"_p_{name}" for name in specs])
+    # One small array of (index, offset, values) per block, joined on
+    # (key, block): the same keys as the window's exchange, so the arranged
+    # rows are not shuffled again; only edge rows look into the array.
+    patch = matched.groupBy(*key, _BLK).agg(F.collect_list(F.struct(
+        F.col(_IDX).alias("i"), F.col("_off").alias("o"),
+        *[F.col(f"_v_{name}").alias(f"v_{name}") for name in specs])).alias("_patch"))
+    patched = out.join(patch, [*key, _BLK], "left")
+    edge = (F.col(_IDX) <= back) | (F.col(_CNT) - F.col(_IDX) < ahead)
+    def matches(off: int):
+        return lambda p: (p["i"] == F.col(_IDX)) & (p["o"] == off)
+
+    results = {}
+    for name, (_, off) in specs.items():
+        hit = F.get(F.filter(F.col("_patch"), matches(off)), 0)
+        results[name] = F.when(edge & hit.isNotNull(), hit[f"v_{name}"]).otherwise(F.col(name))
+    return patched.withColumns(results).drop("_patch")
 
 
 _KINDS = {"last", "last_before", "first", "sum", "max"}
