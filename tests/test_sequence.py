@@ -59,11 +59,15 @@ def _clean(v):
     return int(v)
 
 
-def test_block_split_windows_match_plain_windows(spark):
+import pytest
+
+
+@pytest.mark.parametrize("block_rows", [7, 100_000])
+def test_block_split_windows_match_plain_windows(spark, block_rows):
     from pyspark.sql import functions as F
     rows = _rows(7)
     df = spark.createDataFrame(rows, "vin string, ctime long, seq long, val long")
-    arranged = arrange(df, ["vin"], ORDER, "ctime", bucket_seconds=600, block_rows=7)
+    arranged = arrange(df, ["vin"], ORDER, "ctime", bucket_seconds=600, block_rows=block_rows)
     got = with_neighbours(arranged, ["vin"], ORDER, {"lag2": ("val", -2), "lead3": ("val", 3)})
     got = with_running(got, ["vin"], ORDER, {
         "last": ("last", F.col("val")), "last_before": ("last_before", F.col("val")),

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltwatch.operators.sequence import arrange, drop_blocks, with_running
+from voltwatch.operators.sequence import arrange, derive, drop_blocks, with_running
 
 KEY = ["vin"]
 ORDER = ["ctime", "seq"]
@@ -39,7 +39,7 @@ def fill_sensor_arrays(frames: DataFrame) -> DataFrame:
     seq = arrange(frames.where(F.col("ctime").isNotNull()), KEY, ORDER, "ctime")
     cells_ok = F.coalesce(usable_cells(), F.lit(False))
     probes_ok = F.coalesce(usable_probes(), F.lit(False))
-    run = with_running(seq.withColumns({"_cells_ok": cells_ok, "_probes_ok": probes_ok}), KEY, ORDER, {
+    run = with_running(derive(seq, {"_cells_ok": cells_ok, "_probes_ok": probes_ok}), KEY, ORDER, {
         "_prev_cells": ("last_before", F.when(F.col("_cells_ok"), F.col("cellvoltages"))),
         "_prev_probes": ("last_before", F.when(F.col("_probes_ok"), F.col("probetemperatures"))),
     })

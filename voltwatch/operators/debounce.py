@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwatch.functions.catalogue import ACCUMULATED_TYPES, IMMEDIATE_TYPES
-from voltwatch.operators.sequence import arrange, drop_blocks, with_neighbours, with_running
+from voltwatch.operators.sequence import arrange, derive, drop_blocks, with_neighbours, with_running
 
 KEY = ["vin", "alarm_type"]
 ORDER = ["ctime", "seq"]
@@ -23,7 +23,7 @@ PAIR_GAP_SECONDS = 20
 ACCUMULATE_TARGET = 5
 
 
-def _runs(candidates: DataFrame, gap: int, target: int) -> DataFrame:
+def _runs(candidates: DataFrame, gap: int, target: int, checkpoint: bool = True) -> DataFrame:
     """Runs of every (vin, type) with what both confirmation styles need.
 
     Adds ``rn``, ``prev_ctime``, ``run_start_rn`` and, for the accumulating
@@ -31,17 +31,19 @@ def _runs(candidates: DataFrame, gap: int, target: int) -> DataFrame:
     latest row whose sum stepped over a multiple of ``target`` without
     landing on it).
     """
-    arranged = arrange(candidates.where(F.col("ctime").isNotNull()), KEY, ORDER, "ctime")
+    arranged = arrange(candidates.where(F.col("ctime").isNotNull()), KEY, ORDER, "ctime",
+                       checkpoint=checkpoint)
     with_prev = with_neighbours(arranged, KEY, ORDER, {"prev_ctime": ("ctime", -1)})
     starts = (F.col("rn") == 1) | (F.col("ctime") - F.col("prev_ctime") >= gap)
     level = F.col("level").cast("long")
-    runs = with_running(with_prev.withColumn("_start", starts), KEY, ORDER, {
+    runs = with_running(derive(with_prev, {"_start": starts}), KEY, ORDER, {
         "run_start_rn": ("last", F.when(F.col("_start"), F.col("rn"))),
         "_total": ("sum", level),
     })
     runs = with_running(runs, KEY, ORDER, {
         "_before_run": ("last", F.when(F.col("_start"), F.col("_total") - level)),
-    }).withColumn("_c", F.col("_total") - F.col("_before_run"))
+    })
+    runs = derive(runs, {"_c": F.col("_total") - F.col("_before_run")})
     # Multiples of target passed by this row: those in (c - level, c).
     skipped = (F.floor((F.col("_c") - 1) / target) > F.floor((F.col("_c") - level) / target))
     return with_running(runs, KEY, ORDER, {
@@ -94,14 +96,15 @@ def immediate_alarms(candidates: DataFrame) -> DataFrame:
 
 
 def confirm(candidates: DataFrame, gap: int = PAIR_GAP_SECONDS,
-            target: int = ACCUMULATE_TARGET) -> DataFrame:
+            target: int = ACCUMULATE_TARGET, checkpointed: bool = False) -> DataFrame:
     """Confirmed alarms of all types with ``start_time`` and ``last_alarm_time``.
 
-    Pair and accumulated types share one run computation.
+    Pair and accumulated types share one run computation.  Pass
+    ``checkpointed`` when ``candidates`` is already a checkpointed table.
     """
     typ = F.col("alarm_type")
     now = immediate_alarms(candidates).withColumn("last_alarm_time", F.col("ctime"))
-    runs = _runs(candidates.where(~typ.isin(*IMMEDIATE_TYPES)), gap, target)
+    runs = _runs(candidates.where(~typ.isin(*IMMEDIATE_TYPES)), gap, target, checkpoint=not checkpointed)
     accumulated = typ.isin(*ACCUMULATED_TYPES)
     confirmed = runs.where(F.when(accumulated, _sum_confirmed(target)).otherwise(_pair_confirmed()))
     confirmed = confirmed.withColumns({

@@ -26,8 +26,10 @@ outputs the caller names.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,16 +74,27 @@ def arrange(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: s
     coarse = F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long")
     counted = (df.select(*_cols(key), coarse.alias("_coarse"))
                .groupBy(*key, "_coarse").count())
-    hot = (counted.where(F.col("count") > block_rows)
-           .select(*key, "_coarse",
-                   F.ceil(F.col("count") / F.lit(block_rows)).cast("long").alias("_splits")))
-    slice_no = F.floor((F.col(time_col) - F.col("_coarse") * bucket_seconds)
-                       * F.col("_splits") / F.lit(bucket_seconds)).cast("long")
-    blocked = (df.withColumn("_coarse", coarse)
-               .join(F.broadcast(hot), [*key, "_coarse"], "left")
-               .withColumn(_BLK, F.col("_coarse") * _SUBS
-                           + F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(slice_no))
-               .drop("_coarse", "_splits"))
+    # Keys with more than block_rows rows are "long": their history is cut
+    # into hour blocks.  Both tables below hold at most rows / block_rows
+    # entries, which bounds what is broadcast.
+    long_keys = (counted.groupBy(*key).agg(F.sum("count").alias("_n"))
+                 .where(F.col("_n") > block_rows).select(*key, F.lit(True).alias("_long")))
+    one_block = long_keys.isEmpty()
+    if one_block:
+        blocked = df.withColumn(_BLK, F.lit(0).cast("long"))
+    else:
+        hot = (counted.where(F.col("count") > block_rows)
+               .select(*key, "_coarse",
+                       F.ceil(F.col("count") / F.lit(block_rows)).cast("long").alias("_splits")))
+        slice_no = F.floor((F.col(time_col) - F.col("_coarse") * bucket_seconds)
+                           * F.col("_splits") / F.lit(bucket_seconds)).cast("long")
+        blocked = (df.withColumn("_coarse", coarse)
+                   .join(F.broadcast(long_keys), key, "left")
+                   .join(F.broadcast(hot), [*key, "_coarse"], "left")
+                   .withColumn(_BLK, F.when(F.col("_long").isNull(), F.lit(0).cast("long")).otherwise(
+                       F.col("_coarse") * _SUBS
+                       + F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(slice_no)))
+                   .drop("_coarse", "_splits", "_long"))
     if distinct:
         blocked = (blocked.repartition(*_cols(key), F.col(_BLK))
                    .dropDuplicates([*key, _BLK, *order]))
@@ -92,13 +105,48 @@ def arrange(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: s
         _IDX: F.row_number().over(in_block).cast("long"),
         _CNT: F.count(F.lit(1)).over(whole_block),
     })
-    blocks = (numbered.where(F.col(_IDX) == 1).select(*key, _BLK, _CNT)
-              .withColumn("_before", F.coalesce(
-                  F.sum(_CNT).over(Window.partitionBy(*key).orderBy(_BLK)
-                                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    return (numbered.join(blocks.select(*key, _BLK, "_before"), [*key, _BLK])
-            .withColumn("rn", F.col("_before") + F.col(_IDX))
-            .drop("_before"))
+    if one_block:
+        out = numbered.withColumn("rn", F.col(_IDX))
+    else:
+        blocks = (numbered.where(F.col(_IDX) == 1).select(*key, _BLK, _CNT)
+                  .withColumn("_before", F.coalesce(
+                      F.sum(_CNT).over(Window.partitionBy(*key).orderBy(_BLK)
+                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+        out = (numbered.join(blocks.select(*key, _BLK, "_before"), [*key, _BLK])
+               .withColumn("rn", F.col("_before") + F.col(_IDX))
+               .drop("_before"))
+    # The edge patches and block summaries read the arranged rows several
+    # times; keeping them (memory, spilling to disk) makes that one block
+    # shuffle instead of one per reader.  A lost block is rebuilt from the
+    # checkpointed input.
+    if checkpoint:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    return _mark(out, one_block)
+
+
+# Arranged frames in which every key is a single block.  Windows over them
+# need no edge patches or carries; the mark follows a frame through the
+# functions of this module and ``derive``.
+_ONE_BLOCK: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
+
+
+def _mark(df: DataFrame, one_block: bool) -> DataFrame:
+    if one_block:
+        _ONE_BLOCK.add(df)
+    return df
+
+
+def _is_one_block(df: DataFrame) -> bool:
+    return df in _ONE_BLOCK
+
+
+def derive(arranged: DataFrame, columns: dict[str, Column], drop: Sequence[str] = ()) -> DataFrame:
+    """``withColumns`` (then ``drop``) on an arranged frame, keeping what
+    this module knows about its blocks."""
+    out = arranged.withColumns(columns)
+    if drop:
+        out = out.drop(*drop)
+    return _mark(out, _is_one_block(arranged))
 
 
 def with_neighbours(arranged: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -121,8 +169,8 @@ def with_neighbours(arranged: DataFrame, key: Sequence[str], order: Sequence[str
         return F.lag(col, -off).over(in_block) if off < 0 else F.lead(col, off).over(in_block)
 
     out = arranged.withColumns({name: shifted(values[name], off) for name, (_, off) in specs.items()})
-    if reach == 0:
-        return out
+    if reach == 0 or _is_one_block(arranged):
+        return _mark(out, _is_one_block(arranged))
 
     near_edge = (F.col(_IDX) <= reach) | (F.col(_CNT) - F.col(_IDX) < reach)
     sources = arranged.where(near_edge).select(
@@ -211,6 +259,11 @@ def with_running(arranged: DataFrame, key: Sequence[str], order: Sequence[str],
             summary.append(F.max(x).alias(f"_s_{name}"))
             carry[name] = F.max(s).over(prior)
 
+    if _is_one_block(arranged):
+        # One block per key: nothing carries in from other blocks.
+        single = staged.withColumns({
+            name: (F.coalesce(e, F.lit(0)) if specs[name][0] == "sum" else e) for name, e in inner.items()})
+        return _mark(single.drop(*[f"_x_{n}" for n in specs]), True)
     blocks = (staged.groupBy(*key, _BLK).agg(*summary)
               .select(*_cols(key), F.col(_BLK),
                       *[carry[n].alias(f"_k_{n}") for n in specs]))

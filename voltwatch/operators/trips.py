@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voltwatch.functions.clock import local_day_text
 from voltwatch.functions.codes import charge_state
-from voltwatch.operators.sequence import arrange, drop_blocks, with_neighbours, with_running
+from voltwatch.operators.sequence import arrange, derive, drop_blocks, with_neighbours, with_running
 
 KEY = ["vin"]
 ORDER = ["ctime", "seq"]
@@ -40,8 +40,8 @@ def with_despiked_state(rows: DataFrame) -> DataFrame:
     both = (F.col("rn") > 1) & F.col("_next_rn").isNotNull()
     spike = (both & F.col("_prev_state").isNotNull() & (F.col("_prev_state") == F.col("_next_state"))
              & F.col("state").isNotNull() & (F.col("state") != F.col("_prev_state")))
-    return seq.withColumn("charge_state", F.when(spike, F.col("_prev_state")).otherwise(F.col("state"))
-                          ).drop("_prev_state", "_next_state")
+    return derive(seq, {"charge_state": F.when(spike, F.col("_prev_state")).otherwise(F.col("state"))},
+                  drop=["_prev_state", "_next_state"])
 
 
 def with_trip_ends(seq: DataFrame, gap: int = TRIP_GAP_SECONDS) -> DataFrame:
@@ -59,7 +59,7 @@ def with_trip_ends(seq: DataFrame, gap: int = TRIP_GAP_SECONDS) -> DataFrame:
     last = F.col("_next_rn").isNull()
     change = cs.isNotNull() & F.col("_next_cs").isNotNull() & (cs != F.col("_next_cs"))
     long_gap = F.coalesce(F.col("ctime") - prev_same >= gap, F.lit(False))
-    seq = seq.withColumn("is_end", last | F.coalesce(change, F.lit(False)) | long_gap)
+    seq = derive(seq, {"is_end": last | F.coalesce(change, F.lit(False)) | long_gap})
     ends = F.when(F.col("is_end"), F.col("ctime"))
     seq = with_running(seq, KEY, ORDER, {
         "_tie_end": ("last", ends), "_next_end": ("first", ends), "_prev_end": ("last_before", ends),

@@ -81,7 +81,7 @@ def debounce_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _confirmed(spark: SparkSession, tables_dir: str, with_diagnostics: bool) -> DataFrame:
-    return db.confirm(candidate_table(spark, tables_dir, with_diagnostics))
+    return db.confirm(candidate_table(spark, tables_dir, with_diagnostics), checkpointed=True)
 
 
 def confirmed_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:

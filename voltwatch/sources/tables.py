@@ -97,3 +97,22 @@ def scan_days(table: DataFrame, start_day: str | None = None,
     if one_day is not None:
         return table.where(F.col("yyyymmdd") == F.lit(one_day))
     return table.where(day_label_between(start_day, end_day))
+
+
+# Column layout of a gazetteer delivered as a headerless CSV file.
+GAZETTEER_SCHEMA = "province string, city string, area string, lat double, lon double, region string"
+
+
+def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
+    """A headerless six-column gazetteer CSV, numbered with a stable
+    ``place_id`` (file order) so that distance ties resolve the same way on
+    every run."""
+    raw = spark.read.csv(path, schema=GAZETTEER_SCHEMA, header=False)
+    return raw.withColumn("place_id", F.monotonically_increasing_id()).select(
+        "place_id", "province", "city", "area", "lat", "lon", "region")
+
+
+def read_delimited(spark: SparkSession, path: str, names: list[str], sep: str = ",") -> DataFrame:
+    """Text lines split on ``sep`` into string columns named ``names``."""
+    schema = ", ".join(f"`{n}` string" for n in names)
+    return spark.read.csv(path, schema=schema, sep=sep, header=False)
