@@ -88,3 +88,13 @@ def test_clean_stream_matches_batch_fold_on_ordered_input(spark, small_dir):
     assert streamed.count() > 0
     assert streamed.where(F.col("cellvoltages").isNull() | F.col("probetemperatures").isNull()).count() == 0
     assert streamed.where(F.col("vmax") != F.array_max("cellvoltages")).count() == 0
+
+
+def test_alarm_job_replay_adds_nothing(spark, small_dir, scratch_dir):
+    from voltwatch.plans import alarms
+    target = os.path.join(scratch_dir, "alarms")
+    n = alarms.run_alarm_job(spark, small_dir, target)
+    assert n == alarms.confirmed_alarms(spark, small_dir).count()
+    assert alarms.run_alarm_job(spark, small_dir, target) == 0
+    stored = spark.read.parquet(target)
+    assert stored.count() == n and stored.select("uuid").distinct().count() == n

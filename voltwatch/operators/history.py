@@ -176,10 +176,16 @@ def with_history_rules(history: DataFrame, curve) -> DataFrame:
     first, so each curve lookup runs once per frame.
     """
     table = F.col("_curve")
+    # Curve lookups walk the calibration arrays; they are needed only after
+    # a rest with no current, so other frames skip them.
+    rested = F.coalesce(_after_rest(), F.lit(False))
     staged = history.withColumn("_curve", curve_table(curve)).withColumns({
-        "_est_hi_tmax": soc_estimate(curve, F.col("maxtemperature"), F.col("batterymaxvoltage"), table),
-        "_est_hi_tavg": soc_estimate(curve, F.col("temperature"), F.col("batterymaxvoltage"), table),
-        "_est_lo_tavg": soc_estimate(curve, F.col("temperature"), F.col("batteryminvoltage"), table),
+        "_est_hi_tmax": F.when(rested & (F.col("soc") <= 40), soc_estimate(
+            curve, F.col("maxtemperature"), F.col("batterymaxvoltage"), table)),
+        "_est_hi_tavg": F.when(rested, soc_estimate(
+            curve, F.col("temperature"), F.col("batterymaxvoltage"), table)),
+        "_est_lo_tavg": F.when(rested, soc_estimate(
+            curve, F.col("temperature"), F.col("batteryminvoltage"), table)),
         "_opv": ohms_per_volt(),
         "_bad": insulation_badness(),
     }).withColumns({

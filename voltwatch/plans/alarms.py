@@ -172,3 +172,19 @@ SELECT longitude, latitude, place_id, province, city, area, region, dist2 FROM r
 CLOSEST_PLACE_SQL = """SELECT place_id, province, city, area, lat, lon, region,
   (lon - 114.2) * (lon - 114.2) + (lat - 30.6) * (lat - 30.6) AS dist2
 FROM places WHERE lat IS NOT NULL AND lon IS NOT NULL ORDER BY dist2, place_id LIMIT 1"""
+
+
+def run_alarm_job(spark: SparkSession, tables_dir: str, target: str, jdbc: dict | None = None) -> int:
+    """The batch alarm job: confirmed alarms as 53-column records appended
+    to the alarm table.  Each record's ``uuid`` is derived from (vin, type,
+    time, seq), so a replayed run appends nothing twice.  With ``jdbc``
+    options the new records go to that table in batches instead.
+    """
+    from voltwatch.sources import sinks
+    records = alarm_records(spark, tables_dir)
+    if jdbc:
+        checkpoint_root(spark)
+        once = records.checkpoint(eager=True)
+        sinks.append_jdbc(once, jdbc)
+        return once.count()
+    return sinks.append_new(records, target, ["uuid"])
