@@ -51,7 +51,7 @@ def insulation_badness() -> Column:
 
 
 def vehicle_history(frames: DataFrame, bucket_seconds: int | None = None,
-                    block_rows: int | None = None) -> DataFrame:
+                    block_rows: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Each frame with ``rn``, ``dt`` and the previous frame's values.
 
     ``frames`` must carry ``ctime`` (non-null) and the columns the rules
@@ -62,7 +62,7 @@ def vehicle_history(frames: DataFrame, bucket_seconds: int | None = None,
         opts["bucket_seconds"] = bucket_seconds
     if block_rows:
         opts["block_rows"] = block_rows
-    arranged = arrange(frames, KEY, ORDER, "ctime", **opts)
+    arranged = arrange(frames, KEY, ORDER, "ctime", checkpoint=checkpoint, **opts)
     with_prev = with_neighbours(arranged, KEY, ORDER, {
         "prev_ctime": ("ctime", -1),
         "prev_seq": ("seq", -1),

@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltwatch.functions.codes import PROFILE_F1
+from voltwatch.functions.codes import PROFILE_F1, PROFILE_F5
 from voltwatch.operators import debounce as db
 from voltwatch.operators import geo
 from voltwatch.operators.frames import one_per_frame, with_event_time
 from voltwatch.operators.soc import load_curve
 from voltwatch.session import checkpoint_root
 from voltwatch.plans.common import CLOCK, FLAGS, RULE_COLUMNS, checked_frames, routed_frames
-from voltwatch.plans.history import DIAGNOSTICS, f5_candidates
+from voltwatch.operators.frame_rules import f1_levels as f1_rule_levels
+from voltwatch.operators.sensor_faults import sensor_fault_levels
+from voltwatch.plans.history import DIAGNOSTICS, f5_candidates, f5_levels
 from voltwatch.operators.candidates import device_flag_levels, fan_out
 from voltwatch.plans.rules import f1_candidates
 from voltwatch.sources.tables import frames, ocv_curve, places
@@ -27,11 +29,23 @@ CANDIDATE_COLUMNS = ["seq", "alarm_type", "vin", "ctime", "level"]
 
 def candidates_with(spark: SparkSession, tables_dir: str, with_diagnostics: bool = False) -> DataFrame:
     """Candidates of all profiles, carrying coordinates (and, with
-    ``with_diagnostics``, the cross-frame rule diagnostics)."""
+    ``with_diagnostics``, the cross-frame rule diagnostics).
+
+    Maker-1 and maker-5 frames are read and checked in one pass; their
+    rule levels (no sensor arrays) are written to the checkpoint folder
+    once and feed both the maker-1 fan-out and the maker-5 history.
+    """
     curve = load_curve(ocv_curve(spark, tables_dir))
-    f1 = f1_candidates(checked_frames(spark, tables_dir, [PROFILE_F1],
-                                      columns=[*RULE_COLUMNS, *COORDS], clock=True))
-    f5 = f5_candidates(spark, tables_dir, curve, with_diagnostics, extra=COORDS)
+    checked = checked_frames(spark, tables_dir, [PROFILE_F1, PROFILE_F5],
+                             columns=[*RULE_COLUMNS, *COORDS], clock=True)
+    f1_levels = {f"lv1_{t}": lv.cast("int") for t, lv in {**sensor_fault_levels(), **f1_rule_levels()}.items()}
+    narrow = f5_levels(checked.withColumns(f1_levels), keep=["profile", *f1_levels])
+    checkpoint_root(spark)
+    narrow = narrow.checkpoint(eager=True)
+    f1 = fan_out(narrow.where(F.col("profile") == PROFILE_F1),
+                 {n[4:]: F.col(n) for n in f1_levels}, ["seq", "vin", "ctime", *COORDS])
+    f5 = f5_candidates(spark, tables_dir, curve, with_diagnostics, extra=COORDS,
+                       prepared=narrow.where(F.col("profile") == PROFILE_F5).drop("profile", *f1_levels))
     routed = with_event_time(routed_frames(spark, tables_dir, [*FLAGS, "level", *CLOCK, *COORDS]))
     dev = fan_out(routed.where(F.col("profile") == "device"), device_flag_levels(),
                   ["seq", "vin", "ctime", *COORDS])

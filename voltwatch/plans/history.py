@@ -32,14 +32,25 @@ def _single_levels() -> dict:
 def f5_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maker-5 frames with the clock, sensor gates and single-frame levels."""
     checked = checked_frames(spark, tables_dir, [PROFILE_F5], clock=True)
-    return checked.select(*hx.HISTORY_INPUTS, "volt_ok", "temp_ok",
+    return f5_levels(checked)
+
+
+def f5_levels(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The narrow maker-5 rule input: history columns, gates and the
+    single-frame levels (no sensor arrays), plus the ``keep`` columns."""
+    return checked.select(*(keep or []), *hx.HISTORY_INPUTS, "volt_ok", "temp_ok",
                           *[c.cast("int").alias(n) for n, c in _single_levels().items()])
 
 
-def f5_history(spark: SparkSession, tables_dir: str, curve=None) -> DataFrame:
-    """Clocked maker-5 frames in vehicle order with every cross-frame rule."""
+def f5_history(spark: SparkSession, tables_dir: str, curve=None,
+               prepared: DataFrame | None = None) -> DataFrame:
+    """Clocked maker-5 frames in vehicle order with every cross-frame rule.
+
+    ``prepared`` may hold ``f5_frames`` already written to the checkpoint
+    folder (by a job that also needs them elsewhere)."""
     curve = curve if curve is not None else load_curve(ocv_curve(spark, tables_dir))
-    hist = hx.vehicle_history(f5_frames(spark, tables_dir).where(F.col("ctime").isNotNull()))
+    source = prepared if prepared is not None else f5_frames(spark, tables_dir)
+    hist = hx.vehicle_history(source.where(F.col("ctime").isNotNull()), checkpoint=prepared is None)
     return hx.with_history_rules(hist, curve)
 
 
@@ -110,17 +121,19 @@ DIAGNOSTICS = ["soc_jump_value", "soc_jump_time", "soc_high_value", "soc_high_ti
 
 
 def f5_candidates(spark: SparkSession, tables_dir: str, curve=None,
-                  with_diagnostics: bool = False, extra: list[str] | None = None) -> DataFrame:
+                  with_diagnostics: bool = False, extra: list[str] | None = None,
+                  prepared: DataFrame | None = None) -> DataFrame:
     """All maker-5 candidates (seq, vin, ctime, alarm_type, level).
 
     Clocked frames go through the vehicle history and get every rule;
     frames with an invalid clock cannot be placed in a history and get the
     single-frame rules only.
     """
-    hist = f5_history(spark, tables_dir, curve)
+    hist = f5_history(spark, tables_dir, curve, prepared)
     keep = ["seq", "vin", "ctime", *(extra or []), *(DIAGNOSTICS if with_diagnostics else [])]
     clocked = fan_out(hist, {t: F.col(f"lv_{t}") for t in [*SINGLE_TYPES, *hx.HISTORY_TYPES]}, keep)
-    unclocked = f5_frames(spark, tables_dir).where(F.col("ctime").isNull())
+    source = prepared if prepared is not None else f5_frames(spark, tables_dir)
+    unclocked = source.where(F.col("ctime").isNull())
     if with_diagnostics:
         unclocked = unclocked.withColumns(
             {d: F.lit(None).cast(hist.schema[d].dataType) for d in DIAGNOSTICS})
