@@ -42,3 +42,11 @@ def test_confirmed_alarms_follow_their_confirmation_style(spark, data_root):
                           ["seq", "alarm_type", "level", "last_alarm_time"]))
     assert got == want
     assert confirmed.where(F.col("alarm_type").isin(*IMMEDIATE_TYPES)).count() == immediate.count()
+
+
+def test_daily_alarm_counts_add_up_to_confirmed_alarms(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    counts = alarms.alarm_counts_by_day(spark, base)
+    total = counts.agg(F.sum("alarms")).first()[0] or 0
+    assert total == alarms.confirmed_alarms(spark, base).count()
+    assert counts.where(F.col("vehicles") > F.col("alarms")).count() == 0

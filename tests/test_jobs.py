@@ -98,3 +98,22 @@ def test_alarm_job_replay_adds_nothing(spark, small_dir, scratch_dir):
     assert alarms.run_alarm_job(spark, small_dir, target) == 0
     stored = spark.read.parquet(target)
     assert stored.count() == n and stored.select("uuid").distinct().count() == n
+
+
+def test_decode_stream_restart_neither_loses_nor_duplicates(spark, small_dir, scratch_dir):
+    from voltwatch.streaming.decode import read_decoded, start_decode_stream
+    from voltwatch.streaming.sources import message_stream, table_glob
+    out, ck = os.path.join(scratch_dir, "decoded"), os.path.join(scratch_dir, "ck")
+    for _ in range(2):
+        query = start_decode_stream(message_stream(spark, table_glob(small_dir, "frame_payloads")),
+                                    out, ck, {"availableNow": True})
+        query.awaitTermination()
+    decoded = read_decoded(spark, out)
+    assert decoded.count() == decode.frame_decode(spark, small_dir).count()
+    assert decoded.select("msg_offset").distinct().count() == decoded.count()
+
+
+def test_trip_summary_adds_up_to_trips(spark, small_dir):
+    summary = trips.trip_summary_by_day(spark, small_dir)
+    total = summary.agg(F.sum("trips")).first()[0] or 0
+    assert total == trips.trip_split(spark, small_dir).count()

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from voltwatch.functions.codes import PROFILE_F1, PROFILE_F5
 from voltwatch.operators import debounce as db
 from voltwatch.operators import geo
+from voltwatch.operators.candidates import device_flag_levels, fan_out
+from voltwatch.operators.frame_rules import f1_levels as f1_rule_levels
 from voltwatch.operators.frames import one_per_frame, with_event_time
+from voltwatch.operators.sensor_faults import sensor_fault_levels
 from voltwatch.operators.soc import load_curve
-from voltwatch.session import checkpoint_root
 from voltwatch.plans.common import CLOCK, FLAGS, RULE_COLUMNS, checked_frames, routed_frames
-from voltwatch.operators.frame_rules import f1_levels as f1_rule_levels
-from voltwatch.operators.sensor_faults import sensor_fault_levels
 from voltwatch.plans.history import DIAGNOSTICS, f5_candidates, f5_levels
-from voltwatch.operators.candidates import device_flag_levels, fan_out
-from voltwatch.plans.rules import f1_candidates
+from voltwatch.session import checkpoint_root
 from voltwatch.sources.tables import frames, ocv_curve, places
 
 COORDS = ["longitude", "latitude"]
@@ -202,3 +201,16 @@ def run_alarm_job(spark: SparkSession, tables_dir: str, target: str, jdbc: dict
         sinks.append_jdbc(once, jdbc)
         return once.count()
     return sinks.append_new(records, target, ["uuid"])
+
+
+def alarm_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed alarms per local day, maker and alarm type, with the
+    number of vehicles affected and the highest level seen."""
+    from voltwatch.functions.clock import local_day_text
+    from voltwatch.functions.codes import factory_code
+    conf = _confirmed(spark, tables_dir, False)
+    makers = (frames(spark, tables_dir).select("seq", factory_code("vehiclefactory").alias("factory"))
+              .dropDuplicates(["seq"]))
+    return (conf.join(makers, "seq").groupBy(local_day_text("start_time").alias("day"), "factory", "alarm_type")
+            .agg(F.count(F.lit(1)).alias("alarms"), F.countDistinct("vin").alias("vehicles"),
+                 F.max("level").alias("max_level")))

@@ -174,3 +174,13 @@ SELECT vin, CAST(charge_state AS INTEGER) AS charge_state, start_time, end_time,
   end_time - start_time AS duration, avg_curr, max_curr, min_curr, last_soc - first_soc AS soc_diff,
   end_volt, end_volt_diff, strftime(to_timestamp(start_time + 28800) AT TIME ZONE 'UTC', '%Y-%m-%d') AS day_of_year
 FROM m WHERE end_time - start_time > 0""")
+
+
+def trip_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished trips per local start day and charge state: count, total
+    and mean duration, mean current and mean charge change."""
+    trips_df = trip_split(spark, tables_dir)
+    return trips_df.groupBy("day_of_year", "charge_state").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("duration").alias("total_duration"),
+        F.avg("duration").alias("avg_duration"), F.avg("avg_curr").alias("avg_current"),
+        F.avg("soc_diff").alias("avg_soc_diff"))
