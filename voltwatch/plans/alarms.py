@@ -83,13 +83,8 @@ def debounce_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def debounce_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlier alarms confirmed when close candidates add up to five."""
-    from voltwatch.plans.rules import cell_voltage_outlier, probe_temperature_outlier
-    clocks = one_per_frame(with_event_time(frames(spark, tables_dir).select("seq", *CLOCK))
-                           .select("seq", "ctime"))
-    outliers = (cell_voltage_outlier(spark, tables_dir)
-                .unionByName(probe_temperature_outlier(spark, tables_dir))
-                .select("seq", "vin", "alarm_type", "level"))
-    cand = outliers.join(clocks, "seq").where(F.col("ctime").isNotNull())
+    from voltwatch.plans.rules import outlier_candidates
+    cand = outlier_candidates(spark, tables_dir).where(F.col("ctime").isNotNull())
     return db.debounce_accumulate(cand).select(*CANDIDATE_COLUMNS)
 
 
@@ -126,8 +121,12 @@ def alarm_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     from voltwatch.functions.arrays import sensor_array_text
     from voltwatch.functions.codes import factory_code
     conf = _confirmed(spark, tables_dir, True).drop(*COORDS)
+    # Only the frames of confirmed alarms are looked up: the semi-join
+    # (broadcast when the alarms are few) runs before any shuffle of frames.
+    wanted = conf.select("seq").distinct()
     snap = one_per_frame(frames(spark, tables_dir).select(
-        "seq", "vehiclefactory", "dcstatus", "cellvoltages", "probetemperatures", *SNAPSHOT))
+        "seq", "vehiclefactory", "dcstatus", "cellvoltages", "probetemperatures", *SNAPSHOT
+    ).join(wanted, "seq", "left_semi"))
     joined = conf.join(snap, "seq")
     located = geo.locate(joined, places(spark, tables_dir))
     zero = F.lit(0)
@@ -210,7 +209,7 @@ def alarm_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     from voltwatch.functions.codes import factory_code
     conf = _confirmed(spark, tables_dir, False)
     makers = (frames(spark, tables_dir).select("seq", factory_code("vehiclefactory").alias("factory"))
-              .dropDuplicates(["seq"]))
+              .join(conf.select("seq").distinct(), "seq", "left_semi").dropDuplicates(["seq"]))
     return (conf.join(makers, "seq").groupBy(local_day_text("start_time").alias("day"), "factory", "alarm_type")
             .agg(F.count(F.lit(1)).alias("alarms"), F.countDistinct("vin").alias("vehicles"),
                  F.max("level").alias("max_level")))

@@ -161,13 +161,27 @@ def f5_factory_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _f5(spark, tables_dir, "outFactorySafetyInspection", fr.f5_factory_inspection())
 
 
-def _outlier(spark, tables_dir, alarm_type: str, fences) -> DataFrame:
-    df = routed_frames(spark, tables_dir, ["cellvoltages", "probetemperatures", "batterymaxvoltage",
-                                           "batteryminvoltage", "maxtemperature", "mintemperature"],
-                       [PROFILE_F5])
+def _outlier(spark, tables_dir, alarm_type: str, fences, clock: bool = False) -> DataFrame:
+    cols = ["cellvoltages", "probetemperatures", "batterymaxvoltage", "batteryminvoltage",
+            "maxtemperature", "mintemperature", *(["year", "month", "day", "hours", "minutes", "seconds"]
+                                                  if clock else [])]
+    df = routed_frames(spark, tables_dir, cols, [PROFILE_F5])
+    extra = {}
+    if clock:
+        df = with_event_time(df)
+        extra["ctime"] = F.col("ctime")
     fires, upper, lower = fences()
     return _rule_rows(df, alarm_type, F.when(fires, F.lit(1)).otherwise(F.lit(0)),
-                      {"upper": upper, "lower": lower})
+                      {"upper": upper, "lower": lower, **extra})
+
+
+def outlier_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both outlier checks as clocked candidates (seq, vin, alarm_type,
+    level, ctime), read from the frames in one pass each."""
+    return (_outlier(spark, tables_dir, "abnormalVoltageData", fr.cell_voltage_outlier_fences, True)
+            .unionByName(_outlier(spark, tables_dir, "abnormalTemperatureData",
+                                  fr.probe_temperature_outlier_fences, True))
+            .select("seq", "vin", "alarm_type", "level", "ctime"))
 
 
 def cell_voltage_outlier(spark: SparkSession, tables_dir: str) -> DataFrame:
