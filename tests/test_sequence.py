@@ -80,3 +80,28 @@ def test_block_split_windows_match_plain_windows(spark, block_rows):
         row = got.loc[seq]
         for name, value in exp.items():
             assert _clean(row[name]) == value, (seq, name, row[name], value)
+
+
+def test_history_on_real_frames_is_the_same_with_tiny_blocks(spark, data_root):
+    import os
+
+    from voltwatch.operators import history as hx
+    from voltwatch.plans.history import f5_frames
+    base = os.path.join(data_root, "sf0.01")
+    frames = f5_frames(spark, base).where("ctime IS NOT NULL")
+    cols = ["seq", "rn", "dt", "prev_seq", "prev_soc", "prev_totalvoltage", "prev_badness", "last_valid_rn"]
+    whole = hx.vehicle_history(frames).select(*cols)
+    split = hx.vehicle_history(frames, bucket_seconds=600, block_rows=40).select(*cols)
+    assert sorted(whole.collect()) == sorted(split.collect())
+
+
+def test_trip_assignment_on_real_frames_is_the_same_with_tiny_blocks(spark, data_root):
+    import os
+
+    from voltwatch.operators.trips import assign_trips
+    from voltwatch.plans.trips import trip_rows
+    rows = trip_rows(spark, os.path.join(data_root, "sf0.01"))
+    cols = ["seq", "rn", "charge_state", "is_end", "end_time", "prev_end"]
+    whole = assign_trips(rows).select(*cols)
+    split = assign_trips(rows, bucket_seconds=600, block_rows=40).select(*cols)
+    assert sorted(whole.collect()) == sorted(split.collect())
