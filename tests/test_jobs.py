@@ -19,12 +19,12 @@ def test_trip_job_rerun_adds_nothing_and_replaces_carry_over(spark, small_dir, s
     stored = spark.read.parquet(f"{store}/trips")
     n = stored.count()
     assert first["trips_written"] == n == trips.trip_split(spark, small_dir).count()
-    carry_v1 = sinks.read_text(spark, f"{store}/carry/CURRENT")
+    carry_v1 = sinks.read_pointer(spark, f"{store}/carry/CURRENT")
     second = trips.run_trip_job(spark, small_dir, store)
     assert second["trips_written"] == 0
     assert spark.read.parquet(f"{store}/trips").count() == n
-    assert sinks.read_text(spark, f"{store}/carry/CURRENT") != carry_v1
-    serving = spark.read.parquet(f"{store}/serving")
+    assert sinks.read_pointer(spark, f"{store}/carry/CURRENT") != carry_v1
+    serving = sinks.read_current(spark, f"{store}/serving")
     assert serving.count() == n
     numeric = [f.name for f in serving.schema.fields if f.dataType.typeName() in ("integer", "long", "double")]
     assert serving.where(" OR ".join(f"{c} IS NULL" for c in numeric)).count() == 0

@@ -66,9 +66,9 @@ def clean_frames(frames_df: DataFrame, out_dir: str, slice_seconds: int = SLICE_
         result = _fold_slice(df.where(F.col("_slice") == s).drop("_slice"), state, years)
         result = result.checkpoint(eager=True)
         (result.where(F.col("_state").isNull() & F.col("seq").isNotNull()).drop("_state")
-         .write.mode("append" if n else "overwrite").parquet(out_path))
+         .write.mode("append" if n else "error").parquet(out_path))
         state = result.where(F.col("_state").isNotNull()).select("vin", F.col("_state").alias("state"))
-    state.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/state")
+    state.write.mode("error").parquet(f"{out_dir.rstrip('/')}/state")
     return spark.read.parquet(out_path) if slices else spark.createDataFrame([], cl.CLEAN_SCHEMA)
 
 

@@ -102,11 +102,10 @@ def run_trip_job(spark: SparkSession, tables_dir: str, store_dir: str,
     # time, recorded in a manifest per range; a new range reads the current
     # version (or, for the very first run, the carried table of the folder).
     manifest = f"{store}/runs/{start_day or 'start'}-{end_day or 'end'}"
-    used = sinks.read_text(spark, manifest)
-    if used is None:
-        used = (sinks.read_text(spark, f"{store}/carry/CURRENT") or "").strip() or "table"
-        sinks.write_pointer(spark, manifest, used)
-    used = used.strip()
+    if sinks.read_text(spark, manifest) is None:
+        current = (sinks.read_pointer(spark, f"{store}/carry/CURRENT") or "").strip() or "table"
+        sinks.write_once(spark, manifest, current)
+    used = sinks.read_text(spark, manifest).strip()
     if used == "table":
         carried = trip_carry(spark, tables_dir)
     else:

@@ -7,6 +7,7 @@ shared storage and on a local disk.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,40 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
-def write_pointer(spark: SparkSession, path: str, value: str) -> None:
-    """Atomically point ``path`` at ``value``: write a new file, then rename
-    it over the old one, so readers see either the old or the new pointer."""
+def write_once(spark: SparkSession, path: str, value: str) -> bool:
+    """Creates the small text file ``path`` holding ``value`` unless it
+    exists; returns whether it was created.  The file appears whole: it is
+    written under a temporary name and renamed, and nothing is overwritten."""
     fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(value.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    return bool(fs.rename(tmp, hpath))
+
+
+def write_pointer(spark: SparkSession, folder: str, value: str) -> None:
+    """Points ``folder`` at ``value`` by adding a new pointer file whose name
+    sorts after every earlier one; readers take the last.  Nothing is
+    overwritten or deleted, so a reader sees either the old or the new
+    pointer, never a partial one."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    write_once(spark, f"{folder.rstrip('/')}/{name}", value)
+
+
+def read_pointer(spark: SparkSession, folder: str) -> str | None:
+    """The value of the newest pointer in ``folder``, or None."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                   if not st.getPath().getName().endswith(".tmp"))
+    if not names:
+        return None
+    return read_text(spark, f"{folder.rstrip('/')}/{names[-1]}")
 
 
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> int:
@@ -75,7 +98,7 @@ def replace_versioned(df: DataFrame, root: str) -> str:
     """Writes ``df`` as a new version under ``root`` and then switches the
     ``CURRENT`` pointer to it.  Readers never see a half-written version;
     old versions stay until an operator removes them."""
-    version = f"v-{uuid.uuid4().hex}"
+    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("error").parquet(f"{root.rstrip('/')}/{version}")
     write_pointer(df.sparkSession, f"{root.rstrip('/')}/CURRENT", version)
     return version
@@ -83,7 +106,7 @@ def replace_versioned(df: DataFrame, root: str) -> str:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The current version under ``root``, or None when there is none."""
-    version = read_text(spark, f"{root.rstrip('/')}/CURRENT")
+    version = read_pointer(spark, f"{root.rstrip('/')}/CURRENT")
     if not version:
         return None
     return spark.read.parquet(f"{root.rstrip('/')}/{version.strip()}")
@@ -100,14 +123,16 @@ def reload_table(df: DataFrame, target: str, jdbc: dict | None = None) -> None:
     """Empties the serving table and loads ``df`` into it.
 
     With ``jdbc`` options (url, dbtable, user, ...) the table is truncated
-    rather than dropped, keeping its definition; otherwise ``target`` is a
-    Parquet path that is overwritten.
+    rather than dropped, keeping its definition.  Otherwise ``target`` is a
+    folder of versions: the rows become a new version and the pointer moves
+    to it (read with ``read_current``), so readers switch from the old
+    contents to exactly the new rows at once.
     """
     if jdbc:
         (df.write.mode("overwrite").option("truncate", "true")
          .option("batchsize", str(jdbc.pop("batchsize", 50000))).options(**jdbc).format("jdbc").save())
     else:
-        df.write.mode("overwrite").parquet(target)
+        replace_versioned(df, target)
 
 
 def append_jdbc(df: DataFrame, options: dict, batch_size: int = 50_000) -> None:

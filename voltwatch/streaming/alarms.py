@@ -2,7 +2,8 @@
 
 Each micro-batch of raw messages is decoded; undecodable messages go to a
 rejects folder.  Decoded frames are stored under ``<store>/frames``, one
-folder per micro-batch, so a replayed batch overwrites its own output.  The
+folder per attempt of a micro-batch; a replayed batch writes a second copy,
+which readers drop because a message's offset identifies it.  The
 batch alarm job then runs over the stored frames of the (vehicle, day)
 pairs the micro-batch touched, and confirmed alarms whose deterministic id
 is not yet stored are appended to ``<store>/alarms``.  A restart resumes
@@ -14,6 +15,8 @@ in time order, whatever order the messages arrived in.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +44,12 @@ def as_frame_rows(decoded: DataFrame) -> DataFrame:
 def process_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, tables_dir: str,
                   store: str) -> int:
     """Handles one micro-batch; returns the number of new alarms."""
-    rejected_messages(batch).write.mode("overwrite").parquet(f"{store}/rejects/epoch={epoch_id}")
+    attempt = f"epoch={epoch_id}/attempt={uuid.uuid4().hex}"
+    rejected_messages(batch).write.mode("error").parquet(f"{store}/rejects/{attempt}")
     rows = as_frame_rows(decode_frames(batch))
-    rows.write.mode("overwrite").parquet(f"{store}/frames/epoch={epoch_id}")
+    rows.write.mode("error").parquet(f"{store}/frames/{attempt}")
     touched = rows.select("vin", "yyyymmdd").where(F.col("vin").isNotNull()).distinct()
-    stored = spark.read.parquet(f"{store}/frames").drop("epoch")
+    stored = spark.read.parquet(f"{store}/frames").drop("epoch", "attempt")
     recent = stored.join(touched, ["vin", "yyyymmdd"], "left_semi").dropDuplicates(["seq"])
     alarms = alarm_records(spark, TableSet(tables_dir, {"frames": recent}))
     return sinks.append_new(alarms, f"{store}/alarms", ["uuid"])

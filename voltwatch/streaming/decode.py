@@ -1,13 +1,16 @@
 """Continuous decoding of the raw message stream.
 
-Each micro-batch writes its decoded frames and its rejects into folders
-named after the batch id.  Structured Streaming replays a batch with the
-same id after a failure, and the replay overwrites that batch's folders, so
-a restart from the checkpoint neither loses nor duplicates rows.
+Each micro-batch writes its decoded frames and its rejects into new folders
+named after the batch id and the attempt.  Structured Streaming replays a
+batch with the same id after a failure; readers keep one row per message
+offset, so a restart from the checkpoint neither loses nor duplicates rows,
+and nothing already written is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltwatch.sources.decode import decode_frames, rejected_messages
@@ -16,8 +19,9 @@ from voltwatch.sources.decode import decode_frames, rejected_messages
 def write_decoded_batch(batch: DataFrame, epoch_id: int, out_dir: str) -> None:
     """Decoded frames and rejects of one micro-batch, by batch id."""
     root = out_dir.rstrip("/")
-    decode_frames(batch).write.mode("overwrite").parquet(f"{root}/frames/epoch={epoch_id}")
-    rejected_messages(batch).write.mode("overwrite").parquet(f"{root}/rejects/epoch={epoch_id}")
+    attempt = f"epoch={epoch_id}/attempt={uuid.uuid4().hex}"
+    decode_frames(batch).write.mode("error").parquet(f"{root}/frames/{attempt}")
+    rejected_messages(batch).write.mode("error").parquet(f"{root}/rejects/{attempt}")
 
 
 def start_decode_stream(messages: DataFrame, out_dir: str, checkpoint: str,
@@ -30,5 +34,6 @@ def start_decode_stream(messages: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_decoded(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All decoded frames written so far."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/frames").drop("epoch")
+    """All decoded frames written so far, one row per message offset."""
+    return (spark.read.parquet(f"{out_dir.rstrip('/')}/frames").drop("epoch", "attempt")
+            .dropDuplicates(["msg_offset"]))
