@@ -148,10 +148,16 @@ def summarise(row: dict) -> dict:
             "tavg": mean - 40}
 
 
+def _scalar_or_none(v):
+    """pandas gives NaN for a missing number; arrays pass through."""
+    if v is None or hasattr(v, "__len__"):
+        return v
+    return None if v != v else v
+
+
 def fold_group(pdf: pd.DataFrame, prev_json: str | None, years=(21,)):
-    rows = pdf.sort_values(["ctime", "seq"]).to_dict("records")
-    rows = [{k: (None if not isinstance(v, (list, tuple)) and not hasattr(v, "__len__") and v != v else v)
-             for k, v in r.items()} for r in rows]
+    rows = [{k: _scalar_or_none(v) for k, v in r.items()}
+            for r in pdf.sort_values(["ctime", "seq"]).to_dict("records")]
     prev = json.loads(prev_json) if prev_json else None
     out, last = clean_vehicle(rows, prev, years)
     return [summarise(r) for r in out], last
