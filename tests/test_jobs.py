@@ -117,3 +117,18 @@ def test_trip_summary_adds_up_to_trips(spark, small_dir):
     summary = trips.trip_summary_by_day(spark, small_dir)
     total = summary.agg(F.sum("trips")).first()[0] or 0
     assert total == trips.trip_split(spark, small_dir).count()
+
+
+def test_cleaning_is_the_same_with_and_without_time_slices(spark, small_dir, scratch_dir):
+    from voltwatch.operators.frames import with_event_time, with_routing
+    from voltwatch.plans.cleaning import clean_frames
+    from voltwatch.plans.common import CLOCK
+    from voltwatch.sources.tables import frames
+    df = with_event_time(with_routing(frames(spark, small_dir).select(
+        "seq", "vin", "vehiclefactory", *CLOCK, "soc", "insulationresistance",
+        "cellvoltages", "probetemperatures")))
+    whole = clean_frames(df, os.path.join(scratch_dir, "whole"))
+    sliced = clean_frames(df, os.path.join(scratch_dir, "sliced"), slice_seconds=3600, fold_rows=5)
+    cols = ["seq", "soc", "insulationresistance", "cellvoltages", "probetemperatures", "tavg"]
+    assert sorted(whole.select(*cols).collect()) == sorted(sliced.select(*cols).collect())
+    assert whole.count() > 0

@@ -46,30 +46,60 @@ def _fold_slice(part: DataFrame, state: DataFrame, years: tuple[int, ...]) -> Da
     return part.groupBy("vin").cogroup(state.groupBy("vin")).applyInPandas(fold, out_schema)
 
 
-def clean_frames(frames_df: DataFrame, out_dir: str, slice_seconds: int = SLICE_SECONDS,
-                 years: tuple[int, ...] = (21,), state: DataFrame | None = None) -> DataFrame:
-    """Runs the cleaning fold slice by slice in time order.
+# Vehicles with more clocked frames than this are folded one time slice at
+# a time; all others are folded over the whole range in one grouped job.
+FOLD_ROWS = 500_000
+
 
-    Each slice is one Spark job whose groups are (vehicle, slice); the last
-    accepted frame per vehicle is the only thing carried between slices.
-    Cleaned rows are appended to ``out_dir/frames`` and the final state is
-    written to ``out_dir/state``.
+def clean_frames(frames_df: DataFrame, out_dir: str, slice_seconds: int = SLICE_SECONDS,
+                 years: tuple[int, ...] = (21,), state: DataFrame | None = None,
+                 fold_rows: int = FOLD_ROWS) -> DataFrame:
+    """Runs the cleaning fold in time order for every vehicle.
+
+    A per-vehicle count (a pre-aggregation whose list of long vehicles holds
+    at most rows / fold_rows entries, so it is safe to broadcast) splits the
+    fleet.  Vehicles with at most ``fold_rows`` frames are folded in one
+    grouped job.  Longer ones are folded slice by slice, one Spark job per
+    time slice with groups of (vehicle, slice), carrying only the last
+    accepted frame between slices, so no group outgrows what one slice of
+    one vehicle holds.  Cleaned rows go to ``out_dir/frames`` and the final
+    state to ``out_dir/state``; ``out_dir`` must not hold them yet.
     """
     spark = frames_df.sparkSession
     checkpoint_root(spark)
     df = frames_df.where(F.col("ctime").isNotNull() & F.col("vin").isNotNull()).select(*cl.FOLD_COLUMNS)
-    df = df.withColumn("_slice", F.floor(F.col("ctime") / slice_seconds)).dropDuplicates(["seq"])
-    slices = [r[0] for r in df.select("_slice").distinct().orderBy("_slice").collect()]
+    df = df.dropDuplicates(["seq"]).checkpoint(eager=True)
     state = state if state is not None else spark.createDataFrame([], cl.STATE_SCHEMA)
+    long_vins = (df.groupBy("vin").count().where(F.col("count") > fold_rows)
+                 .select("vin").checkpoint(eager=True))
+    has_long = not long_vins.isEmpty()
     out_path = f"{out_dir.rstrip('/')}/frames"
-    for n, s in enumerate(slices):
-        result = _fold_slice(df.where(F.col("_slice") == s).drop("_slice"), state, years)
-        result = result.checkpoint(eager=True)
-        (result.where(F.col("_state").isNull() & F.col("seq").isNotNull()).drop("_state")
-         .write.mode("append" if n else "error").parquet(out_path))
-        state = result.where(F.col("_state").isNotNull()).select("vin", F.col("_state").alias("state"))
-    state.write.mode("error").parquet(f"{out_dir.rstrip('/')}/state")
-    return spark.read.parquet(out_path) if slices else spark.createDataFrame([], cl.CLEAN_SCHEMA)
+
+    def keep(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(long_vins), "vin", how) if has_long else rows
+
+    result = _fold_slice(keep(df, "left_anti"), keep(state, "left_anti"), years).checkpoint(eager=True)
+    result.where(F.col("_state").isNull() & F.col("seq").isNotNull()).drop("_state").write.mode(
+        "error").parquet(out_path)
+    states = [result.where(F.col("_state").isNotNull()).select("vin", F.col("_state").alias("state"))]
+
+    if has_long:
+        long_rows = keep(df, "left_semi").withColumn("_slice", F.floor(F.col("ctime") / slice_seconds))
+        slices = [r[0] for r in long_rows.select("_slice").distinct().orderBy("_slice").collect()]
+        carried = keep(state, "left_semi")
+        for s in slices:
+            part = _fold_slice(long_rows.where(F.col("_slice") == s).drop("_slice"), carried, years)
+            part = part.checkpoint(eager=True)
+            (part.where(F.col("_state").isNull() & F.col("seq").isNotNull()).drop("_state")
+             .write.mode("append").parquet(out_path))
+            carried = part.where(F.col("_state").isNotNull()).select("vin", F.col("_state").alias("state"))
+        states.append(carried)
+
+    final_state = states[0]
+    for extra in states[1:]:
+        final_state = final_state.unionByName(extra)
+    final_state.write.mode("error").parquet(f"{out_dir.rstrip('/')}/state")
+    return spark.read.parquet(out_path)
 
 
 def frame_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
