@@ -6,12 +6,13 @@ a vehicle's whole history into one task: a test terminal or a replaying
 gateway that sends a third of all frames would then sort a third of the data
 on one core.
 
-Here a history is cut into *blocks*: one per vehicle-hour, and hours that
-hold more than ``block_rows`` rows are split further into equal time slices.
-The hot hours are found by a pre-aggregation that reads only the key and the
-clock; its result has at most ``total_rows / block_rows`` entries, which is
-what makes broadcasting it safe.  Windows then run inside blocks, in
-parallel, and two small corrections make the results exact:
+Here a pre-aggregation that reads only the key and the clock finds the
+*long* keys (more than ``block_rows`` rows) and, within them, the hot hours.
+Both lists have at most ``total_rows / block_rows`` entries, which is what
+makes broadcasting them safe.  A long key's history is cut into *blocks*:
+one per hour, and hot hours are split further into equal time slices; every
+other key is a single block.  Windows then run inside blocks, in parallel,
+and two small corrections make the results exact:
 
 * positions and running values (sums, last non-null value, ...) carry in
   from earlier blocks through a per-block summary, a table with one row per
@@ -19,9 +20,11 @@ parallel, and two small corrections make the results exact:
 * the few rows at block edges get their neighbours through an equi-join on
   (key, position), which is evenly spread because positions are unique.
 
-Callers get plain columns (``rn``, lag/lead values, running values) and never
-see the blocks.  All columns this module adds start with ``_`` except the
-outputs the caller names.
+When no key is long, every key is one block and both corrections are
+skipped: the plan is then a plain per-key window.  Callers get plain columns
+(``rn``, lag/lead values, running values) and never see the blocks.  All
+columns this module adds start with ``_`` except the outputs the caller
+names.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """The live alarm job.
 
 Each micro-batch of raw messages is decoded; undecodable messages go to a
-rejects folder.  Decoded frames are stored under ``<store>/frames``, one
-folder per attempt of a micro-batch; a replayed batch writes a second copy,
-which readers drop because a message's offset identifies it.  The
+rejects folder.  Decoded frames are appended under ``<store>/frames``,
+partitioned by local day; a replayed batch writes a second copy, which
+readers drop because a message's offset identifies it.  The
 batch alarm job then runs over the stored frames of the (vehicle, day)
 pairs the micro-batch touched, and confirmed alarms whose deterministic id
 is not yet stored are appended to ``<store>/alarms``.  A restart resumes
@@ -29,10 +29,14 @@ from voltwatch.sources.tables import TableSet
 from voltwatch.streaming.sources import message_stream, table_glob
 
 
+# Day label of frames whose clock is invalid.
+UNKNOWN_DAY = "unknown"
+
+
 def day_label(ctime):
-    """yyyyMMdd of the local day of an epoch-seconds column ('' if null)."""
+    """yyyyMMdd of the local day of an epoch-seconds column ('unknown' if null)."""
     days = F.floor((ctime + LOCAL_OFFSET_SECONDS) / 86400).cast("int")
-    return F.coalesce(F.date_format(F.date_from_unix_date(days), "yyyyMMdd"), F.lit(""))
+    return F.coalesce(F.date_format(F.date_from_unix_date(days), "yyyyMMdd"), F.lit(UNKNOWN_DAY))
 
 
 def as_frame_rows(decoded: DataFrame) -> DataFrame:
@@ -44,12 +48,17 @@ def as_frame_rows(decoded: DataFrame) -> DataFrame:
 def process_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, tables_dir: str,
                   store: str) -> int:
     """Handles one micro-batch; returns the number of new alarms."""
+    checkpoint_root(spark)
     attempt = f"epoch={epoch_id}/attempt={uuid.uuid4().hex}"
     rejected_messages(batch).write.mode("error").parquet(f"{store}/rejects/{attempt}")
-    rows = as_frame_rows(decode_frames(batch))
-    rows.write.mode("error").parquet(f"{store}/frames/{attempt}")
+    rows = as_frame_rows(decode_frames(batch)).checkpoint(eager=True)
+    # Frames are stored by local day (append only; a replayed batch adds
+    # copies that share their seq and are dropped on read), so each batch
+    # reads back only the days it touched.
+    rows.write.mode("append").partitionBy("yyyymmdd").parquet(f"{store}/frames")
     touched = rows.select("vin", "yyyymmdd").where(F.col("vin").isNotNull()).distinct()
-    stored = spark.read.parquet(f"{store}/frames").drop("epoch", "attempt")
+    days = [r[0] for r in touched.select("yyyymmdd").distinct().collect()]
+    stored = spark.read.parquet(f"{store}/frames").where(F.col("yyyymmdd").isin(days))
     recent = stored.join(touched, ["vin", "yyyymmdd"], "left_semi").dropDuplicates(["seq"])
     alarms = alarm_records(spark, TableSet(tables_dir, {"frames": recent}))
     return sinks.append_new(alarms, f"{store}/alarms", ["uuid"])
