@@ -50,3 +50,41 @@ def test_daily_alarm_counts_add_up_to_confirmed_alarms(spark, data_root):
     total = counts.agg(F.sum("alarms")).first()[0] or 0
     assert total == alarms.confirmed_alarms(spark, base).count()
     assert counts.where(F.col("vehicles") > F.col("alarms")).count() == 0
+
+
+def _typed(df):
+    return sorted((r["seq"], r["alarm_type"], r["level"]) for r in df.select("seq", "alarm_type", "level").collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_maker_rule_sets_are_the_union_of_their_rules(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    routing = rules.factory_routing(spark, base)
+    faults = [rules.voltage_wire_lost, rules.probe_wire_lost, rules.voltage_reading_invalid,
+              rules.probe_reading_invalid, rules.adjacent_cell_fault]
+
+    def of(profile, jobs):
+        parts = [j(spark, base).select("seq", "alarm_type", "level") for j in jobs]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.join(routing.where(F.col("profile") == profile).select("seq"), "seq", "left_semi")
+
+    f1_jobs = faults + [rules.f1_cell_undervoltage, rules.f1_cell_overvoltage, rules.f1_pack_undervoltage,
+                        rules.f1_pack_overvoltage, rules.f1_cell_spread, rules.f1_high_temperature,
+                        rules.f1_soc_low, rules.f1_insulation]
+    assert _typed(rules.f1_rules(spark, base)) == _typed(of("f1", f1_jobs))
+
+    f5_jobs = faults + [rules.f5_cell_undervoltage, rules.f5_cell_overvoltage, rules.f5_pack_undervoltage,
+                        rules.f5_pack_overvoltage, rules.f5_cell_spread, rules.f5_factory_inspection,
+                        history.f5_soc_jump, history.f5_soc_overstated, history.f5_soc_imbalance,
+                        history.f5_temperature_surge, history.f5_water_ingress,
+                        history.f5_collection_fault, history.f5_insulation]
+    flags = (frames(spark, base).select("seq", "soclow", "temperaturedifferential").dropDuplicates(["seq"]))
+    flag_rows = (flags.where(F.coalesce("soclow", F.lit(False))).select("seq", F.lit("socLow").alias("alarm_type"),
+                                                                       F.lit(1).alias("level"))
+                 .unionByName(flags.where(F.coalesce("temperaturedifferential", F.lit(False))).select(
+                     "seq", F.lit("temperatureDifferential").alias("alarm_type"), F.lit(1).alias("level"))))
+    f5_all = of("f5", f5_jobs).unionByName(
+        flag_rows.join(routing.where(F.col("profile") == "f5").select("seq"), "seq", "left_semi"))
+    assert _typed(history.f5_rules(spark, base)) == _typed(f5_all)
