@@ -199,3 +199,38 @@ def test_history_stream_carries_state_across_micro_batches(spark, small_dir, scr
     want = sorted((r.seq, r.alarm_type, r.level)
                   for r in fan_out(ruled, {t: F.col(f"lv_{t}") for t in types}, ["seq", "vin", "ctime"]).collect())
     assert got == want
+
+
+def test_confirmation_stream_equals_batch_confirmation(spark, small_dir, scratch_dir):
+    from voltwatch.operators import debounce as db
+    from voltwatch.operators import history as hx
+    from voltwatch.operators.candidates import fan_out
+    from voltwatch.operators.frames import with_routing
+    from voltwatch.operators.sensor_faults import with_sensor_checks
+    from voltwatch.operators.soc import load_curve
+    from voltwatch.plans.history import SINGLE_TYPES, f5_levels
+    from voltwatch.sources.tables import ocv_curve
+    from voltwatch.streaming.confirm import confirm_stream
+    from voltwatch.streaming.history import f5_candidate_stream
+    from voltwatch.streaming.sources import message_stream, table_glob
+    curve = load_curve(ocv_curve(spark, small_dir))
+    cand_dir, ck1, conf_dir, ck2 = (os.path.join(scratch_dir, n) for n in ("cand", "ck1", "conf", "ck2"))
+    q1 = (f5_candidate_stream(message_stream(spark, table_glob(small_dir, "frame_payloads")), curve)
+          .writeStream.format("parquet").option("path", cand_dir).option("checkpointLocation", ck1)
+          .outputMode("append").trigger(availableNow=True).start())
+    q1.awaitTermination()
+    schema = spark.read.parquet(cand_dir).schema
+    q2 = (confirm_stream(spark.readStream.schema(schema).parquet(cand_dir))
+          .writeStream.format("parquet").option("path", conf_dir).option("checkpointLocation", ck2)
+          .outputMode("append").trigger(availableNow=True).start())
+    q2.awaitTermination()
+    got = sorted((r.seq, r.alarm_type, r.level, r.last_alarm_time) for r in spark.read.parquet(conf_dir).collect())
+
+    msgs = spark.read.parquet(os.path.join(small_dir, "frame_payloads.parquet"))
+    decoded = with_routing(decode_frames(msgs).withColumn("seq", F.col("msg_offset")))
+    levels = f5_levels(with_sensor_checks(decoded.where(F.col("profile") == "f5"))).where("ctime IS NOT NULL")
+    ruled = hx.with_history_rules(hx.vehicle_history(levels), curve)
+    types = [*SINGLE_TYPES, *hx.HISTORY_TYPES]
+    cand = fan_out(ruled, {t: F.col(f"lv_{t}") for t in types}, ["seq", "vin", "ctime"])
+    want = sorted((r.seq, r.alarm_type, r.level, r.last_alarm_time) for r in db.confirm(cand).collect())
+    assert got == want and len(got) > 0

@@ -127,3 +127,23 @@ def test_cleaning_fold_drops_frames_without_usable_history():
              "insulationresistance": 50000, "cellvoltages": [3300, 3301], "probetemperatures": [60]}]
     out, _ = clean_vehicle(rows, None)
     assert [r["seq"] for r in out] == [2]
+
+
+def test_stream_confirmation_matches_the_run_rules():
+    from voltwatch.streaming.confirm import confirm_run
+
+    def rows(times, levels=None):
+        levels = levels or [1] * len(times)
+        return [{"seq": i, "alarm_type": "x", "vin": "V", "ctime": t, "level": lv}
+                for i, (t, lv) in enumerate(zip(times, levels))]
+
+    out, st = confirm_run(rows([0, 10, 15, 40]), None, "monomerBatteryUnderVoltage")
+    assert [(r["ctime"], r["last_alarm_time"]) for r in out] == [(10, 0)]
+    out, _ = confirm_run(rows([59, 79]), st, "monomerBatteryUnderVoltage")
+    assert [(r["ctime"], r["last_alarm_time"]) for r in out] == [(59, 40)]
+    out, _ = confirm_run(rows([0, 5, 10, 15, 20, 25], [2, 3, 4, 1, 5, 1]), None, "abnormalVoltageData")
+    assert [r["ctime"] for r in out] == [5, 15, 20]
+    out, _ = confirm_run(rows([0, 5, 10, 15, 20], [2] * 5), None, "abnormalVoltageData")
+    assert out == []
+    out, _ = confirm_run(rows([0, 100]), None, "socHigh")
+    assert [r["ctime"] for r in out] == [0, 100]
