@@ -18,7 +18,7 @@ from voltwatch.operators.frames import one_per_frame, with_event_time
 from voltwatch.operators.sensor_faults import sensor_fault_levels
 from voltwatch.operators.soc import load_curve
 from voltwatch.plans.common import CLOCK, FLAGS, RULE_COLUMNS, checked_frames, routed_frames
-from voltwatch.plans.history import DIAGNOSTICS, f5_candidates, f5_levels
+from voltwatch.plans.history import f5_candidates, f5_levels
 from voltwatch.session import checkpoint_root
 from voltwatch.sources.tables import frames, ocv_curve, places
 
