@@ -88,3 +88,12 @@ def test_maker_rule_sets_are_the_union_of_their_rules(spark, data_root, folder):
     f5_all = of("f5", f5_jobs).unionByName(
         flag_rows.join(routing.where(F.col("profile") == "f5").select("seq"), "seq", "left_semi"))
     assert _typed(history.f5_rules(spark, base)) == _typed(f5_all)
+
+
+def test_health_score_adds_up_to_the_clocked_candidates(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    score = alarms.vehicle_health_score(spark, base)
+    cand = alarms.alarm_candidates(spark, base).where(F.col("ctime").isNotNull())
+    totals = score.agg(F.sum("sensor_faults"), F.sum("graded_alarms"), F.sum("score")).first()
+    assert (totals[0] or 0) + (totals[1] or 0) == cand.count()
+    assert (totals[2] or 0) == (cand.agg(F.sum("level")).first()[0] or 0)

@@ -213,3 +213,17 @@ def alarm_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (conf.join(makers, "seq").groupBy(local_day_text("start_time").alias("day"), "factory", "alarm_type")
             .agg(F.count(F.lit(1)).alias("alarms"), F.countDistinct("vin").alias("vehicles"),
                  F.max("level").alias("max_level")))
+
+
+def vehicle_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and local day: how many sensor-fault and graded-alarm
+    candidates its frames raised and their summed levels, to rank vehicles
+    for inspection (highest score first within a day)."""
+    from voltwatch.functions.clock import local_day_text
+    from voltwatch.operators.sensor_faults import SENSOR_FAULT_TYPES
+    cand = candidates_with(spark, tables_dir).where(F.col("ctime").isNotNull())
+    fault = F.col("alarm_type").isin(*SENSOR_FAULT_TYPES.values())
+    return (cand.groupBy("vin", local_day_text("ctime").alias("day"))
+            .agg(F.count_if(fault).alias("sensor_faults"),
+                 F.count_if(~fault).alias("graded_alarms"),
+                 F.sum("level").cast("long").alias("score")))
