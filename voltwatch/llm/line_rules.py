@@ -100,6 +100,6 @@ def _covered() -> Column:
     return F.expr("""size(array_distinct(flatten(transform(
         filter(zip_with(ordered, zip_with(array_insert(ordered, 1, null), array_append(slice(ordered, 2, size(ordered)), null),
                                           (p, n) -> struct(p.h as p, n.h as n)),
-                        (x, y) -> struct(x.i as i, (x.h <=> y.p) or (x.h <=> y.n) as twice)),
+                        (x, y) -> struct(x.i as i, coalesce(x.h = y.p, false) or coalesce(x.h = y.n, false) as twice)),
                x -> x.twice),
         x -> array(x.i, x.i + 1, x.i + 2)))))""")
