@@ -49,18 +49,18 @@ def phrases(items: list[tuple[object, str | None]], window: int = WINDOW) -> Phr
 
 
 class FMIndex:
-    """Index of a sequence of symbols above 0, in which 0 separates passages; it starts and ends with 0."""
+    """Index of a sequence of symbols below ``alphabet``, in which 0 separates passages; it starts and ends with 0."""
 
-    def __init__(self, symbols: np.ndarray):
+    def __init__(self, symbols: np.ndarray, alphabet: int):
         n = len(symbols)
         suffixes = _suffixes(symbols)
         bwt = symbols[suffixes - 1]
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=int(symbols.max()) + 1))])
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=alphabet))])
         # Passages' first words are stored too, so that no walk has to pass a separator.
         kept = (suffixes % SAMPLED == 0) | (bwt == 0)
         self.kept, self.places, self.size = np.concatenate([[0], np.cumsum(kept)]), suffixes[kept], n
         self.bwt, self.levels = bwt, []
-        for bit in reversed(range(max(1, int(symbols.max()).bit_length()))):
+        for bit in reversed(range((alphabet - 1).bit_length())):
             ones = (bwt >> bit) & 1
             self.levels.append((bit, np.concatenate([[0], np.cumsum(ones)]), n - int(ones.sum())))
             bwt = np.concatenate([bwt[ones == 0], bwt[ones == 1]])
@@ -137,7 +137,7 @@ def _search(texts: pa.Array, wanted: Phrases) -> tuple[np.ndarray, np.ndarray, d
             ends = np.cumsum(length + 1)
             origin = np.repeat(opens - (ends - length), length + 1) + np.arange(ends[-1])
             sequence = np.where(np.isin(np.arange(ends[-1]), ends - length - 1), 0, symbols[np.maximum(origin, 0)])
-            which, places = FMIndex(np.append(sequence, 0)).find(wanted.windows)
+            which, places = FMIndex(np.append(sequence, 0), len(wanted.words) + 1).find(wanted.windows)
             start = origin[places]
             np.add.at(hit, start, 1)
             np.add.at(hit, start + (wanted.windows[which] > 0).sum(1), -1)
