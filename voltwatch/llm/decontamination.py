@@ -1,6 +1,6 @@
 """Passages of benchmark items in training texts, found with an FM-index of each shard.
 
-A shard is a batch of documents.  Its index answers backward search for all
+A shard is a batch of whole documents.  Its index answers backward search for all
 windows of the benchmark at once: ranks come from a wavelet matrix over the
 Burrows-Wheeler transform, and places from sampled suffix positions.  Hits that
 overlap are merged into spans to remove.
@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltwatch.llm.words import ALPHANUMERIC, hashed_words
+from voltwatch.llm.words import ALPHANUMERIC, hashed_words, in_slices
 from voltwatch.session import ship_with_tasks
 
 WINDOW = 10
 #: Benchmark text that is sent to the workers at once. More is searched for in further passes over the same rows.
 BLOCK_BYTES = 16 << 20
+#: Text that is indexed together.
+SHARD_BYTES = 8 << 20
 #: One in so many suffix positions is stored.
 SAMPLED = 8
 
@@ -180,7 +182,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
 
 def _pass(wanted: Phrases, keep_text: bool):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, size=SHARD_BYTES):
             count, hit, items, words = _search(batch.column(1), wanted)
             hits, names = batch.column(3).to_pylist(), batch.column(4).to_pylist()
             for t, found in items.items():

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltwatch.llm.storage import stored
-from voltwatch.llm.words import SPACED, hashed_words, mixed
+from voltwatch.llm.words import SPACED, hashed_words, in_slices, mixed
 from voltwatch.session import ship_with_tasks
 
 #: 25 bands of 5 values: a pair at a similarity of 0.8 shares none with a chance of 5 in 100,000.
@@ -37,7 +37,7 @@ def signatures(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> Dat
     ship_with_tasks()
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             words = hashed_words(batch.column(1), SPACED)
             out = []
             for a, b in zip(words.first, words.first[1:], strict=False):

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwatch.llm.storage import stored
+from voltwatch.llm.words import in_slices
 from voltwatch.session import ship_with_tasks
 
 END = 2
@@ -44,7 +45,7 @@ def tokenised(docs: DataFrame, vocabulary: str, capacity: int, id_col: str, text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(vocabulary)
-        for batch in batches:
+        for batch in in_slices(batches):
             rows, at = [], []
             for i, text in enumerate(batch.column(1)):
                 ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END).astype("<u4")

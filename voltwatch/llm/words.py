@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 #: Bytes worked on in one go; longer columns are cut between words.
 SLICE = 1 << 22
@@ -39,6 +41,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about ``size`` bytes, so that memory doesn't follow their length."""
+    for batch in batches:
+        ends = np.cumsum(pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+        cuts = np.unique(np.searchsorted(ends, np.arange(size, (ends[-1] if len(ends) else 0) + size, size)) + 1)
+        at = 0
+        for to in [*cuts[cuts < len(batch)].tolist(), len(batch)]:
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def hashed_words(texts: pa.Array, kind: np.ndarray) -> Words:
     """The words of ``texts`` (null: none) of this ``kind``; equal words have equal 64-bit hashes."""
     texts = texts.cast(pa.large_string()).fill_null("")
