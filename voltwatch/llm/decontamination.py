@@ -23,7 +23,7 @@ WINDOW = 10
 #: Benchmark text that is sent to the workers at once. More is searched for in further passes over the same rows.
 BLOCK_BYTES = 16 << 20
 #: Text that is indexed together.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: One in so many suffix positions is stored.
 SAMPLED = 8
 

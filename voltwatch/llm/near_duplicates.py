@@ -58,14 +58,14 @@ def signatures(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> Dat
                 for column in signature.reshape(BANDS, ROWS).T:
                     bands = mixed(bands + column)
                 mark = np.array([whole.sum(), mixed(whole).sum()]).tobytes()
-                out.append((len(whole), mark, bands.view(np.int64), signature.tobytes(), whole.tobytes()))
+                out.append((len(whole), mark, bands.view(np.int64), signature.tobytes(), whole.view(np.int64)))
             columns = list(zip(*out, strict=True)) or [()] * 5
-            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)],
                                              ["id", "n", "mark", "bands", "signature", "shingles"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        signed, "id long, n long, mark binary, bands array<long>, signature binary, shingles binary")
+        signed, "id long, n long, mark binary, bands array<long>, signature binary, shingles array<long>")
 
 
 def _least_matches(similarity: float) -> list[tuple[int, int]]:
@@ -93,9 +93,8 @@ def _likely(a: np.ndarray, b: np.ndarray, looks: list[tuple[int, int]]) -> np.nd
     return left
 
 
-def _similar(a: bytes, b: bytes, percent: int) -> bool:
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     """Whether two whole sets are similar enough, in whole numbers."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
     if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
         return False
     both = len(np.intersect1d(x, y, assume_unique=True))
@@ -172,12 +171,10 @@ def _confirmed(pairs: DataFrame, content: DataFrame, looks: list[tuple[int, int]
             out[_likely(*(np.frombuffer(b"".join(x), np.uint32).reshape(len(x), -1) for x in (a, b)), looks)] = True
         return pd.Series(out)
 
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([_similar(x, y, percent) for x, y in zip(a, b, strict=True)], dtype=bool)
-
+    sizes = F.size("shingles_a") + F.size("shingles_b")
+    similar = F.size(F.array_intersect("shingles_a", "shingles_b")) * (100 + percent) >= percent * sizes
     close = side(side(pairs, "a", "signature"), "b", "signature").where(likely("signature_a", "signature_b")).select("a", "b")
-    return side(side(close, "a", "shingles"), "b", "shingles").where(similar("shingles_a", "shingles_b")).select("a", "b")
+    return side(side(close, "a", "shingles"), "b", "shingles").where(similar).select("a", "b")
 
 
 def _within(rest: DataFrame, most: DataFrame, content: DataFrame, looks: list[tuple[int, int]], percent: int) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 #: Bytes worked on in one go; longer columns are cut between words.
-SLICE = 1 << 22
+SLICE = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
