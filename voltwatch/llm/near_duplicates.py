@@ -32,8 +32,13 @@ BLOCK = 1000
 _SEEDS = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1, 1)
 
 
-def signatures(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n`` (size of the set), ``mark`` (16 bytes that equal sets share), ``bands``, ``signature`` and ``shingles``."""
+def signatures(docs: DataFrame, shingle: int, id_col: str, text_col: str, full: bool) -> DataFrame:
+    """``id`` with ``signature`` and ``shingles`` if ``full``, else with what finds candidates.
+
+    That is ``n`` (size of the set), ``mark`` (16 bytes that equal sets share) and ``bands``.
+    """
+    kinds = ({"signature": ("binary", pa.binary()), "shingles": ("array<long>", pa.list_(pa.int64()))} if full else
+             {"n": ("long", pa.int64()), "mark": ("binary", pa.binary()), "bands": ("array<long>", pa.list_(pa.int64()))})
     ship_with_tasks()
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,24 +53,26 @@ def signatures(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> Dat
                     whole = mixed(whole + own[i:len(own) - k + 1 + i])
                 whole = np.unique(whole)
                 if not len(whole):
-                    out.append((0, None, None, None, None))
+                    out.append((None, None) if full else (0, None, None))
                     continue
                 short = (whole >> np.uint64(32)).astype(np.uint32)
                 signature = np.concatenate([
                     ((short ^ _SEEDS[1, i:i + ROWS]) * (_SEEDS[0, i:i + ROWS] | np.uint32(1))).min(1)
                     for i in range(0, BANDS * ROWS, ROWS)])
+                if full:
+                    out.append((signature.tobytes(), whole.view(np.int64)))
+                    continue
                 bands = np.full(BANDS, 7, np.uint64)
                 for column in signature.reshape(BANDS, ROWS).T:
                     bands = mixed(bands + column)
                 mark = np.array([whole.sum(), mixed(whole).sum()]).tobytes()
-                out.append((len(whole), mark, bands.view(np.int64), signature.tobytes(), whole.view(np.int64)))
-            columns = list(zip(*out, strict=True)) or [()] * 5
-            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)],
-                                             ["id", "n", "mark", "bands", "signature", "shingles"])
+                out.append((len(whole), mark, bands.view(np.int64)))
+            columns = list(zip(*out, strict=True)) or [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *[pa.array(c, kind) for c, (_, kind) in zip(columns, kinds.values(), strict=True)]], ["id", *kinds])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        signed, "id long, n long, mark binary, bands array<long>, signature binary, shingles array<long>")
+        signed, "id long, " + ", ".join(f"{name} {kind}" for name, (kind, _) in kinds.items()))
 
 
 def _least_matches(similarity: float) -> list[tuple[int, int]]:
@@ -132,14 +139,16 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, i
     share their component.  Further columns are ignored.
     """
     looks = _least_matches(percent / 100)
-    signed = stored(signatures(docs, shingle, id_col, text_col), "signatures")
+    signed = stored(signatures(docs, shingle, id_col, text_col, full=False), "signatures")
     sets = signed.where("n > 0 and id is not null").groupBy("mark", "n").agg(F.min("id").alias("node"))
     nodes = stored(signed.select("id", "n", "mark").join(sets, ["mark", "n"], "left").select("id", "n", "node"), "nodes")
     single = signed.where("n > 0").join(sets.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
     buckets = single.select("id", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.min("id").alias("least"), F.count("*").alias("size")).where("size > 1")
     met = stored(buckets.join(shared, ["band", "value"]), "buckets")
-    content = stored(single.select("id", "signature", "shingles").join(met.select("id").distinct(), "id", "left_semi"), "sets")
+    # Whole sets only of nodes that met another: they take more room than the texts.
+    needed = docs.join(met.select(F.col("id").alias("__id")).distinct(), F.col(id_col) == F.col("__id"), "left_semi")
+    content = stored(signatures(needed, shingle, id_col, text_col, full=True), "sets")
 
     # First round: each node with the smallest one of its buckets.
     pairs = met.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
