@@ -195,10 +195,7 @@ def run_alarm_job(spark: SparkSession, tables_dir: str, target: str, jdbc: dict
     from voltwatch.sources import sinks
     records = alarm_records(spark, tables_dir)
     if jdbc:
-        checkpoint_root(spark)
-        once = records.checkpoint(eager=True)
-        sinks.append_jdbc(once, jdbc)
-        return once.count()
+        return sinks.append_jdbc(records, jdbc, ["uuid"])
     return sinks.append_new(records, target, ["uuid"])
 
 

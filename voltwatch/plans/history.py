@@ -127,7 +127,7 @@ def f5_candidates(spark: SparkSession, tables_dir: str, curve=None,
 
     Clocked frames go through the vehicle history and get every rule;
     frames with an invalid clock cannot be placed in a history and get the
-    single-frame rules only.
+    single-frame rules, and the vehicle flags that cross-frame rules replace.
     """
     hist = f5_history(spark, tables_dir, curve, prepared)
     keep = ["seq", "vin", "ctime", *(extra or []), *(DIAGNOSTICS if with_diagnostics else [])]
@@ -137,7 +137,9 @@ def f5_candidates(spark: SparkSession, tables_dir: str, curve=None,
     if with_diagnostics:
         unclocked = unclocked.withColumns(
             {d: F.lit(None).cast(hist.schema[d].dataType) for d in DIAGNOSTICS})
-    unclocked = fan_out(unclocked, {t: F.col(f"lv_{t}") for t in SINGLE_TYPES}, keep)
+    # No cross-frame rule can replace these vehicle flags where there is no history.
+    flags = {t: F.when(F.col(t.lower()), 1).otherwise(0) for t in ("socJump", "socHigh", "batteryHighTemperature")}
+    unclocked = fan_out(unclocked, {t: F.col(f"lv_{t}") for t in SINGLE_TYPES} | flags, keep)
     return clocked.unionByName(unclocked)
 
 

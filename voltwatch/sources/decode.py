@@ -55,7 +55,8 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
     "mode": "PERMISSIVE",
 }
-_RAW_SCHEMA = ", ".join(f"`{k}` string" for k in ALL_KEYS) + ", `_corrupt` string"
+# Arrays keep their JSON type, which tells an empty array from the text "[]".
+_RAW_SCHEMA = ", ".join(f"`{k}` {'variant' if k in ARRAY_KEYS else 'string'}" for k in ALL_KEYS) + ", `_corrupt` string"
 
 
 def loose_integer(text: Column) -> Column:
@@ -78,7 +79,15 @@ def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     reason = (F.when(F.col(value).isNull(), F.lit("empty message"))
               .when(~trimmed.startswith("{"), F.lit("not a JSON object"))
               .when(F.col("_raw").isNull() | F.col("_raw._corrupt").isNotNull(), F.lit("malformed JSON")))
-    return messages.withColumn("_raw", raw).withColumn("_reject", reason)
+    # No filter on the parsed fields moves below explode, so each message is parsed once.
+    return messages.select("*", F.explode(F.array(raw)).alias("_raw")).withColumn("_reject", reason)
+
+
+def loose_array(value: Column) -> Column:
+    """A JSON array, or one given as text, as integers; null or text of two characters or fewer gives null."""
+    empty = F.size(F.try_variant_get(value, "$", "array<string>")) == 0
+    return F.when(empty, F.expr("cast(array() as array<bigint>)")).otherwise(
+        parse_sensor_array(F.try_variant_get(value, "$", "string")))
 
 
 def typed_fields() -> dict[str, Column]:
@@ -89,7 +98,7 @@ def typed_fields() -> dict[str, Column]:
     for k in NUMBER_KEYS:
         out[k.lower()] = loose_integer(F.col(f"_raw.`{k}`"))
     for k in ARRAY_KEYS:
-        out[k.lower()] = parse_sensor_array(F.col(f"_raw.`{k}`"))
+        out[k.lower()] = loose_array(F.col(f"_raw.`{k}`"))
     for k in FLAG_KEYS:
         out[k.lower()] = loose_flag(F.col(f"_raw.`{k}`"))
     return out

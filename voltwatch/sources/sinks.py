@@ -68,6 +68,12 @@ def read_pointer(spark: SparkSession, folder: str) -> str | None:
     return read_text(spark, f"{folder.rstrip('/')}/{names[-1]}")
 
 
+def not_stored(df: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``key`` isn't in ``stored``; a key with a null part can be stored too."""
+    stored = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in key]).distinct()
+    return df.join(stored, [df[k].eqNullSafe(stored[f"_stored_{k}"]) for k in key], "left_anti")
+
+
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> int:
     """Appends the rows of ``df`` whose ``key`` is not yet stored at ``path``.
 
@@ -80,10 +86,7 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     checkpoint_root(spark)
     fresh = df
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*[F.col(k).alias(f"_stored_{k}") for k in key]).distinct()
-        # Null-safe: a stored key with a null part still counts as stored.
-        cond = [df[k].eqNullSafe(stored[f"_stored_{k}"]) for k in key]
-        fresh = df.join(stored, cond, "left_anti")
+        fresh = not_stored(df, spark.read.parquet(path), key)
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n:
@@ -129,12 +132,17 @@ def reload_table(df: DataFrame, target: str, jdbc: dict | None = None) -> None:
     contents to exactly the new rows at once.
     """
     if jdbc:
-        (df.write.mode("overwrite").option("truncate", "true")
-         .option("batchsize", str(jdbc.pop("batchsize", 50000))).options(**jdbc).format("jdbc").save())
+        options = {"batchsize": "50000"} | jdbc
+        df.write.mode("overwrite").option("truncate", "true").options(**options).format("jdbc").save()
     else:
         replace_versioned(df, target)
 
 
-def append_jdbc(df: DataFrame, options: dict, batch_size: int = 50_000) -> None:
-    """Appends ``df`` to a JDBC table in batches of ``batch_size`` rows."""
-    df.write.mode("append").format("jdbc").option("batchsize", str(batch_size)).options(**options).save()
+def append_jdbc(df: DataFrame, options: dict, key: list[str], batch_size: int = 50_000) -> int:
+    """Appends the rows of ``df`` whose ``key`` the existing JDBC table lacks; returns their number."""
+    from voltwatch.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    stored = df.sparkSession.read.format("jdbc").options(**options).load()
+    fresh = not_stored(df, stored, key).checkpoint(eager=True)
+    fresh.write.mode("append").format("jdbc").option("batchsize", str(batch_size)).options(**options).save()
+    return fresh.count()

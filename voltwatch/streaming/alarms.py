@@ -3,7 +3,7 @@
 Each micro-batch of raw messages is decoded; undecodable messages go to a
 rejects folder.  Decoded frames are appended under ``<store>/frames``,
 partitioned by local day; a replayed batch writes a second copy, which
-readers drop because a message's offset identifies it.  The
+readers drop because topic, partition and offset identify a message.  The
 batch alarm job then runs over the stored frames of the (vehicle, day)
 pairs the micro-batch touched, and confirmed alarms whose deterministic id
 is not yet stored are appended to ``<store>/alarms``.  A restart resumes
@@ -26,7 +26,7 @@ from voltwatch.session import checkpoint_root, run_folder
 from voltwatch.sources import sinks
 from voltwatch.sources.decode import decode_frames, rejected_messages
 from voltwatch.sources.tables import TableSet
-from voltwatch.streaming.sources import message_stream, table_glob
+from voltwatch.streaming.sources import MESSAGE_KEY, message_id, message_stream, table_glob
 
 
 # Day label of frames whose clock is invalid.
@@ -41,8 +41,8 @@ def day_label(ctime):
 
 def as_frame_rows(decoded: DataFrame) -> DataFrame:
     """Decoded messages shaped like the frame table: seq and day label added."""
-    return decoded.withColumns({"seq": F.col("msg_offset"), "yyyymmdd": day_label(F.col("ctime"))}
-                               ).drop("msg_offset", "ctime")
+    return decoded.withColumns({"seq": message_id(), "yyyymmdd": day_label(F.col("ctime"))}
+                               ).drop(*MESSAGE_KEY, "ctime")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, tables_dir: str,
@@ -50,8 +50,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, tables_d
     """Handles one micro-batch; returns the number of new alarms."""
     checkpoint_root(spark)
     attempt = f"epoch={epoch_id}/attempt={uuid.uuid4().hex}"
-    rejected_messages(batch).write.mode("error").parquet(f"{store}/rejects/{attempt}")
-    rows = as_frame_rows(decode_frames(batch)).checkpoint(eager=True)
+    rejected_messages(batch, MESSAGE_KEY).write.mode("error").parquet(f"{store}/rejects/{attempt}")
+    rows = as_frame_rows(decode_frames(batch, MESSAGE_KEY)).checkpoint(eager=True)
     # Frames are stored by local day (append only; a replayed batch adds
     # copies that share their seq and are dropped on read), so each batch
     # reads back only the days it touched.
@@ -85,4 +85,4 @@ def live_alarm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     if sinks.path_exists(spark, f"{store}/alarms"):
         return spark.read.parquet(f"{store}/alarms")
     return alarm_records(spark, TableSet(tables_dir, {"frames": as_frame_rows(
-        decode_frames(spark.read.parquet(f"{tables_dir.rstrip('/')}/frame_payloads.parquet"))).limit(0)}))
+        decode_frames(spark.read.parquet(f"{tables_dir.rstrip('/')}/frame_payloads.parquet"), MESSAGE_KEY)).limit(0)}))

@@ -20,7 +20,7 @@ from voltwatch.operators import cleaning as cl
 from voltwatch.operators.frames import with_routing
 from voltwatch.session import run_folder, ship_with_tasks
 from voltwatch.sources.decode import decode_frames
-from voltwatch.streaming.sources import message_stream, table_glob
+from voltwatch.streaming.sources import MESSAGE_KEY, message_id, message_stream, table_glob
 
 STATE = "state string"
 
@@ -38,7 +38,7 @@ def _fold(key, batches, state):
 def cleaned_stream(messages: DataFrame) -> DataFrame:
     """The cleaned frames of a raw message stream."""
     ship_with_tasks()
-    frames = with_routing(decode_frames(messages).withColumn("seq", F.col("msg_offset")))
+    frames = with_routing(decode_frames(messages, MESSAGE_KEY).withColumn("seq", message_id()))
     frames = frames.where(F.col("vin").isNotNull() & F.col("ctime").isNotNull()).select(*cl.FOLD_COLUMNS)
     return frames.groupBy("vin").applyInPandasWithState(
         _fold, cl.CLEAN_SCHEMA, STATE, "append", GroupStateTimeout.NoTimeout)
