@@ -185,7 +185,7 @@ def test_history_stream_carries_state_across_micro_batches(spark, small_dir, scr
     time.sleep(1.1)
     late.coalesce(1).write.parquet(os.path.join(inbox, "part2"))
     out, ck = os.path.join(scratch_dir, "cand"), os.path.join(scratch_dir, "ck")
-    stream = f5_candidate_stream(message_stream(spark, os.path.join(inbox, "*/*.parquet")), curve)
+    stream = f5_candidate_stream(message_stream(spark, os.path.join(inbox, "*/*.parquet"), max_files_per_trigger=1), curve)
     query = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()

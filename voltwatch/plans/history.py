@@ -138,7 +138,7 @@ def f5_candidates(spark: SparkSession, tables_dir: str, curve=None,
         unclocked = unclocked.withColumns(
             {d: F.lit(None).cast(hist.schema[d].dataType) for d in DIAGNOSTICS})
     # No cross-frame rule can replace these vehicle flags where there is no history.
-    flags = {t: F.when(F.col(t.lower()), 1).otherwise(0) for t in ("socJump", "socHigh", "batteryHighTemperature")}
+    flags = {t: F.when(fr.flag(t.lower()), 1).otherwise(0) for t in ("socJump", "socHigh", "batteryHighTemperature")}
     unclocked = fan_out(unclocked, {t: F.col(f"lv_{t}") for t in SINGLE_TYPES} | flags, keep)
     return clocked.unionByName(unclocked)
 
