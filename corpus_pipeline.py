@@ -24,7 +24,9 @@ def _documents(found: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that fail, and documents that lose too much or fail as a whole."""
-    return _documents(line_rules.clean_lines(_rows(docs), id_col="doc").where("kept"))
+    found = line_rules.clean_lines(_rows(docs), id_col="doc")
+    # A filter doesn't move below explode; it would repeat the work on each text's words there.
+    return _documents(found.select("*", F.explode(F.array("kept")).alias("stays")).where("stays"))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
