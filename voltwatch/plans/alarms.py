@@ -9,18 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltwatch.functions.codes import PROFILE_F1, PROFILE_F5
+from voltwatch.functions.catalogue import ALARM_TYPES
+from voltwatch.functions.codes import PROFILE_DEVICE, PROFILE_F1, PROFILE_F5
 from voltwatch.operators import debounce as db
 from voltwatch.operators import geo
-from voltwatch.operators.candidates import device_flag_levels, fan_out
+from voltwatch.operators.candidates import device_flag_levels, device_level, fan_out
 from voltwatch.operators.frame_rules import f1_levels as f1_rule_levels
-from voltwatch.operators.frames import one_per_frame, with_event_time
+from voltwatch.operators.frames import one_per_frame, with_event_time, with_routing
 from voltwatch.operators.sensor_faults import sensor_fault_levels
+from voltwatch.operators.sequence import arrange, with_neighbours, with_running
 from voltwatch.operators.soc import load_curve
 from voltwatch.plans.common import CLOCK, FLAGS, RULE_COLUMNS, checked_frames, routed_frames
 from voltwatch.plans.history import f5_candidates, f5_levels
 from voltwatch.session import checkpoint_root
-from voltwatch.sources.tables import frames, ocv_curve, places
+from voltwatch.sources.decode import decode_frames
+from voltwatch.sources.tables import frame_payloads, frames, ocv_curve, places
 
 COORDS = ["longitude", "latitude"]
 CANDIDATE_COLUMNS = ["seq", "alarm_type", "vin", "ctime", "level"]
@@ -224,3 +227,45 @@ def vehicle_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count_if(fault).alias("sensor_faults"),
                  F.count_if(~fault).alias("graded_alarms"),
                  F.sum("level").cast("long").alias("score")))
+
+
+EPISODE_GAP_SECONDS = 600
+
+
+def alarm_episodes(spark: SparkSession, tables_dir: str, gap: int = EPISODE_GAP_SECONDS) -> DataFrame:
+    """Confirmed alarms of one vehicle and type merged into episodes: an alarm
+    ``gap`` seconds or more after the one before opens a new one.  The place
+    is that of the first alarm."""
+    order = ["start_time", "seq"]
+    rows = arrange(confirmed_alarms(spark, tables_dir), db.KEY, order, "start_time")
+    rows = with_neighbours(rows, db.KEY, order, {"before": ("start_time", -1)})
+    opens = F.col("before").isNull() | (F.col("start_time") - F.col("before") >= gap)
+    rows = with_running(rows, db.KEY, order, {"episode": ("last", F.when(opens, F.col("rn")))})
+    episodes = rows.groupBy(*db.KEY, "episode").agg(
+        F.min("start_time").alias("start_time"), F.max("start_time").alias("end_time"), F.count("*").alias("alarms"),
+        F.max("level").alias("max_level"), F.min_by(F.struct(*geo.PLACE_COLUMNS), "rn").alias("place"))
+    return episodes.select(*db.KEY, "start_time", "end_time", "alarms", "max_level", "place.*")
+
+
+def device_message_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed alarms straight from the raw messages of makers without own
+    rules, over every alarm type of the catalogue.
+
+    A message delivered again has the same text and counts once, at its
+    smallest offset.
+    """
+    messages = frame_payloads(spark, tables_dir).groupBy("value").agg(F.min("msg_offset").alias("msg_offset"))
+    decoded = with_routing(decode_frames(messages)).where((F.col("profile") == PROFILE_DEVICE) & F.col("vin").isNotNull())
+    raised = {t: F.when(F.col(t.lower()) == 1, device_level()).otherwise(0) for t in ALARM_TYPES}
+    candidates = fan_out(decoded, raised, [F.col("msg_offset").alias("seq"), "vin", "ctime"])
+    checkpoint_root(spark)
+    confirmed = db.confirm(candidates.checkpoint(eager=True), checkpointed=True)
+    return confirmed.select(F.col("seq").alias("msg_offset"), "alarm_type", "vin", "level", "start_time", "last_alarm_time")
+
+
+def run_message_alarm_job(spark: SparkSession, tables_dir: str, target: str, jdbc: dict | None = None) -> int:
+    """Appends ``device_message_alarms`` to the alarm table at ``target`` (or
+    the one that ``jdbc`` options name); alarms already stored are skipped."""
+    from voltwatch.sources import sinks
+    found, key = device_message_alarms(spark, tables_dir), ["msg_offset", "alarm_type"]
+    return sinks.append_jdbc(found, jdbc, key) if jdbc else sinks.append_new(found, target, key)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwatch.functions.arrays import parse_sensor_array
+from voltwatch.functions.catalogue import ALARM_TYPES
 from voltwatch.functions.clock import event_time
 
 # Frame message keys by value kind, as sent by the vehicles.
@@ -40,10 +41,7 @@ NUMBER_KEYS = [
 ARRAY_KEYS = ["cellVoltages", "probeTemperatures", "deviceFailuresCodes",
               "driveMotorFailuresCodes", "engineFailuresCodes", "otherFailuresCodes"]
 FLAG_KEYS = [
-    "batteryHighTemperature", "batteryConsistencyPoor", "monomerBatteryUnderVoltage",
-    "monomerBatteryOverVoltage", "deviceTypeUnderVoltage", "deviceTypeOverVoltage",
-    "insulation", "socLow", "socHigh", "socJump", "temperatureDifferential",
-    "brakingSystem", "dcStatus", "dcTemperature", "deviceTypeDontMatch",
+    *ALARM_TYPES, "brakingSystem", "dcStatus", "dcTemperature", "deviceTypeDontMatch",
     "deviceTypeOverFilling", "driveMotorControllerTemperature", "driveMotorTemperature",
     "highPressureInterlock",
 ]
