@@ -81,9 +81,10 @@ g AS (SELECT first(seq ORDER BY ctime, seq) AS start_seq, vin, min(ctime) AS sta
       FROM r WHERE charging GROUP BY vin, run)
 SELECT *, CASE WHEN soc_gain > 0 THEN 100 * charge_ah / soc_gain END AS capacity_ah FROM g"""
 
-WEAK_CELLS_SQL = """WITH f AS (SELECT DISTINCT ON (seq) seq, vin, cellvoltages AS c FROM frames),
-e AS (SELECT vin, unnest(c) AS mv, unnest(range(1, len(c) + 1)) AS cell, list_min(c) AS lowest, list_median(c) AS middle
-      FROM f WHERE len(c) >= 2 AND len(list_filter(c, x -> x BETWEEN 1 AND 4799)) = len(c)),
+WEAK_CELLS_SQL = """WITH f AS MATERIALIZED (SELECT DISTINCT ON (seq) seq, vin, cellvoltages AS c FROM frames),
+e AS MATERIALIZED (SELECT seq, vin, unnest(c) AS mv, generate_subscripts(c, 1) AS cell FROM f),
+m AS (SELECT seq, min(mv) AS lowest, median(mv) AS middle FROM e GROUP BY seq
+      HAVING count(*) >= 2 AND count(*) = count(*) FILTER (mv BETWEEN 1 AND 4799)),
 g AS (SELECT vin, CAST(cell AS INT) AS cell, count(*) AS frames, count(*) FILTER (mv = lowest) AS times_lowest,
-        sum(mv - middle) / count(*) AS mean_gap FROM e GROUP BY ALL)
+        sum(mv - middle) / count(*) AS mean_gap FROM e JOIN m USING (seq) GROUP BY vin, cell)
 SELECT *, CAST(row_number() OVER (PARTITION BY vin ORDER BY mean_gap, cell) AS INT) AS weakness FROM g"""
