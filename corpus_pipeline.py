@@ -30,9 +30,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicates.find_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Ids may be missing or repeated, so every row gets a number of its own, which
+    is written down because it could differ if it were worked out again.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), *COLUMNS), "numbered")
+    groups = near_duplicates.find_near_duplicates(rows, id_col="row").select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
