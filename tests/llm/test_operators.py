@@ -98,6 +98,13 @@ def test_line_rules_equal_direct_counts(docs, empty):
     assert line_rules.clean_lines(empty).count() == 0
 
 
+def test_boilerplate_fails_short_lines_and_not_long_ones_that_mention_it(spark):
+    long = f"{prose(5, 90)} and the terms of use and the Privacy Policy say so {prose(6, 90)}."
+    furniture = ["© 2020 Example. All rights reserved.", "Read our privacy policy and terms of use."]
+    rows = spark.createDataFrame([(1, long), (2, "\n".join([furniture[0], long, furniture[1]]))], "doc_id long, text string")
+    assert rows_of(line_rules.clean_lines(rows), "clean_text", "kept") == {1: (long, True), 2: (long, True)}
+
+
 def test_near_duplicates_equal_full_comparison(spark, empty):
     rng = random.Random(7)
     texts = dict(enumerate(TEXTS[:20]))

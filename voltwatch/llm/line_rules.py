@@ -8,7 +8,7 @@ is a column expression on the row itself, so nothing is shuffled.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ BOILERPLATE = ["all rights reserved", "cookie policy", "accept cookies", "privac
                "terms of service", "javascript is disabled", "enable javascript", "subscribe to our",
                "sign up for our", "share on facebook", "share on twitter", "click here to", "skip to content",
                "skip to main content", "lorem ipsum"]
+#: A line fails if such phrases make up at least this share of its words; longer lines only mention them.
+LEAST_BOILERPLATE = 0.25
 #: A document goes if less than this share of its characters is left.
 LEAST_LEFT = 0.5
 
@@ -55,7 +57,7 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ordered = F.expr("sort_array(transform(windows, (h, i) -> struct(h as h, i as i)))")
     rows = rows.withColumn("ordered", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), ordered))
     repeats = F.when(F.col("ordered").isNull(), F.lit(0)).otherwise(_covered())
-    good = F.when(_furniture(F.col("text")), F.filter("good", lambda x: ~_furniture(x))).otherwise(F.col("good"))
+    good = F.when(_mentions(F.col("text")), F.filter("good", lambda x: ~_furniture(x))).otherwise(F.col("good"))
     rows = rows.select(
         "id", "text", "n_words", "word_chars", "n_symbols",
         (F.size("full") - F.size(F.array_distinct("full"))).cast("long").alias("n_dup_lines"),
@@ -83,11 +85,20 @@ def _passes(line: Column) -> Column:
                & (~line.rlike(r"\p{Lu}{2}") | (words < SHOUT_WORDS) | (capitals <= MOST_CAPITALS * words))))
 
 
-def _furniture(text: Column) -> Column:
+def _mentions(text: Column) -> Column:
     text = F.lower(text)
     return reduce(or_, [text.contains(phrase) for phrase in BOILERPLATE])
 
 
+def _furniture(line: Column) -> Column:
+    """Whether boilerplate phrases, counted by their words, are a large share of the line."""
+    by_length = {}
+    for phrase in BOILERPLATE:
+        by_length.setdefault(len(phrase.split()), []).append(phrase)
+    covered = reduce(add, [n * F.regexp_count(F.lower(line), F.lit("|".join(phrases))) for n, phrases in by_length.items()])
+    return _mentions(line) & (covered >= LEAST_BOILERPLATE * F.regexp_count(line, F.lit(WORD)))
+
+
 def _windows() -> Column:
     """A 64-bit hash of each three-word window."""
     return F.expr("""if(size(words) < 3, cast(array() as array<bigint>), zip_with(
