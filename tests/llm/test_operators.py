@@ -146,6 +146,18 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack(empty, vocabulary).count() == 0
 
 
+def test_tokens_equal_those_of_the_tokenizer_file(spark):
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    # Made-up texts with the mark that ends a text inside them.
+    texts = ["one text<|endoftext|>another", "<|endoftext|>", "a  <|endoftext|>  \n b<|endoftext|><|endoftext|>", "<|endoftext|", *TEXTS[3:8]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = packing.pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), keep_ids=True).collect()
+    got = {r.doc_id: [int.from_bytes(r.ids[j:j + 4], "little") for j in range(0, len(r.ids), 4)] for r in rows}
+    assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, packing.END] for i, t in enumerate(texts)}
+
+
 def test_packing_plan_uses_every_length():
     plans = packing.plan({10: 3, 7: 4, 5: 2, 3: 9, 1: 1}, 10)
     used = [n for times, chosen in plans for n in chosen * times]

@@ -10,6 +10,7 @@ each combination is used; Spark then gives every piece its place.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -29,10 +30,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 def _encoding(path: str):
+    """The encoding of a ranks file; tokens that stand for a whole text such as <|endoftext|> are in the .json file beside it."""
     import tiktoken
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as tokenizer:
+        added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenised(docs: DataFrame, vocabulary: str, capacity: int, id_col: str, text_col: str, keep_ids: bool) -> DataFrame:
@@ -46,7 +50,7 @@ def tokenised(docs: DataFrame, vocabulary: str, capacity: int, id_col: str, text
         for batch in in_slices(batches):
             rows, at = [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
                 start = 0
                 for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                     raw = ids[start:end].tobytes()
@@ -101,9 +105,9 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, id_col: str = "
          keep_ids: bool = False) -> DataFrame:
     """One row for each piece: id, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
 
-    ``vocabulary`` is a file of byte-pair ranks that each worker can read.  Every
-    document ends with token 2, so a null or empty text is one piece of one
-    token.  With ``keep_ids`` the rows have the tokens too, as little-endian
+    ``vocabulary`` is a file of byte-pair ranks that each worker can read, with the
+    tokenizer's .json file of the same name beside it.  Every document ends with
+    token 2, so a null or empty text is one piece of one token.  With ``keep_ids`` the rows have the tokens too, as little-endian
     32-bit numbers.  Null or repeated ids and repeated rows are packed like any
     others; further columns are ignored.
     """

@@ -29,7 +29,7 @@ def _digest(text: Column) -> Column:
 
 
 def vocabulary() -> str:
-    """The ranks file in the folder that TOKENIZER_DIR names."""
+    """The ranks file in the folder that TOKENIZER_DIR names, which holds the tokenizer's .json file too."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
