@@ -65,6 +65,15 @@ def test_personal_data_equals_direct_search(docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_bank_numbers_end_where_their_country_says(spark):
+    # Made-up payment lines around the sample numbers of the standard.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947"]
+    texts = [f"Pay to {n}{after}" for n in numbers for after in ("", " BIC COBADEFFXXX", " EUR", " 1500 EUR", ", or", f" {numbers[0]} A")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = rows_of(personal_data.find_personal_data(docs), F.expr("transform(filter(spans, s -> s.kind = 'iban'), s -> s.text)"))
+    assert got == {i: ([numbers[i // 6]] + [numbers[0]] * (i % 6 == 5),) for i in range(len(texts))}
+
+
 def test_secrets_equal_direct_search_and_parts_need_each_other(docs, empty):
     found = secret_scan.find_secrets(docs)
     strong = list(secret_scan.STRONG)
