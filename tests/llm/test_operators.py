@@ -32,6 +32,7 @@ TEXTS = [
     "Released under the MIT License.\nmit  license mit-license limit license", "the GNU General Public License, version 3; Apache\nLicense",
     "Licensed under the Apache License, Version 2.0", "a b c a b c a b c", "line one here.\nline one here.\n\nline one here.\n" + prose(4, 80),
     "### $$$ %% && | < > " * 30, "THE!! " * 70, "nul \x00 byte\x0bword", "1 2 " * 4000 + "@" * 50, "a@" * 3000,
+    "card 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "card 4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1.",
 ]
 
 

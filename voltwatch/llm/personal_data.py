@@ -94,7 +94,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     empty text has an empty array.  Rows with a null id or the same id or text
     as another are treated like any other row; further columns are ignored.
     """
-    text, number = F.col("text"), F.col("text").rlike("[0-9]{2}")
+    text, number = F.col("text"), F.col("text").rlike(r"[0-9][\x20-]?[0-9]")
     guards = {"email": text.contains("@"), "ip": text.rlike(r"[0-9]\.[0-9]"), "card": number,
               "phone": text.contains("+"), "iban": text.rlike("[A-Z]{2}[0-9]{2}"), "ssn": text.rlike("[0-9]-[0-9]")}
     found = with_spans(docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("text")), "text",
