@@ -99,6 +99,21 @@ def test_licences_equal_direct_search(docs, empty):
     assert license_scan.find_licenses(empty).count() == 0
 
 
+def test_licence_notices_need_their_name_and_stand_together(spark):
+    apart = "It was released last year. " + prose(7, 12) + " under the bridge " + prose(8, 12) + " MIT students " + prose(9, 12) + " a license"
+    gpl = "modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version "
+    expected = {
+        "Released under the Apache License": (["apache"], 0.5), apart: ([], 0.0),
+        f"{prose(7, 70)} Released under the MIT License. {prose(8, 70)}": (["mit", "mit-notice"], 1.0),
+        "Licensed under the MIT License": (["mit", "mit-notice"], 0.8),
+        "This work is licensed under the GNU General Public License, version 2": (["gpl"], 0.5),
+        f"You can redistribute it and/or {gpl}3 of the License": (["gpl", "gpl-3.0"], 1.0),
+        f"You can redistribute it and/or {gpl}2 of the License": (["gpl"], 0.5),
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    assert rows_of(license_scan.find_licenses(docs), "labels", "score") == dict(enumerate(expected.values()))
+
+
 def test_line_rules_equal_direct_counts(docs, empty):
     found = line_rules.clean_lines(docs)
     got = rows_of(found, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")

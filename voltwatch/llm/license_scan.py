@@ -1,10 +1,12 @@
 """Licence notices in texts: an exact set-similarity join of text blocks with notice templates.
 
 A block matches a template if it holds at least a given share of the template's
-words.  Words are ranked by how many documents have them.  A matching block
-must hold one of a template's rarest words (its prefix), must be long enough,
-and must have enough words left after the first shared one; only blocks that
-pass these filters are compared in full.  Short licence names are counted in
+words, among them those that name the licence.  Words are ranked: names first,
+then by how many documents have them.  A matching block must hold the name, or
+one of the template's rarest words (its prefix) if it has none, and must have
+enough words left after the first shared one; only blocks that pass these
+filters are compared in full.  Blocks lie around such a word and are as long as
+the template on either side.  Short licence names are counted in
 the same texts as exact phrases.
 """
 
@@ -28,11 +30,13 @@ TEMPLATES = {
                    "documentation files, to deal in the Software without restriction"],
     "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3",
                 "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
-                "Free Software Foundation"],
+                "Free Software Foundation, either version 3 of the License"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met"],
     "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
 }
+#: Words that tell a licence from others; a block must hold all that its template has.
+NAMING = {"apache", "mit", "gnu", "3", "commons", "attribution"}
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.8
 
@@ -79,32 +83,39 @@ def _names(rows: DataFrame) -> DataFrame:
 
 def _matches(rows: DataFrame, containment: float) -> DataFrame:
     """By id and text: labels of the templates found and the largest share of one."""
-    templates = [(label, sorted({w for w in "".join(c if c.isalnum() else " " for c in text.lower()).split()}))
-                 for label, texts in TEMPLATES.items() for text in texts]
+    templates = [(label, _words(text)) for label, texts in TEMPLATES.items() for text in texts]
     known = sorted({w for _, words in templates for w in words})
     split = F.split(F.lower("text"), f"{GAP}++")
     # How many documents have each template word: as many rows as the templates have words.
     seen = rows.select(F.explode(F.array_intersect(split, F.array(*map(F.lit, known)))).alias("word"))
     often = {r["word"]: r["count"] for r in seen.groupBy("word").count().collect()}
-    rank = {w: i for i, w in enumerate(sorted(known, key=lambda w: (often.get(w, 0), w)))}
+    ranked = sorted(known, key=lambda w: (w not in NAMING, often.get(w, 0), w))
     index = []
-    for number, (label, words) in enumerate(templates):
-        words = sorted(words, key=rank.get)
+    for label, text in templates:
+        words = sorted(set(text), key=ranked.index)
+        names = [w for w in words if w in NAMING]
         need = ceil(containment * len(words) - 1e-9)
-        # A block without any of these words holds fewer than needed.
-        index += [(w, number, label, words, need, at) for at, w in enumerate(words[:len(words) - need + 1])]
+        # A block without any of these words holds fewer than needed, or not the name, which comes first.
+        index += [(w, label, words, names, need, len(text)) for w in words[:1 if names else len(words) - need + 1]]
     prefix = sorted({x[0] for x in index})
-    table = rows.sparkSession.createDataFrame(index, "word string, template int, label string, words array<string>, need int, at int")
-    # Blocks of twice the longest template, one beginning in the middle of the other, so that each run of that length lies in one.
-    half = max(2 * len(text.split()) for texts in TEMPLATES.values() for text in texts)
+    table = rows.sparkSession.createDataFrame(
+        index, "word string, label string, words array<string>, names array<string>, need int, length int")
     held = rows.where(F.col("text").rlike(f"(?<!{WORD})(?i:{'|'.join(prefix)})(?!{WORD})"))
     held = held.select("id", F.xxhash64("text").alias("text_key"), split.alias("all"))
-    blocks = held.select("id", "text_key", F.explode(F.expr(
-        f"transform(sequence(0, int(size(all) / {half})), b -> array_distinct(slice(all, b * {half} + 1, {2 * half})))")).alias("block"))
-    first = blocks.select("id", "text_key", "block", F.explode(F.array_intersect("block", F.array(*map(F.lit, prefix)))).alias("word"))
-    pairs = first.join(F.broadcast(table), "word").where(  # a row for each template word
-        (F.size("block") >= F.col("need"))
-        & (F.size("words") - F.col("at") >= F.col("need")))
+    # The outer form, as the other one would split each text once more to see whether it has words.
+    places = held.select("*", F.posexplode_outer("all").alias("place", "word")).where(F.col("word").isin(prefix))
+    # Every run of the template's length that holds the word lies in the block around it.
+    block = F.expr("slice(all, greatest(place - length + 1, 0) + 1, least(place, length - 1) + length)")
+    pairs = places.join(F.broadcast(table), "word").select(  # a few rows for each template
+        "id", "text_key", "word", "label", "words", "names", "need",
+        F.array_intersect(F.array(*map(F.lit, ranked)), block).alias("block"))
+    # Both sides are in the order of ranks: all that they share lies from the first shared word on.
+    pairs = pairs.where((F.size("block") - F.array_position("block", F.col("word")) + 1 >= F.col("need"))
+                        & (F.size(F.array_except("names", "block")) == 0))
     share = F.size(F.array_intersect("block", "words")) / F.size("words")
-    return (pairs.withColumn("share", share).where(F.col("share") * F.size("words") >= F.col("need"))
+    return (pairs.withColumn("share", share).where(F.col("share") * F.size("words") >= F.col("need") - 1e-9)
             .groupBy("id", "text_key").agg(F.collect_set("label").alias("found"), F.max("share").alias("share")))
+
+
+def _words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
