@@ -114,6 +114,19 @@ def test_licence_notices_need_their_name_and_stand_together(spark):
     assert rows_of(license_scan.find_licenses(docs), "labels", "score") == dict(enumerate(expected.values()))
 
 
+def test_creative_commons_notices_tell_their_conditions(spark):
+    names = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivatives",
+             "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivs"}
+    notices = [(f"{prose(7, 40)} {notice}. {prose(8, 40)}", [f"cc-{code}"]) for code, name in names.items() for notice in (
+        f"Licensed under CC {code.upper()} 4.0", f"Released under a CC-{code.upper()} license", f"© 2020 Example, CC {code.upper()} 3.0",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License",
+        f"available under the Creative\nCommons {name.replace('-', ' ')} License",
+        f"see https://creativecommons.org/licenses/{code}/4.0/")]
+    notices += [("A cc by mail, under attribution of the commons", []), ("Code under CC BY 4.0, data under CC BY-SA 4.0", ["cc-by", "cc-by-sa"])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(notices)], "doc_id long, text string")
+    assert rows_of(license_scan.find_licenses(docs), "labels") == {i: (x,) for i, (_, x) in enumerate(notices)}
+
+
 def test_line_rules_equal_direct_counts(docs, empty):
     found = line_rules.clean_lines(docs)
     got = rows_of(found, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")

@@ -12,6 +12,7 @@ the same texts as exact phrases.
 
 from __future__ import annotations
 
+from itertools import permutations
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +34,16 @@ TEMPLATES = {
                 "Free Software Foundation, either version 3 of the License"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met"],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
 }
+#: Conditions of Creative Commons licences, as written in short and long names, and the licences that combine them.
+CONDITIONS = {"nc": f"(?:nc|non{GAP}?commercial)", "nd": f"(?:nd|no{GAP}?deriv(?:ative)?s)", "sa": f"(?:sa|share{GAP}?alike)"}
+COMMONS = ["by-nc-sa", "by-nc-nd", "by-nc", "by-nd", "by-sa", "by"]
+#: Their notices; the licence's name counts as one word, such as ccbync, however it is written.
+TEMPLATES |= {f"cc-{code}": [text.format("cc" + code.replace("-", "")) for text in [
+    "This work is licensed under a {} 4.0 International License", "Licensed under {} 4.0", "under {}", "under a {}", "under the {}",
+    *[f"{{}} {version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]]] for code in COMMONS}
 #: Words that tell a licence from others; a block must hold all that its template has.
-NAMING = {"apache", "mit", "gnu", "3", "commons", "attribution"}
+NAMING = {"apache", "mit", "gnu", "3", *["cc" + code.replace("-", "") for code in COMMONS]}
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.8
 
@@ -83,6 +90,7 @@ def _names(rows: DataFrame) -> DataFrame:
 
 def _matches(rows: DataFrame, containment: float) -> DataFrame:
     """By id and text: labels of the templates found and the largest share of one."""
+    rows = rows.select("id", F.xxhash64("text").alias("text_key"), _commons_named(F.col("text")).alias("text"))
     templates = [(label, _words(text)) for label, texts in TEMPLATES.items() for text in texts]
     known = sorted({w for _, words in templates for w in words})
     split = F.split(F.lower("text"), f"{GAP}++")
@@ -101,7 +109,7 @@ def _matches(rows: DataFrame, containment: float) -> DataFrame:
     table = rows.sparkSession.createDataFrame(
         index, "word string, label string, words array<string>, names array<string>, need int, length int")
     held = rows.where(F.col("text").rlike(f"(?<!{WORD})(?i:{'|'.join(prefix)})(?!{WORD})"))
-    held = held.select("id", F.xxhash64("text").alias("text_key"), split.alias("all"))
+    held = held.select("id", "text_key", split.alias("all"))
     # The outer form, as the other one would split each text once more to see whether it has words.
     places = held.select("*", F.posexplode_outer("all").alias("place", "word")).where(F.col("word").isin(prefix))
     # Every run of the template's length that holds the word lies in the block around it.
@@ -117,5 +125,19 @@ def _matches(rows: DataFrame, containment: float) -> DataFrame:
             .groupBy("id", "text_key").agg(F.collect_set("label").alias("found"), F.max("share").alias("share")))
 
 
+def _commons_named(text: Column) -> Column:
+    """The text with each name of a Creative Commons licence as one word."""
+    commons = f"creative{GAP}?commons"
+    any_case = f"(?i:(?:cc|{commons}(?:{GAP}org{GAP}licenses)?){GAP}++(?:by|attribution))"
+    # Without a condition, "by" may be an ordinary word, as in "cc by mail".
+    plain = f"(?:(?:CC|(?i:{commons})){GAP}++BY|(?i:cc-by|{commons}[.]org/licenses/by|(?:cc|{commons}){GAP}++attribution))"
+    named = text
+    for code in COMMONS:  # those with more conditions come first
+        orders = [f"{GAP}++".join(["", *[CONDITIONS[c] for c in order]]) for order in permutations(code.split("-")[1:])]
+        pattern = plain if code == "by" else f"{any_case}(?i:{'|'.join(orders)})"
+        named = F.regexp_replace(named, f"(?<!{WORD}){pattern}(?!{WORD})", f"cc{code.replace('-', '')}")
+    return F.when(text.rlike(f"(?<!{WORD}){any_case}(?!{WORD})"), named).otherwise(text)
+
+
 def _words(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
