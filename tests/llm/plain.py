@@ -112,3 +112,33 @@ def benchmark_hits(rows, items, window=10):
 
 def checksum(text):
     return zlib.crc32((text or "").encode())
+
+
+def joined_digest(*parts):
+    return digest("".join(parts))
+
+
+def manifest(rows):
+    """(id, group, other fields...): (id, leaf, subroot, root, path), from sorted lists; ids may be missing or repeated."""
+    def grown(nodes):
+        paths, own = [[] for _ in nodes], list(range(len(nodes)))
+        while len(nodes) > 1:
+            for i, at in enumerate(own):
+                run = nodes[at // 16 * 16:at // 16 * 16 + 16]
+                paths[i].append(("".join(run[:at % 16]), "".join(run[at % 16 + 1:])))
+            own = [at // 16 for at in own]
+            nodes = [joined_digest(*nodes[i:i + 16]) for i in range(0, len(nodes), 16)]
+        return nodes[0], paths
+
+    leaf = lambda row: joined_digest(*["-" if x is None else f"{len(str(x).encode())}:{x}" for x in row])
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[1]].append((row[0] is not None, row[0] or 0, leaf(row)))
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = [grown([x[2] for x in sorted(groups[g])]) for g in names]
+    if not trees:
+        return []
+    root, tops = grown([subroot for subroot, _ in trees])
+    return [(i if named else None, own, subroot, root, path + top)
+            for g, (subroot, paths), top in zip(names, trees, tops, strict=True)
+            for (named, i, own), path in zip(sorted(groups[g]), paths, strict=True)]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltwatch.llm import (decontamination, license_scan, line_rules, near_duplicates, packing, personal_data,
+from voltwatch.llm import (decontamination, license_scan, line_rules, manifest, near_duplicates, packing, personal_data,
                            quality_model, secret_scan, sharding, toxicity)
 from voltwatch.llm.spans import written
 
@@ -98,3 +99,19 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every document passes the line rules, with the counts behind it."""
     return line_rules.clean_lines(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree, and whether its proof still holds after some texts were altered.
+
+    Of every fifth document, chosen by a checksum of its id, the text is shown in lower case when it is verified.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    record = lambda text: manifest.record_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaf = record(F.col("text"))
+    found = manifest.build_manifest(docs, leaf, shown=F.when(_fold(5) == 0, record(lowered)))
+    others = F.array_join(F.flatten(F.transform("path", lambda p: F.array(p["left"], p["right"]))), "")
+    found = found.select("doc_id", "leaf", "subroot", "root", manifest.digest(others).alias("proof_sha256"),
+                         manifest.folded(F.coalesce("shown", "leaf"), F.col("path")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
