@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -142,3 +143,24 @@ def manifest(rows):
     return [(i if named else None, own, subroot, root, path + top)
             for g, (subroot, paths), top in zip(names, trees, tops, strict=True)
             for (named, i, own), path in zip(sorted(groups[g]), paths, strict=True)]
+
+
+def best_documents(rows, items, k=10):
+    """(item, rank, id, score) by scoring every document for every item."""
+    count = lambda text: Counter(PLAIN.findall((text or "").translate(LOWER)))
+    found = [(i, count(text)) for i, text in rows]
+    sizes = [sum(c.values()) for _, c in found]
+    texts, total = sum(n > 0 for n in sizes), sum(sizes)
+    df = Counter(w for _, c in found for w in c)
+    weight = {w: math.floor(1000 * math.log((2 * texts + 2) / (2 * n + 1))) for w, n in df.items()}
+    out = []
+    for item, text in items:
+        wanted = count(text)
+        scored = []
+        for (i, c), n in zip(found, sizes, strict=True):
+            m = 25 + 75 * n * texts // max(1, total)
+            score = sum(k * weight[w] * (10**9 * c[w] // (1000 * c[w] + 8 * m)) for w, k in wanted.items() if w in c)
+            if score > 0:
+                scored.append((-score, i is None, i or 0, i))
+        out += [(item, rank, i, -score) for rank, (score, _, _, i) in enumerate(sorted(scored)[:k], 1)]
+    return out

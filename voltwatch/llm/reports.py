@@ -8,8 +8,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltwatch.llm import (decontamination, license_scan, line_rules, manifest, near_duplicates, packing, personal_data,
-                           quality_model, secret_scan, sharding, toxicity)
+from voltwatch.llm import (decontamination, html_text, lexical_search, license_scan, line_rules, manifest, near_duplicates,
+                           packing, personal_data, quality_model, secret_scan, sharding, toxicity)
 from voltwatch.llm.spans import written
 
 
@@ -115,3 +115,14 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = found.select("doc_id", "leaf", "subroot", "root", manifest.digest(others).alias("proof_sha256"),
                          manifest.folded(F.coalesce("shown", "leaf"), F.col("path")).alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents whose words match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", html_text.extracted(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
