@@ -10,13 +10,16 @@ each combination is used; Spark then gives every piece its place.
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,29 +42,49 @@ def _encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+def _encoder(path: str):
+    """A function from text to token ids; the .json file serves texts whose white space runs so long that the encoding gives up."""
+    import tokenizers
+    encoding = _encoding(path)
+    whole = functools.cache(lambda: tokenizers.Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json"))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # out of room for backtracking
+            return np.array(whole().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def tokenised(docs: DataFrame, vocabulary: str, capacity: int, id_col: str, text_col: str, keep_ids: bool) -> DataFrame:
-    """Pieces of at most ``capacity`` tokens; only the first piece of a document may be shorter than that."""
+    """Pieces of at most ``capacity`` tokens; only the first piece of a document may be shorter than that.
+
+    Each task numbers its pieces of every length (``nth`` in ``part``) as it
+    makes them, so that they need not be moved to be counted.
+    """
     ship_with_tasks()
     kind = docs.schema[id_col].dataType
-    schema = f"id {kind.simpleString()}, piece int, start long, length int, ids_crc32 long" + ", ids binary" * keep_ids
+    schema = f"id {kind.simpleString()}, piece int, start long, length int, ids_crc32 long, part int, nth long" + ", ids binary" * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(vocabulary)
+        encode, part, made = _encoder(vocabulary), TaskContext.get().partitionId(), Counter()
         for batch in in_slices(batches):
             rows, at = [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), END).astype("<u4")
                 start = 0
                 for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                     raw = ids[start:end].tobytes()
-                    rows.append((piece, start, end - start, zlib.crc32(raw), raw))
+                    rows.append((piece, start, end - start, zlib.crc32(raw), part, made[end - start], raw))
+                    made[end - start] += 1
                     at.append(i)
                     start = end
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()][:4 + keep_ids]
+            columns = list(zip(*rows, strict=True)) or [()] * 7
+            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()][:6 + keep_ids]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), *[pa.array(c, k) for c, k in zip(columns, kinds, strict=False)]],
-                ["id", "piece", "start", "length", "ids_crc32", "ids"][:5 + keep_ids])
+                ["id", "piece", "start", "length", "ids_crc32", "part", "nth", "ids"][:7 + keep_ids])
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, schema)
 
@@ -112,15 +135,12 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 1024, id_col: str = "
     others; further columns are ignored.
     """
     pieces = stored(tokenised(docs, vocabulary, capacity, id_col, text_col, keep_ids), "pieces")
-    # Pieces of one length are numbered in groups, as one length may have a large part of them.
-    groups = max(1, pieces.sparkSession.sparkContext.defaultParallelism)
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("id", "piece"), F.lit(groups)).cast("int"))
     sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    nth = F.row_number().over(Window.partitionBy("length", "part").orderBy("id", "piece", "ids_crc32")) - 1
-    ranked = pieces.withColumn("nth", nth).join(offsets, ["length", "part"]).withColumn("nth", F.col("nth") + F.col("before"))
+    # Spark broadcasts this table if its files are small, and then moves no tokens.
+    offsets = stored(sizes.select("length", "part", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "offsets")
+    counts = {r["length"]: r["n"] for r in offsets.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    ranked = pieces.join(offsets.drop("n"), ["length", "part"]).withColumn("nth", F.col("nth") + F.col("before"))
     # For each length: from which number on its pieces go to which combination, and where in it they lie.
     stretches, taken, sequence = [], dict.fromkeys(counts, 0), 0
     for times, chosen in plan(counts, capacity):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwatch.llm.spans import with_spans
-from voltwatch.llm.storage import stored
+from voltwatch.llm.storage import divided, stored
 
 #: Secrets that stand alone, and the least length of what must be long enough.
 #: Runs of hexadecimal digits and access keys below it can't match a longer part of themselves.
@@ -100,12 +100,13 @@ def redacted(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_c
     kept = secrets.where(F.size("spans") > 0).select(
         F.col(id_col).alias("__id"), F.col("text_key").alias("__key"), F.col("spans").alias("__spans")
     ).dropDuplicates(["__id", "__key"])
-    joined = docs.withColumn("__text_key", F.xxhash64(text_col)).join(
-        kept, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key")), "left")
+    rows = docs.withColumn("__text_key", F.xxhash64(text_col))
+    secret, clean = divided(rows, F.col("__text_key"), kept, "__key")
+    joined = secret.join(kept, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key")), "left")
     # Spans are in order of their starts and may overlap: what lies between the furthest end so far and the next start stays.
     cut = F.expr(f"""aggregate(__spans, named_struct('at', 0, 'out', cast(array() as array<string>)),
         (a, s) -> named_struct('at', greatest(a.at, s.end), 'out', if(s.start < a.at, a.out, array_append(a.out,
             concat(substring(`{text_col}`, a.at + 1, s.start - a.at), '{mark}')))),
         a -> concat(array_join(a.out, ''), substring(`{text_col}`, a.at + 1)))""")
-    return joined.withColumn(text_col, F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(cut)).select(
-        docs.columns)
+    masked = joined.withColumn(text_col, F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(cut))
+    return masked.select(docs.columns).unionByName(clean.select(docs.columns))
