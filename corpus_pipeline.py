@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltwatch.llm import decontamination, line_rules, near_duplicates, packing, secret_scan
 from voltwatch.llm.reports import vocabulary
-from voltwatch.llm.storage import stored
+from voltwatch.llm.storage import divided, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -32,14 +32,23 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Ids may be missing or repeated, so every row gets a number of its own, which
-    is written down because it could differ if it were worked out again.
+    Ids may be missing or repeated, so a row is known by its place in the files
+    that ``docs`` is read from.  Rows from elsewhere are written down first.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), *COLUMNS), "numbered")
+    if not docs.inputFiles():
+        docs = stored(docs.select(COLUMNS), "documents")
+    files = docs.select(F.col("_metadata.file_path").alias("path")).distinct()  # a row for each file
+    placed = docs.select(*COLUMNS, F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("place"))
+    file = F.row_number().over(Window.orderBy("path")).cast("long")
+    rows = placed.join(F.broadcast(files.select("path", file.alias("file"))), "path").withColumn(
+        "row", F.shiftleft("file", 40) + F.col("place")).select("row", *COLUMNS)
     groups = near_duplicates.find_near_duplicates(rows, id_col="row").select("row", "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
-    return rows.join(kept, "row", "left_semi").select(COLUMNS)
+    groups = stored(rows.select("row", "doc_id").join(groups, "row"), "groups")
+    kept = groups.groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    surplus = stored(groups.select("row").join(kept, "row", "left_anti"), "surplus")
+    some, others = divided(rows, F.col("row"), surplus, "row")
+    return some.join(surplus, "row", "left_anti").unionByName(others).select(COLUMNS)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +65,8 @@ def secret_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document's tokens a place in a training sequence."""
-    return packing.pack(docs, vocabulary())
+    """Give every document's tokens a place in a training sequence; ``ids`` are little-endian 32-bit numbers."""
+    return packing.pack(docs, vocabulary(), keep_ids=True)
 
 
 STAGES = [
