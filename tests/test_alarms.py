@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from voltwatch.functions.catalogue import ACCUMULATED_TYPES, IMMEDIATE_TYPES
 from voltwatch.operators.frames import with_event_time
+from voltwatch.operators.frames import with_event_time
 from voltwatch.plans import alarms, history, rules
 from voltwatch.plans.common import CLOCK
 from voltwatch.sources.tables import frames
@@ -85,6 +86,10 @@ def test_maker_rule_sets_are_the_union_of_their_rules(spark, data_root, folder):
                                                                        F.lit(1).alias("level"))
                  .unionByName(flags.where(F.coalesce("temperaturedifferential", F.lit(False))).select(
                      "seq", F.lit("temperatureDifferential").alias("alarm_type"), F.lit(1).alias("level"))))
+    # No cross-frame rule can replace these vehicle flags where the clock is invalid.
+    clockless = with_event_time(frames(spark, base)).where(F.col("ctime").isNull()).dropDuplicates(["seq"])
+    for flag, kind in (("socjump", "socJump"), ("sochigh", "socHigh"), ("batteryhightemperature", "batteryHighTemperature")):
+        flag_rows = flag_rows.unionByName(clockless.where(F.col(flag)).select("seq", F.lit(kind).alias("alarm_type"), F.lit(1).alias("level")))
     f5_all = of("f5", f5_jobs).unionByName(
         flag_rows.join(routing.where(F.col("profile") == "f5").select("seq"), "seq", "left_semi"))
     assert _typed(history.f5_rules(spark, base)) == _typed(f5_all)

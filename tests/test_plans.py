@@ -42,3 +42,8 @@ def test_frames_table_is_not_read_whole_by_alarm_candidates(spark, small_dir):
     plan = _plan(alarms.alarm_candidates(spark, small_dir))
     for cols in re.findall(r"FileScan parquet \[([^\]]*)\]", plan):
         assert len(cols.split(",")) < frame_cols
+
+
+def test_cross_frame_rules_read_sensor_arrays_only_to_tell_whether_readings_can_be_trusted(spark, small_dir):
+    for kind, arrays in (("socJump", False), ("abnormalCollect", False), ("insulation", False), ("electricBoxWithWater", True)):
+        assert ("cellvoltages" in _plan(history.rule_frames(spark, small_dir, kind))) == arrays

@@ -33,6 +33,19 @@ HISTORY_INPUTS = [
 ]
 
 
+# What each cross-frame rule reads of a frame besides seq, vin and ctime.
+RULE_INPUTS = {
+    "socJump": ["soc", "current", "socjump"],
+    "socHigh": ["soc", "current", "maxtemperature", "batterymaxvoltage", "sochigh"],
+    "socNotBalance": ["current", "temperature", "batterymaxvoltage", "batteryminvoltage"],
+    "batteryHighTemperature": ["maxtemperature", "batterymaxvoltage", "batteryminvoltage", "totalvoltage",
+                               "insulationresistance", "batteryhightemperature", "temp_ok"],
+    "electricBoxWithWater": ["totalvoltage", "insulationresistance", "volt_ok"],
+    "abnormalCollect": ["batterymaxvoltage"],
+    "insulation": ["totalvoltage", "insulationresistance", "insulation"],
+}
+
+
 def ohms_per_volt() -> Column:
     """Insulation resistance per volt of pack voltage, in 64-bit arithmetic;
     null when the pack voltage is 0 or missing."""
@@ -54,8 +67,9 @@ def vehicle_history(frames: DataFrame, bucket_seconds: int | None = None,
                     block_rows: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Each frame with ``rn``, ``dt`` and the previous frame's values.
 
-    ``frames`` must carry ``ctime`` (non-null) and the columns the rules
-    read; repeated copies of a frame are kept once.
+    ``frames`` must carry ``ctime`` (non-null) and the columns that the rules
+    asked for read (``RULE_INPUTS``); the others' are null in the result.
+    Repeated copies of a frame are kept once.
     """
     opts = {}
     if bucket_seconds:
@@ -63,18 +77,18 @@ def vehicle_history(frames: DataFrame, bucket_seconds: int | None = None,
     if block_rows:
         opts["block_rows"] = block_rows
     arranged = arrange(frames, KEY, ORDER, "ctime", checkpoint=checkpoint, **opts)
-    with_prev = with_neighbours(arranged, KEY, ORDER, {
-        "prev_ctime": ("ctime", -1),
-        "prev_seq": ("seq", -1),
-        "prev_soc": ("soc", -1),
-        "prev_totalvoltage": ("totalvoltage", -1),
-        "prev_maxtemperature": ("maxtemperature", -1),
-        "prev_badness": (insulation_badness(), -1),
-    })
-    invalid = F.coalesce(F.col("batterymaxvoltage") >= INVALID_VMAX, F.lit(False))
-    scanned = with_running(with_prev, KEY, ORDER, {
-        "last_valid_rn": ("last", F.when(~invalid, F.col("rn"))),
-    })
+    previous = {"prev_ctime": "ctime", "prev_seq": "seq", "prev_soc": "soc", "prev_totalvoltage": "totalvoltage",
+                "prev_maxtemperature": "maxtemperature"}
+    neighbours = {name: (c, -1) for name, c in previous.items() if c in frames.columns}
+    if {"totalvoltage", "insulationresistance"} <= set(frames.columns):
+        neighbours["prev_badness"] = (insulation_badness(), -1)
+    scanned = with_neighbours(arranged, KEY, ORDER, neighbours)
+    if "batterymaxvoltage" in frames.columns:
+        invalid = F.coalesce(F.col("batterymaxvoltage") >= INVALID_VMAX, F.lit(False))
+        scanned = with_running(scanned, KEY, ORDER, {"last_valid_rn": ("last", F.when(~invalid, F.col("rn")))})
+    flags = {"socjump", "sochigh", "batteryhightemperature", "insulation", "volt_ok", "temp_ok"}
+    unread = {*previous, "prev_badness", "last_valid_rn", *(c for inputs in RULE_INPUTS.values() for c in inputs)} - set(scanned.columns)
+    scanned = scanned.withColumns({c: F.lit(None).cast("boolean" if c in flags else "long") for c in sorted(unread)})
     return drop_blocks(scanned).withColumn(
         "dt", F.when(F.col("rn") >= 2, F.col("ctime") - F.col("prev_ctime")))
 

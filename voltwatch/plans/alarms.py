@@ -109,6 +109,7 @@ SNAPSHOT = ["chargestatus", "mileage", "voltage", "current", "soc", "insulationr
             "minvoltagesystemnum", "minvoltagebatterynum", "maxtemperature", "mintemperature",
             "maxtemperaturesystemnum", "maxtemperaturenum", "mintemperaturesystemnum",
             "mintemperaturenum"]
+FRAME_COLUMNS = ["vehiclefactory", "dcstatus", "cellvoltages", "probetemperatures", *SNAPSHOT]
 
 
 def alarm_id(vin="vin", alarm_type="alarm_type", ctime="ctime", seq="seq"):
@@ -121,17 +122,20 @@ def alarm_id(vin="vin", alarm_type="alarm_type", ctime="ctime", seq="seq"):
 def alarm_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confirmed alarms as 53-column records: identity, place, times, level,
     maker, frame snapshot and rule diagnostics (0 when not computed)."""
-    from voltwatch.functions.arrays import sensor_array_text
-    from voltwatch.functions.codes import factory_code
     conf = _confirmed(spark, tables_dir, True).drop(*COORDS)
     # Only the frames of confirmed alarms are looked up: the semi-join
     # (broadcast when the alarms are few) runs before any shuffle of frames.
     wanted = conf.select("seq").distinct()
-    snap = one_per_frame(frames(spark, tables_dir).select(
-        "seq", "vehiclefactory", "dcstatus", "cellvoltages", "probetemperatures", *SNAPSHOT
-    ).join(wanted, "seq", "left_semi"))
-    joined = conf.join(snap, "seq")
-    located = geo.locate(joined, places(spark, tables_dir))
+    snap = one_per_frame(frames(spark, tables_dir).select("seq", *FRAME_COLUMNS).join(wanted, "seq", "left_semi"))
+    return as_records(conf.join(snap, "seq"), places(spark, tables_dir))
+
+
+def as_records(alarms: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The 53-column records of confirmed alarms that carry their frame's
+    ``FRAME_COLUMNS`` and the diagnostics of the cross-frame rules."""
+    from voltwatch.functions.arrays import sensor_array_text
+    from voltwatch.functions.codes import factory_code
+    located = geo.locate(alarms, gazetteer)
     zero = F.lit(0)
     num = lambda c: F.coalesce(F.col(c), zero)
     dbl = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))

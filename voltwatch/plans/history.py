@@ -15,13 +15,14 @@ from voltwatch.operators import frame_rules as fr
 from voltwatch.operators import history as hx
 from voltwatch.operators import sensor_faults as sf
 from voltwatch.operators.candidates import fan_out
-from voltwatch.operators.frames import one_per_frame
+from voltwatch.operators.frames import one_per_frame, with_event_time
 from voltwatch.operators.soc import load_curve, soc_estimate as estimate
-from voltwatch.plans.common import SQL_F5_HISTORY, checked_frames, sql_soc_estimate
+from voltwatch.plans.common import CLOCK, SQL_F5_HISTORY, checked_frames, routed_frames, sql_soc_estimate
 from voltwatch.sources.tables import frames, ocv_curve
 
 
-def _single_levels() -> dict:
+def single_levels() -> dict:
+    """The level that each single-frame rule gives a maker-5 frame."""
     levels = {f"lv_{t}": lv for t, lv in sf.sensor_fault_levels().items()}
     levels.update({f"lv_{t}": lv for t, lv in fr.f5_single_levels().items()})
     for col, alarm in fr.F5_PASS_THROUGH_FLAGS.items():
@@ -39,7 +40,7 @@ def f5_levels(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The narrow maker-5 rule input: history columns, gates and the
     single-frame levels (no sensor arrays), plus the ``keep`` columns."""
     return checked.select(*(keep or []), *hx.HISTORY_INPUTS, "volt_ok", "temp_ok",
-                          *[c.cast("int").alias(n) for n, c in _single_levels().items()])
+                          *[c.cast("int").alias(n) for n, c in single_levels().items()])
 
 
 def f5_history(spark: SparkSession, tables_dir: str, curve=None,
@@ -75,8 +76,23 @@ def soc_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_frame(out)
 
 
+def rule_frames(spark: SparkSession, tables_dir: str, alarm_type: str) -> DataFrame:
+    """Clocked maker-5 frames with the inputs of one cross-frame rule.
+
+    Only a rule that asks whether readings can be trusted needs the sensor arrays.
+    """
+    inputs = hx.RULE_INPUTS[alarm_type]
+    gates = {"volt_ok", "temp_ok"}
+    if gates & set(inputs):
+        checked = checked_frames(spark, tables_dir, [PROFILE_F5], clock=True)
+    else:
+        checked = with_event_time(routed_frames(spark, tables_dir, [*inputs, *CLOCK], [PROFILE_F5]))
+    return checked.where(F.col("ctime").isNotNull()).select("seq", "vin", "ctime", *inputs)
+
+
 def _history_rule(spark, tables_dir, alarm_type: str, extra: list[str]) -> DataFrame:
-    hist = f5_history(spark, tables_dir)
+    curve = load_curve(ocv_curve(spark, tables_dir))
+    hist = hx.with_history_rules(hx.vehicle_history(rule_frames(spark, tables_dir, alarm_type)), curve)
     out = hist.where(F.col(f"lv_{alarm_type}") > 0).select(
         "seq", "vin", F.lit(alarm_type).alias("alarm_type"),
         F.col(f"lv_{alarm_type}").cast("int").alias("level"), *extra)

@@ -94,7 +94,7 @@ def run_trip_job(spark: SparkSession, tables_dir: str, store_dir: str,
     2. appends finished trips to ``<store>/trips`` (partitioned by
        day_of_year), skipping trips already stored, so a rerun adds nothing;
     3. writes the unfinished trips' raw frames as a new carry-over version
-       and switches to it atomically, unless a later range has run;
+       and switches to it atomically, unless a run has read later days;
     4. reloads the serving copy of all trips, numeric nulls as 0.
     """
     store = store_dir.rstrip("/")
@@ -119,12 +119,12 @@ def run_trip_job(spark: SparkSession, tables_dir: str, store_dir: str,
         written = sinks.append_new(tr.trip_metrics(assigned, horizon), f"{store}/trips",
                                    TRIP_KEY, ["day_of_year"])
         keep = tr.unfinished_seqs(assigned, horizon)
-        # Only the newest range may set what the next one carries over: a rerun
+        # Only the newest days read may set what the next run carries over: a rerun
         # of an older range leaves the trips alone that later ranges left open.
-        newest = (sinks.read_pointer(spark, f"{store}/carry/NEWEST") or "").strip()
-        if (end_day or "open") >= newest:
+        last = scan_days(frames(spark, tables_dir), start_day, end_day).agg(F.max("yyyymmdd")).first()[0] or ""
+        if last >= (sinks.read_pointer(spark, f"{store}/carry/LAST_DAY") or "").strip():
             sinks.replace_versioned(raw.join(keep, "seq", "left_semi").dropDuplicates(["seq"]), f"{store}/carry")
-            sinks.write_pointer(spark, f"{store}/carry/NEWEST", end_day or "open")
+            sinks.write_pointer(spark, f"{store}/carry/LAST_DAY", last)
     stored = spark.read.parquet(f"{store}/trips") if sinks.path_exists(spark, f"{store}/trips") else None
     if stored is not None:
         sinks.reload_table(sinks.numeric_nulls_to_zero(stored), f"{store}/serving", serving_jdbc)
