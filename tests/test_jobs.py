@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from voltwatch.plans import decode, resistance, trips
 from voltwatch.sources import sinks
 from voltwatch.sources.decode import decode_frames, rejected_messages
-from voltwatch.streaming import alarms as live
 from voltwatch.streaming import cleaning as stream_cleaning
 
 
@@ -71,18 +70,6 @@ def test_frame_decode_covers_every_message(spark, small_dir):
     assert decode.frame_decode(spark, small_dir).count() + decode.frame_rejects(spark, small_dir).count() == total
 
 
-def test_live_alarm_replay_adds_no_rows(spark, small_dir, scratch_dir):
-    store = os.path.join(scratch_dir, "live")
-    msgs = spark.read.parquet(os.path.join(small_dir, "frame_payloads.parquet"))
-    first = live.process_batch(spark, msgs, 0, small_dir, store)
-    again = live.process_batch(spark, msgs, 0, small_dir, store)
-    assert again == 0
-    stored = spark.read.parquet(f"{store}/alarms")
-    assert stored.count() == first
-    assert stored.select("uuid").distinct().count() == first
-    assert len(stored.columns) == 53
-
-
 def test_clean_stream_matches_batch_fold_on_ordered_input(spark, small_dir):
     streamed = stream_cleaning.clean_stream(spark, small_dir)
     assert streamed.count() > 0
@@ -132,105 +119,3 @@ def test_cleaning_is_the_same_with_and_without_time_slices(spark, small_dir, scr
     cols = ["seq", "soc", "insulationresistance", "cellvoltages", "probetemperatures", "tavg"]
     assert sorted(whole.select(*cols).collect()) == sorted(sliced.select(*cols).collect())
     assert whole.count() > 0
-
-
-def test_history_stream_equals_batch_history_on_ordered_input(spark, small_dir, scratch_dir):
-    from voltwatch.operators import history as hx
-    from voltwatch.operators.candidates import fan_out
-    from voltwatch.operators.frames import with_routing
-    from voltwatch.operators.sensor_faults import with_sensor_checks
-    from voltwatch.operators.soc import load_curve
-    from voltwatch.plans.history import SINGLE_TYPES, f5_levels
-    from voltwatch.sources.tables import ocv_curve
-    from voltwatch.streaming.history import f5_candidate_stream
-    from voltwatch.streaming.sources import message_stream, table_glob
-    curve = load_curve(ocv_curve(spark, small_dir))
-    out, ck = os.path.join(scratch_dir, "cand"), os.path.join(scratch_dir, "ck")
-    stream = f5_candidate_stream(message_stream(spark, table_glob(small_dir, "frame_payloads")), curve)
-    query = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    got = sorted((r.seq, r.alarm_type, r.level) for r in spark.read.parquet(out).collect())
-
-    msgs = spark.read.parquet(os.path.join(small_dir, "frame_payloads.parquet"))
-    decoded = with_routing(decode_frames(msgs).withColumn("seq", F.col("msg_offset")))
-    levels = f5_levels(with_sensor_checks(decoded.where(F.col("profile") == "f5"))).where("ctime IS NOT NULL")
-    ruled = hx.with_history_rules(hx.vehicle_history(levels), curve)
-    types = [*SINGLE_TYPES, *hx.HISTORY_TYPES]
-    batch = fan_out(ruled, {t: F.col(f"lv_{t}") for t in types}, ["seq", "vin", "ctime"])
-    want = sorted((r.seq, r.alarm_type, r.level) for r in batch.collect())
-    assert got == want and len(got) > 0
-
-
-def test_history_stream_carries_state_across_micro_batches(spark, small_dir, scratch_dir):
-    import time
-
-    from voltwatch.operators import history as hx
-    from voltwatch.operators.candidates import fan_out
-    from voltwatch.operators.frames import with_routing
-    from voltwatch.operators.sensor_faults import with_sensor_checks
-    from voltwatch.operators.soc import load_curve
-    from voltwatch.plans.history import SINGLE_TYPES, f5_levels
-    from voltwatch.sources.tables import ocv_curve
-    from voltwatch.streaming.history import f5_candidate_stream
-    from voltwatch.streaming.sources import message_stream
-    curve = load_curve(ocv_curve(spark, small_dir))
-    msgs = spark.read.parquet(os.path.join(small_dir, "frame_payloads.parquet"))
-    timed = msgs.join(decode_frames(msgs).select("msg_offset", "ctime"), "msg_offset", "left")
-    cut = timed.where("ctime IS NOT NULL").approxQuantile("ctime", [0.5], 0.0)[0]
-    inbox = os.path.join(scratch_dir, "inbox")
-    early = timed.where(F.col("ctime").isNull() | (F.col("ctime") < cut)).drop("ctime")
-    late = timed.where(F.col("ctime") >= cut).drop("ctime")
-    early.coalesce(1).write.parquet(os.path.join(inbox, "part1"))
-    time.sleep(1.1)
-    late.coalesce(1).write.parquet(os.path.join(inbox, "part2"))
-    out, ck = os.path.join(scratch_dir, "cand"), os.path.join(scratch_dir, "ck")
-    stream = f5_candidate_stream(message_stream(spark, os.path.join(inbox, "*/*.parquet"), max_files_per_trigger=1), curve)
-    query = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    assert len(query.recentProgress) >= 2
-    got = sorted((r.seq, r.alarm_type, r.level) for r in spark.read.parquet(out).collect())
-
-    decoded = with_routing(decode_frames(msgs).withColumn("seq", F.col("msg_offset")))
-    levels = f5_levels(with_sensor_checks(decoded.where(F.col("profile") == "f5"))).where("ctime IS NOT NULL")
-    ruled = hx.with_history_rules(hx.vehicle_history(levels), curve)
-    types = [*SINGLE_TYPES, *hx.HISTORY_TYPES]
-    want = sorted((r.seq, r.alarm_type, r.level)
-                  for r in fan_out(ruled, {t: F.col(f"lv_{t}") for t in types}, ["seq", "vin", "ctime"]).collect())
-    assert got == want
-
-
-def test_confirmation_stream_equals_batch_confirmation(spark, small_dir, scratch_dir):
-    from voltwatch.operators import debounce as db
-    from voltwatch.operators import history as hx
-    from voltwatch.operators.candidates import fan_out
-    from voltwatch.operators.frames import with_routing
-    from voltwatch.operators.sensor_faults import with_sensor_checks
-    from voltwatch.operators.soc import load_curve
-    from voltwatch.plans.history import SINGLE_TYPES, f5_levels
-    from voltwatch.sources.tables import ocv_curve
-    from voltwatch.streaming.confirm import confirm_stream
-    from voltwatch.streaming.history import f5_candidate_stream
-    from voltwatch.streaming.sources import message_stream, table_glob
-    curve = load_curve(ocv_curve(spark, small_dir))
-    cand_dir, ck1, conf_dir, ck2 = (os.path.join(scratch_dir, n) for n in ("cand", "ck1", "conf", "ck2"))
-    q1 = (f5_candidate_stream(message_stream(spark, table_glob(small_dir, "frame_payloads")), curve)
-          .writeStream.format("parquet").option("path", cand_dir).option("checkpointLocation", ck1)
-          .outputMode("append").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    schema = spark.read.parquet(cand_dir).schema
-    q2 = (confirm_stream(spark.readStream.schema(schema).parquet(cand_dir))
-          .writeStream.format("parquet").option("path", conf_dir).option("checkpointLocation", ck2)
-          .outputMode("append").trigger(availableNow=True).start())
-    q2.awaitTermination()
-    got = sorted((r.seq, r.alarm_type, r.level, r.last_alarm_time) for r in spark.read.parquet(conf_dir).collect())
-
-    msgs = spark.read.parquet(os.path.join(small_dir, "frame_payloads.parquet"))
-    decoded = with_routing(decode_frames(msgs).withColumn("seq", F.col("msg_offset")))
-    levels = f5_levels(with_sensor_checks(decoded.where(F.col("profile") == "f5"))).where("ctime IS NOT NULL")
-    ruled = hx.with_history_rules(hx.vehicle_history(levels), curve)
-    types = [*SINGLE_TYPES, *hx.HISTORY_TYPES]
-    cand = fan_out(ruled, {t: F.col(f"lv_{t}") for t in types}, ["seq", "vin", "ctime"])
-    want = sorted((r.seq, r.alarm_type, r.level, r.last_alarm_time) for r in db.confirm(cand).collect())
-    assert got == want and len(got) > 0

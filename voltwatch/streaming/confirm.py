@@ -1,15 +1,12 @@
 """Alarm confirmation on a stream, with each (vehicle, type) run as state.
 
-Structured Streaming allows one keyed-state operator per query, so
-candidates are produced by one query (``history.f5_candidate_stream``) into
-a folder, and this query reads that folder as a stream and confirms them.
-The state of a (vehicle, alarm type) pair is the last candidate's time, its
-position in the current run, the run's level sum and whether the sum has
-stepped over a multiple of the target; within a micro-batch candidates are
-taken in (ctime, seq) order after that state.  The rules are those of
-``operators.debounce``: immediate types confirm at once, accumulated types
-when the run sum lands exactly on a multiple of the target (with no multiple
-stepped over before), other types on every second candidate of a run.
+Candidates come in the order of their vehicle's frames.  The state of a
+(vehicle, alarm type) pair is the last candidate's time, its position in the
+current run, the run's level sum and whether the sum has stepped over a multiple
+of the target.  The rules are those of ``operators.debounce``: immediate types
+confirm at once, accumulated types when the run's sum lands exactly on a
+multiple of the target (with none stepped over before), other types on every
+second candidate of a run.
 """
 
 from __future__ import annotations
@@ -18,63 +15,52 @@ import json
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from voltwatch.functions.catalogue import ACCUMULATED_TYPES, IMMEDIATE_TYPES
 from voltwatch.operators.debounce import ACCUMULATE_TARGET, PAIR_GAP_SECONDS
 from voltwatch.session import ship_with_tasks
 
-STATE_SCHEMA = "state string"
-OUT_SCHEMA = ("seq bigint, alarm_type string, vin string, ctime bigint, level int, "
-              "start_time bigint, last_alarm_time bigint")
+CONFIRMED = "vin string, alarm_type string, ctime long, level int, start_time long, last_alarm_time long, frame string"
 
 
 def confirm_run(rows: list[dict], state: dict | None, alarm_type: str,
-                gap: int = PAIR_GAP_SECONDS, target: int = ACCUMULATE_TARGET):
-    """Confirms one (vehicle, type)'s candidates in order; returns
-    (confirmed rows, new state).  Pure Python over one group's new rows."""
+                gap: int = PAIR_GAP_SECONDS, target: int = ACCUMULATE_TARGET) -> tuple[list[dict], dict]:
+    """The confirmed ones of a (vehicle, type)'s next candidates, in order, and its new state."""
     out = []
-    st = dict(state) if state else {"last": None, "pos": -1, "sum": 0, "skipped": False}
-    for r in rows:
-        ctime, level = int(r["ctime"]), int(r["level"])
+    run = dict(state) if state else {"last": None, "pos": -1, "sum": 0, "skipped": False}
+    for row in rows:
+        ctime, level = int(row["ctime"]), int(row["level"])
         if alarm_type in IMMEDIATE_TYPES:
-            out.append({**r, "start_time": ctime, "last_alarm_time": ctime})
+            out.append({**row, "start_time": ctime, "last_alarm_time": ctime})
             continue
-        new_run = st["last"] is None or ctime - st["last"] >= gap
-        if new_run:
-            st.update(pos=0, sum=0, skipped=False)
+        if run["last"] is None or ctime - run["last"] >= gap:
+            run.update(pos=0, sum=0, skipped=False)
         else:
-            st["pos"] += 1
-        before = st["sum"]
-        st["sum"] = before + level
+            run["pos"] += 1
+        before = run["sum"]
+        run["sum"] = before + level
         if alarm_type in ACCUMULATED_TYPES:
-            # A multiple of the target strictly between the old and the new
-            # sum was stepped over: the run stays silent from here on.
-            if (st["sum"] - 1) // target > before // target:
-                st["skipped"] = True
-            if st["sum"] % target == 0 and not st["skipped"]:
-                out.append({**r, "level": target, "start_time": ctime, "last_alarm_time": ctime})
-        elif st["pos"] % 2 == 1:
-            out.append({**r, "start_time": ctime, "last_alarm_time": st["last"]})
-        st["last"] = ctime
-    return out, st
-
-
-def _step(key, batches, state):
-    vin, alarm_type = key
-    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["seq"])
-    pdf = pdf.sort_values(["ctime", "seq"], kind="stable")
-    prev = json.loads(state.get[0]) if state.exists else None
-    rows = pdf[["seq", "alarm_type", "vin", "ctime", "level"]].to_dict("records")
-    confirmed, st = confirm_run(rows, prev, alarm_type)
-    state.update((json.dumps(st),))
-    yield pd.DataFrame(confirmed, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
+            # Once a multiple of the target lies strictly between the old and the new sum, the run stays silent.
+            run["skipped"] |= (run["sum"] - 1) // target > before // target
+            if run["sum"] % target == 0 and not run["skipped"]:
+                out.append({**row, "level": target, "start_time": ctime, "last_alarm_time": ctime})
+        elif run["pos"] % 2 == 1:
+            out.append({**row, "start_time": ctime, "last_alarm_time": run["last"]})
+        run["last"] = ctime
+    return out, run
 
 
 def confirm_stream(candidates: DataFrame) -> DataFrame:
-    """Confirmed alarms of a candidate stream (seq, alarm_type, vin, ctime, level)."""
+    """Confirmed alarms of a stream of candidates (vin, alarm_type, ctime, level, frame), ordered by their vehicle's ``turn``."""
     ship_with_tasks()
-    cand = candidates.where(F.col("ctime").isNotNull()).select("seq", "alarm_type", "vin", "ctime", "level")
-    return cand.groupBy("vin", "alarm_type").applyInPandasWithState(
-        _step, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    columns = [c.split()[0] for c in CONFIRMED.split(", ")]
+
+    def step(key, batches, state):
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("turn", kind="stable").to_dict("records")
+        confirmed, run = confirm_run(rows, json.loads(state.get[0]) if state.exists else None, key[1])
+        state.update((json.dumps(run),))
+        yield pd.DataFrame(confirmed, columns=columns)
+
+    return candidates.select("vin", "alarm_type", "turn", "ctime", "level", "frame").groupBy("vin", "alarm_type").applyInPandasWithState(
+        step, CONFIRMED, "state string", "append", GroupStateTimeout.NoTimeout)

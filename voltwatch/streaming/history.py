@@ -1,96 +1,105 @@
-"""Maker-5 cross-frame rules on a stream, with the previous frame as state.
-
-Each vehicle's state is its last frame's values, its position ``rn`` and the
-position of its last frame with a valid highest-cell reading.  Within a
-micro-batch a vehicle's frames are taken in (ctime, seq) order after the
-frame held in state, so the stream sees the same previous-frame columns as
-the batch history; the rules themselves are the batch Column expressions
-(``operators.history.with_history_rules``), applied to this output.
-
-State is kept in the checkpointed state store and never expires, like the
-vehicle itself; only a handful of numbers per vehicle are kept.
+"""Frames of a message stream in vehicle order, each with the values of the frame before.
+
+Messages arrive late and out of order, but the rules compare a frame with the
+vehicle's previous one.  So each vehicle's frames wait in its state until
+messages that were read ``wait`` seconds after them have come; then they are
+released in the order of their clocks.  A vehicle's history starts with its
+first frame and goes on over midnight and restarts.  Two kinds of frames are
+set aside, with the reason in ``aside``: those that come after a later frame has
+been released, and those whose clock runs more than a day ahead of their
+arrival.  The batch job, which sees all frames, judges these too.
 """
 
 from __future__ import annotations
 
 import json
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from voltwatch.functions.codes import PROFILE_F5
 from voltwatch.operators import history as hx
 from voltwatch.session import ship_with_tasks
-
-STATE_SCHEMA = "state string"
-# Values carried from a vehicle's last frame to its next one.
-CARRIED = ["ctime", "seq", "soc", "totalvoltage", "maxtemperature", "_badness"]
-ADDED = [("rn", "bigint"), ("prev_ctime", "bigint"), ("prev_seq", "bigint"), ("prev_soc", "bigint"),
-         ("prev_totalvoltage", "bigint"), ("prev_maxtemperature", "bigint"), ("prev_badness", "int"),
-         ("last_valid_rn", "bigint"), ("dt", "bigint")]
-
-
-def _as_int(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) else int(v)
-
-
-def _step(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates("seq").sort_values(["ctime", "seq"], kind="stable").reset_index(drop=True)
-    prev = json.loads(state.get[0]) if state.exists else None
-    n = len(pdf)
-    start = prev["rn"] if prev else 0
-    rn = np.arange(start + 1, start + n + 1, dtype="int64")
-    out = pdf.copy()
-    out["rn"] = rn
-    for col in CARRIED:
-        shifted = pdf[col].shift(1).astype("object")
-        shifted.iloc[0] = prev[col] if prev else None
-        name = "prev_badness" if col == "_badness" else f"prev_{col}"
-        out[name] = shifted
-    valid = ~(pdf["batterymaxvoltage"].astype("float64") >= hx.INVALID_VMAX)
-    positions = pd.Series(np.where(valid, rn, -1), dtype="int64")
-    running = positions.cummax()
-    carried_valid = prev["last_valid_rn"] if prev and prev["last_valid_rn"] is not None else -1
-    running = np.maximum(running.to_numpy(), carried_valid)
-    out["last_valid_rn"] = pd.Series(np.where(running >= 0, running, None), dtype="object")
-    out["dt"] = [(_as_int(c) - _as_int(p)) if _as_int(p) is not None and r >= 2 else None
-                 for c, p, r in zip(out["ctime"], out["prev_ctime"], rn)]
-    last = pdf.iloc[-1]
-    state.update((json.dumps({
-        **{c: _as_int(last[c]) for c in CARRIED},
-        "rn": int(rn[-1]),
-        "last_valid_rn": _as_int(out["last_valid_rn"].iloc[-1]),
-    }),))
-    yield out
-
-
-def stream_history(frames: DataFrame) -> DataFrame:
-    """Clocked maker-5 frames (``f5_levels`` columns) with the previous-frame
-    columns the cross-frame rules read, carried across micro-batches."""
+from voltwatch.streaming.sources import MESSAGE_KEY
+
+#: Seconds that a clock may run ahead of a message's arrival.
+AHEAD = 86400
+#: Values of a vehicle's last frame that the rules compare the next one with.
+CARRIED = ["ctime", "soc", "totalvoltage", "maxtemperature", "badness"]
+#: What is kept of a waiting frame.
+WAITING = ["ctime", "arrival", "read", *MESSAGE_KEY, "text_key", "ruled", "invalid", "soc", "totalvoltage", "maxtemperature", "badness", "frame"]
+RELEASED = ("vin string, ctime long, turn long, aside string, frame string, rn long, dt long, last_valid_rn long, prev_soc long, "
+            "prev_totalvoltage long, prev_maxtemperature long, prev_badness long")
+
+
+def release(saved: dict, fresh: list[dict], now: float, wait: int) -> list[dict]:
+    """Add ``fresh`` frames to a vehicle's state and return those that are due at ``now`` (milliseconds), in order.
+
+    ``saved`` is changed: ``waiting`` frames, the ``last`` released maker-5
+    frame, the counters ``turn`` and ``rn``, and the texts of the last released
+    second, by which a repeated delivery is known.
+    """
+    first = {}
+    for row in sorted([*saved["waiting"], *fresh], key=lambda r: [r["arrival"], *(r[k] for k in MESSAGE_KEY)]):
+        first.setdefault(row["text_key"], row)
+    ahead = [r for r in first.values() if r["ctime"] > r["arrival"] + AHEAD]
+    timely = [r for r in first.values() if r["ctime"] <= r["arrival"] + AHEAD]
+    upto = max((r["ctime"] for r in timely if r["read"] + 1000 * wait <= now), default=None)
+    due = [r for r in timely if upto is not None and r["ctime"] <= upto]
+    saved["waiting"] = [r for r in timely if upto is None or r["ctime"] > upto]
+    out = [{**r, "aside": "clock ahead of arrival"} for r in ahead]
+    for row in sorted(due, key=lambda r: r["ctime"]):  # arrivals stay in order within a second
+        if saved["second"] is not None and row["ctime"] <= saved["second"]:
+            if row["text_key"] in saved["texts"]:
+                continue
+            if row["ctime"] < saved["second"]:
+                out.append({**row, "aside": "later frame already judged"})
+                continue
+        if row["ctime"] != saved["second"]:
+            saved["second"], saved["texts"] = row["ctime"], []
+        saved["texts"].append(row["text_key"])
+        saved["turn"] += 1
+        found = {**row, "turn": saved["turn"]}
+        if row["ruled"]:
+            last, saved["rn"] = saved["last"], saved["rn"] + 1
+            if not row["invalid"]:
+                saved["valid"] = saved["rn"]
+            found |= {"rn": saved["rn"], "last_valid_rn": saved["valid"]}
+            if last:
+                found |= {f"prev_{c}": last[c] for c in CARRIED[1:]} | {"dt": row["ctime"] - last["ctime"]}
+            saved["last"] = {c: row[c] for c in CARRIED}
+        out.append(found)
+    return out
+
+
+def ordered_history(frames: DataFrame, wait: int, body: Column) -> DataFrame:
+    """Decoded, routed messages with a clock as ``RELEASED`` rows; ``frame`` is ``body`` as text.
+
+    ``frames`` needs the message key, ``broker_ts``, ``read_at`` (with a watermark),
+    ``text_key`` (a hash of the message's text), ``profile`` and what the
+    cross-frame rules read.
+    """
     ship_with_tasks()
-    staged = frames.where(F.col("ctime").isNotNull()).withColumn("_badness", hx.insulation_badness())
-    schema = staged.schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    out_schema = ", ".join([schema, *[f"{n} {t}" for n, t in ADDED]])
-    return (staged.groupBy("vin")
-            .applyInPandasWithState(_step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-            .drop("_badness"))
-
-
-def f5_candidate_stream(messages: DataFrame, curve) -> DataFrame:
-    """Maker-5 alarm candidates (seq, vin, ctime, alarm_type, level) of a raw
-    message stream; ``seq`` is the message offset.  Clocked frames get every
-    rule, with cross-frame rules fed by the keyed history state."""
-    from voltwatch.operators.candidates import fan_out
-    from voltwatch.operators.frames import with_routing
-    from voltwatch.operators.sensor_faults import with_sensor_checks
-    from voltwatch.plans.history import SINGLE_TYPES, f5_levels
-    from voltwatch.sources.decode import decode_frames
-
-    decoded = with_routing(decode_frames(messages).withColumn("seq", F.col("msg_offset")))
-    levels = f5_levels(with_sensor_checks(decoded.where(F.col("profile") == "f5")))
-    ruled = hx.with_history_rules(stream_history(levels), curve)
-    types = [*SINGLE_TYPES, *hx.HISTORY_TYPES]
-    return fan_out(ruled, {t: F.col(f"lv_{t}") for t in types}, ["seq", "vin", "ctime"])
+    columns = [name.split()[0] for name in RELEASED.split(", ")]
+
+    def step(key, batches, state):
+        saved = json.loads(state.get[0]) if state.exists else {
+            "waiting": [], "last": None, "turn": 0, "rn": 0, "valid": None, "second": None, "texts": []}
+        fresh = [json.loads(row) for batch in batches for row in batch["row"]]
+        out = release(saved, fresh, state.getCurrentWatermarkMs(), wait)
+        state.update((json.dumps(saved),))
+        if saved["waiting"]:
+            due = min(r["read"] for r in saved["waiting"]) + 1000 * wait
+            state.setTimeoutTimestamp(max(due - 1, state.getCurrentWatermarkMs() + 1))  # it ends when the time is past this
+        yield pd.DataFrame([{"vin": key[0], **r} for r in out], columns=columns).astype(
+            {c: "Int64" for c in columns if c not in ("vin", "aside", "frame")})
+
+    timed = frames.where(F.col("ctime").isNotNull() & F.col("vin").isNotNull())
+    invalid = F.coalesce(F.col("batterymaxvoltage") >= hx.INVALID_VMAX, F.lit(False))
+    values = {"arrival": F.unix_micros("broker_ts") / 1e6, "read": F.unix_millis("read_at"), "ruled": F.col("profile") == PROFILE_F5,
+              "invalid": invalid, "badness": hx.insulation_badness(), "frame": F.to_json(body)}
+    row = F.to_json(F.struct(*[values.get(c, F.col(c)).alias(c) for c in WAITING]), {"ignoreNullFields": "false"})
+    return timed.select("vin", "read_at", row.alias("row")).groupBy("vin").applyInPandasWithState(
+        step, RELEASED, "state string", "append", GroupStateTimeout.EventTimeTimeout)
