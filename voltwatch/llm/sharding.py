@@ -26,8 +26,8 @@ def shard_evenly(docs: DataFrame, shards: int, size: Column, id_col: str = "doc_
 
     Shards are numbered from 0 and differ in total ``size`` (which must be above
     0) by about one record.  Slots count from 0 in each shard without gaps.
-    Records are ordered by a hash of their text, so equal texts are neighbours;
-    many of them may reach over several shards.  A null text has the checksum 0
+    Equal texts follow each other in the order of all records, so they share a
+    shard unless its end cuts their group.  A null text has the checksum 0
     of an empty one.  Null or repeated ids are placed like any other; further
     columns are ignored.
     """
@@ -39,21 +39,27 @@ def shard_evenly(docs: DataFrame, shards: int, size: Column, id_col: str = "doc_
         return rows.select(F.col("id").alias(id_col), "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     ranges = min(MOST_SPLITTERS, 1 + total // range_bytes)
     rows = rows.withColumn("range", _range(F.col("key"), _splitters(rows, total, ranges)))
-    # Ranges that are too full are divided by a hash of the id as well.
+    # Ranges that are too full are divided by key, and a key that alone fills a range by a hash of the id.
     full = [r for r in rows.groupBy("range").agg(F.sum("size").alias("size")).collect() if r["size"] > 2 * range_bytes]
     parts = F.lit(1)
     for r in full:
         parts = F.when(F.col("range") == r["range"], r["size"] // range_bytes + 1).otherwise(parts)
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts.cast("long")))
-    order = Window.partitionBy("range", "part").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, 0)
+    heavy = rows.where(F.col("range").isin([r["range"] for r in full])).groupBy("key").agg(F.sum("size").alias("weight")).where(
+        F.col("weight") > range_bytes)
+    rows = rows.join(heavy, "key", "left").withColumns({
+        "part": F.pmod(F.xxhash64("key"), parts.cast("long")),
+        "alone": F.when(F.col("weight").isNotNull(), F.col("key")).otherwise(F.lit(-2**63)),
+        "piece": F.pmod(F.xxhash64("id"), F.coalesce(F.floor(F.col("weight") / range_bytes) + 1, F.lit(1)))}).drop("weight")
+    group = ["range", "part", "alone", "piece"]
+    order = Window.partitionBy(*group).orderBy("key", "id").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.select("*", F.sum("size").over(order).alias("upto"), F.count("*").over(order).alias("nth"))
-    offsets = rows.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = offsets.select("range", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
+    offsets = rows.groupBy(*group).agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = offsets.select(*group, F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
                              F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"))
     # A record belongs to the shard in which its middle lies.
     middle = F.col("bytes_before") + F.col("upto") - F.col("size") / 2
-    placed = stored(placed.join(offsets, ["range", "part"]).select(
+    placed = stored(placed.join(offsets, group).select(
         "id", "size", "text_crc32", F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int").alias("shard"),
         (F.col("n_before") + F.col("nth")).alias("place")), "shard-places")
     first = placed.groupBy("shard").agg(F.min("place").alias("first"))
