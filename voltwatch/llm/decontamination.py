@@ -172,12 +172,13 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     for block in range(blocks):
         part = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         wanted = phrases([tuple(r) for r in part.collect()], window)  # of bounded size
-        rows = rows.mapInArrow(_pass(wanted, keep_text=clean or block < blocks - 1), schema)
-    kept = rows.select(F.col("id").alias(id_col), "n_words", F.size("hits").cast("long").alias("n_hit"),
-                       F.array_sort("items").alias("items"), *["text", "hits"] * clean)
-    if not clean:
-        return kept
-    return kept.mapInArrow(_cut, f"{id_col} {kind}, n_words long, n_hit long, items array<string>, clean_text string")
+        search = _pass(wanted, keep_text=clean or block < blocks - 1)
+        if clean and block == blocks - 1:  # cut in the same pass, which needs half as many Python workers
+            return rows.mapInArrow(lambda batches, search=search: _cut(search(batches)), f"id {kind}, n_words long, n_hit long, "
+                                   "items array<string>, clean_text string").withColumnRenamed("id", id_col)
+        rows = rows.mapInArrow(search, schema)
+    return rows.select(F.col("id").alias(id_col), "n_words", F.size("hits").cast("long").alias("n_hit"),
+                       F.array_sort("items").alias("items"))
 
 
 def _pass(wanted: Phrases, keep_text: bool):
@@ -197,8 +198,8 @@ def _pass(wanted: Phrases, keep_text: bool):
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove runs of hit words from each text."""
-    for batch in batches:
-        texts, hits = batch.column(4).to_pylist(), batch.column(5).to_pylist()
+    for batch in batches:  # id, text, n_words, hits, items
+        texts, hits = batch.column(1).to_pylist(), batch.column(3).to_pylist()
         for t, own in enumerate(hits):
             if own:
                 words = hashed_words(pa.array([texts[t]]), ALPHANUMERIC)
@@ -210,5 +211,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     kept.append(raw[at:a])
                     at = b
                 texts[t] = b"".join([*kept, raw[at:]]).decode()
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(texts, pa.string())],
-                                         [*batch.schema.names[:4], "clean_text"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(2), pa.array(map(len, hits), pa.int64()), batch.column(4), pa.array(texts, pa.string())],
+            ["id", "n_words", "n_hit", "items", "clean_text"])

@@ -44,9 +44,12 @@ def _encoding(path: str):
 
 def _encoder(path: str):
     """A function from text to token ids; the .json file serves texts whose white space runs so long that the encoding gives up."""
-    import tokenizers
     encoding = _encoding(path)
-    whole = functools.cache(lambda: tokenizers.Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json"))
+
+    @functools.cache
+    def whole():
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json")
 
     def encode(text: str) -> np.ndarray:
         try:
