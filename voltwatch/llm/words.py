@@ -50,6 +50,7 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = SL
         for to in [*cuts[cuts < len(batch)].tolist(), len(batch)]:
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # the Python worker lives on for other tasks
 
 
 def hashed_words(texts: pa.Array, kind: np.ndarray) -> Words:
