@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,34 @@ def test_licence_notices_need_their_name_and_stand_together(spark):
     assert rows_of(license_scan.find_licenses(docs), "labels", "score") == dict(enumerate(expected.values()))
 
 
+def test_licence_notices_equal_search_over_all_runs(spark):
+    def directly(text):
+        words, found = text.lower().split(), set()
+        for label, notices in license_scan.TEMPLATES.items():
+            for notice in map(str.split, (re.sub("[^a-z0-9]+", " ", n.lower()) for n in notices)):
+                runs = [set(words[i:i + len(notice)]) for i in range(max(len(words) - len(notice), 0) + 1)]
+                if any(license_scan.NAMING & set(notice) <= run and len(run & set(notice)) >= 0.8 * len(set(notice)) for run in runs):
+                    found.add(label)
+        return found
+
+    # Made-up texts: notices with words taken out, put in and moved.
+    rng = random.Random(5)
+    notices = [re.sub("[^A-Za-z0-9]+", " ", n) for label, texts in license_scan.TEMPLATES.items() if label[:3] != "cc-" for n in texts]
+    texts = ["The MIT patents are under license"]
+    for notice in notices * 12:
+        words = notice.split()
+        for _ in range(rng.randrange(len(words) // 2 + 1)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = rng.choice([[], [rng.choice(WORDS)], [rng.choice(words)]])
+            words = words or ["license"]
+        texts.append(f"{prose(1, 9).replace('.', '')} {' '.join(words)} elm" if rng.random() < 0.5 else " ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = rows_of(license_scan.find_licenses(docs), F.array_except("labels", F.array(*map(F.lit, license_scan.NAMES.values()))))
+    expected = {i: directly(t) for i, t in enumerate(texts)}
+    assert {i: set(x[0]) for i, x in got.items()} == expected
+    assert not expected[0] and 20 < sum(map(bool, expected.values())) < len(texts) - 10
+
+
 def test_creative_commons_notices_tell_their_conditions(spark):
     names = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivatives",
              "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivs"}

@@ -6,8 +6,9 @@ then by how many documents have them.  A matching block must hold the name, or
 one of the template's rarest words (its prefix) if it has none, and must have
 enough words left after the first shared one; only blocks that pass these
 filters are compared in full.  Blocks lie around such a word and are as long as
-the template on either side.  Short licence names are counted in
-the same texts as exact phrases.
+the template on either side; in those left, one run of the template's length
+must hold the share.  Short licence names are counted in the same texts as
+exact phrases.
 """
 
 from __future__ import annotations
@@ -115,13 +116,16 @@ def _matches(rows: DataFrame, containment: float) -> DataFrame:
     # Every run of the template's length that holds the word lies in the block around it.
     block = F.expr("slice(all, greatest(place - length + 1, 0) + 1, least(place, length - 1) + length)")
     pairs = places.join(F.broadcast(table), "word").select(  # a few rows for each template
-        "id", "text_key", "word", "label", "words", "names", "need",
-        F.array_intersect(F.array(*map(F.lit, ranked)), block).alias("block"))
+        "id", "text_key", "word", "label", "words", "names", "need", "length", block.alias("near")
+    ).withColumn("block", F.array_intersect(F.array(*map(F.lit, ranked)), "near"))
     # Both sides are in the order of ranks: all that they share lies from the first shared word on.
     pairs = pairs.where((F.size("block") - F.array_position("block", F.col("word")) + 1 >= F.col("need"))
                         & (F.size(F.array_except("names", "block")) == 0))
-    share = F.size(F.array_intersect("block", "words")) / F.size("words")
-    return (pairs.withColumn("share", share).where(F.col("share") * F.size("words") >= F.col("need") - 1e-9)
+    pairs = pairs.where(F.size(F.array_intersect("block", "words")) >= F.col("need"))
+    # A notice stands in one run of its length; words scattered over the block don't make one.
+    held = F.expr("""array_max(transform(sequence(1, greatest(size(near) - length, 0) + 1), start -> if(
+        size(array_except(names, slice(near, start, length))) = 0, size(array_intersect(words, slice(near, start, length))), 0)))""")
+    return (pairs.withColumn("held", held).where("held >= need").withColumn("share", F.col("held") / F.size("words"))
             .groupBy("id", "text_key").agg(F.collect_set("label").alias("found"), F.max("share").alias("share")))
 
 
