@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from voltwatch.plans import alarms, audits, history, resistance, rules, trips, windows
+from voltwatch.plans import alarms, audits, cleaning, history, resistance, rules, trips, windows
 
 JOBS = [rules.f1_cell_undervoltage, rules.sensor_gates, rules.cell_quartiles, rules.watchlist_frames,
         history.previous_frame, history.f5_rules, alarms.alarm_candidates, alarms.confirmed_alarms,
@@ -47,3 +47,10 @@ def test_frames_table_is_not_read_whole_by_alarm_candidates(spark, small_dir):
 def test_cross_frame_rules_read_sensor_arrays_only_to_tell_whether_readings_can_be_trusted(spark, small_dir):
     for kind, arrays in (("socJump", False), ("abnormalCollect", False), ("insulation", False), ("electricBoxWithWater", True)):
         assert ("cellvoltages" in _plan(history.rule_frames(spark, small_dir, kind))) == arrays
+
+
+def test_no_ordered_window_carries_sensor_arrays(spark, small_dir):
+    plan = _plan(cleaning.fill_sensor_arrays(spark, small_dir))
+    checkpointed = re.findall(r"Scan ExistingRDD ?\[([^\]]*)\]", plan)  # all that the window's rows hold
+    assert "Window [" in plan and checkpointed
+    assert not any("cellvoltages" in columns or "probetemperatures" in columns for columns in checkpointed)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltwatch.operators.sequence import arrange, derive, drop_blocks, with_running
+from voltwatch.operators.sequence import arrange, with_running
 
 KEY = ["vin"]
 ORDER = ["ctime", "seq"]
@@ -35,21 +35,23 @@ def usable_probes(probes="probetemperatures"):
 
 def fill_sensor_arrays(frames: DataFrame) -> DataFrame:
     """Unusable cell or probe arrays take the vehicle's latest earlier usable
-    ones; frames with an unusable array and no earlier usable one drop."""
-    seq = arrange(frames.where(F.col("ctime").isNotNull()), KEY, ORDER, "ctime")
-    cells_ok = F.coalesce(usable_cells(), F.lit(False))
-    probes_ok = F.coalesce(usable_probes(), F.lit(False))
-    run = with_running(derive(seq, {"_cells_ok": cells_ok, "_probes_ok": probes_ok}), KEY, ORDER, {
-        "_prev_cells": ("last_before", F.when(F.col("_cells_ok"), F.col("cellvoltages"))),
-        "_prev_probes": ("last_before", F.when(F.col("_probes_ok"), F.col("probetemperatures"))),
-    })
-    filled = run.withColumns({
-        "cellvoltages": F.when(F.col("_cells_ok"), F.col("cellvoltages")).otherwise(F.col("_prev_cells")),
-        "probetemperatures": F.when(F.col("_probes_ok"), F.col("probetemperatures")
-                                    ).otherwise(F.col("_prev_probes")),
-    })
-    kept = filled.where(F.col("cellvoltages").isNotNull() & F.col("probetemperatures").isNotNull())
-    return drop_blocks(kept).drop("_cells_ok", "_probes_ok", "_prev_cells", "_prev_probes", "rn")
+    ones; frames with an unusable array and no earlier usable one drop.
+
+    The ordered window only finds which frame gives its array.  The arrays
+    themselves are fetched by ``seq``, for the frames that lack one.
+    """
+    frames = frames.where(F.col("ctime").isNotNull())
+    cells, probes = (frames.where(usable()).select(F.col("seq").alias(giver), array) for usable, giver, array in (
+        (usable_cells, "_cells_from", "cellvoltages"), (usable_probes, "_probes_from", "probetemperatures")))
+    marks = frames.select("seq", "vin", "ctime", F.when(usable_cells(), F.col("seq")).alias("_own_cells"),
+                          F.when(usable_probes(), F.col("seq")).alias("_own_probes"))
+    givers = with_running(arrange(marks, KEY, ORDER, "ctime"), KEY, ORDER, {
+        "_cells_from": ("last", F.col("_own_cells")), "_probes_from": ("last", F.col("_own_probes"))})
+    lacking = givers.where(F.col("_own_cells").isNull() | F.col("_own_probes").isNull()).select(
+        "seq", "_cells_from", "_probes_from")
+    filled = (frames.drop("cellvoltages", "probetemperatures").join(lacking, "seq")
+              .join(cells, "_cells_from").join(probes, "_probes_from").select(frames.columns))
+    return frames.where(usable_cells() & usable_probes()).unionByName(filled).dropDuplicates(["seq"])
 
 
 # ------------------------------------------------------------ cleaning fold

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voltwatch.operators import cleaning as cl
 from voltwatch.operators.frames import with_event_time, with_routing
-from voltwatch.plans.common import CLOCK
+from voltwatch.plans.common import CLOCK, SQL_EVENT_TIME
 from voltwatch.session import checkpoint_root, run_folder, ship_with_tasks
 from voltwatch.sources.tables import frames
 
@@ -25,6 +25,21 @@ def fill_sensor_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", "vin", "cellvoltages", "probetemperatures")
 
 
+FILL_SENSOR_ARRAYS_SQL = f"""
+with clocked as (
+  select distinct seq, vin, {SQL_EVENT_TIME} as ctime, cellvoltages, probetemperatures from frames
+), marked as (
+  select *, case when len(cellvoltages) > 0 and list_min(cellvoltages) <> 0 and list_max(cellvoltages) <> 0 then cellvoltages end as cells,
+         case when len(probetemperatures) > 0 and list_max(probetemperatures) <> 0 then probetemperatures end as probes
+  from clocked where ctime is not null
+), filled as (
+  select seq, vin, last_value(cells ignore nulls) over w as cellvoltages, last_value(probes ignore nulls) over w as probetemperatures
+  from marked window w as (partition by vin order by ctime, seq rows between unbounded preceding and current row)
+)
+select * from filled where cellvoltages is not null and probetemperatures is not null
+"""
+
+
 def _fold_slice(part: DataFrame, state: DataFrame, years: tuple[int, ...]) -> DataFrame:
     """Cleans one time slice: each vehicle's frames folded from its carried
     state; emits cleaned rows and, per vehicle, the new state row."""
