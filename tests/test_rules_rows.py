@@ -45,7 +45,7 @@ def _history(spark, vmax_values, badness=None):
               "insulationresistance long, socjump boolean, sochigh boolean, batteryhightemperature boolean, "
               "insulation boolean, longitude long, latitude long")
     df = spark.createDataFrame(rows, schema).withColumns({"volt_ok": F.lit(True), "temp_ok": F.lit(True)})
-    return hx.vehicle_history(df, bucket_seconds=60, block_rows=3)
+    return hx.vehicle_history(df, tasks=10)
 
 
 def test_collection_fault_counts_within_blocks_of_twenty(spark):

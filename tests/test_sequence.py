@@ -62,12 +62,12 @@ def _clean(v):
 import pytest
 
 
-@pytest.mark.parametrize("block_rows", [7, 100_000])
-def test_block_split_windows_match_plain_windows(spark, block_rows):
+@pytest.mark.parametrize("tasks", [1, 70])
+def test_block_split_windows_match_plain_windows(spark, tasks):
     from pyspark.sql import functions as F
     rows = _rows(7)
     df = spark.createDataFrame(rows, "vin string, ctime long, seq long, val long")
-    arranged = arrange(df, ["vin"], ORDER, "ctime", bucket_seconds=600, block_rows=block_rows)
+    arranged = arrange(df, ["vin"], ORDER, tasks)
     got = with_neighbours(arranged, ["vin"], ORDER, {"lag2": ("val", -2), "lead3": ("val", 3)})
     got = with_running(got, ["vin"], ORDER, {
         "last": ("last", F.col("val")), "last_before": ("last_before", F.col("val")),
@@ -91,7 +91,7 @@ def test_history_on_real_frames_is_the_same_with_tiny_blocks(spark, data_root):
     frames = f5_frames(spark, base).where("ctime IS NOT NULL")
     cols = ["seq", "rn", "dt", "prev_seq", "prev_soc", "prev_totalvoltage", "prev_badness", "last_valid_rn"]
     whole = hx.vehicle_history(frames).select(*cols)
-    split = hx.vehicle_history(frames, bucket_seconds=600, block_rows=40).select(*cols)
+    split = hx.vehicle_history(frames, tasks=100).select(*cols)
     assert sorted(whole.collect()) == sorted(split.collect())
 
 
@@ -103,5 +103,12 @@ def test_trip_assignment_on_real_frames_is_the_same_with_tiny_blocks(spark, data
     rows = trip_rows(spark, os.path.join(data_root, "sf0.01"))
     cols = ["seq", "rn", "charge_state", "is_end", "end_time", "prev_end"]
     whole = assign_trips(rows).select(*cols)
-    split = assign_trips(rows, bucket_seconds=600, block_rows=40).select(*cols)
+    split = assign_trips(rows, tasks=100).select(*cols)
     assert sorted(whole.collect()) == sorted(split.collect())
+
+
+def test_a_clock_that_stands_still_spreads_over_blocks(spark):
+    from voltwatch.operators.sequence import BLOCK, split
+    df = spark.range(4000).selectExpr("if(id % 4 = 0, concat('V', id), 'stuck') as vin", "1000L as ctime", "id as seq")
+    sizes = [r["count"] for r in split(df, ["vin"], ORDER, tasks=20).where("vin = 'stuck'").groupBy(BLOCK).count().collect()]
+    assert len(sizes) == 15 and sum(sizes) == 3000 and max(sizes) < 3 * 4000 / 20

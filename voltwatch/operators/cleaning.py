@@ -45,7 +45,7 @@ def fill_sensor_arrays(frames: DataFrame) -> DataFrame:
         (usable_cells, "_cells_from", "cellvoltages"), (usable_probes, "_probes_from", "probetemperatures")))
     marks = frames.select("seq", "vin", "ctime", F.when(usable_cells(), F.col("seq")).alias("_own_cells"),
                           F.when(usable_probes(), F.col("seq")).alias("_own_probes"))
-    givers = with_running(arrange(marks, KEY, ORDER, "ctime"), KEY, ORDER, {
+    givers = with_running(arrange(marks, KEY, ORDER), KEY, ORDER, {
         "_cells_from": ("last", F.col("_own_cells")), "_probes_from": ("last", F.col("_own_probes"))})
     lacking = givers.where(F.col("_own_cells").isNull() | F.col("_own_probes").isNull()).select(
         "seq", "_cells_from", "_probes_from")

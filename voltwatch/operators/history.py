@@ -63,20 +63,14 @@ def insulation_badness() -> Column:
     return low_v
 
 
-def vehicle_history(frames: DataFrame, bucket_seconds: int | None = None,
-                    block_rows: int | None = None, checkpoint: bool = True) -> DataFrame:
+def vehicle_history(frames: DataFrame, tasks: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Each frame with ``rn``, ``dt`` and the previous frame's values.
 
     ``frames`` must carry ``ctime`` (non-null) and the columns that the rules
     asked for read (``RULE_INPUTS``); the others' are null in the result.
     Repeated copies of a frame are kept once.
     """
-    opts = {}
-    if bucket_seconds:
-        opts["bucket_seconds"] = bucket_seconds
-    if block_rows:
-        opts["block_rows"] = block_rows
-    arranged = arrange(frames, KEY, ORDER, "ctime", checkpoint=checkpoint, **opts)
+    arranged = arrange(frames, KEY, ORDER, tasks, checkpoint=checkpoint)
     previous = {"prev_ctime": "ctime", "prev_seq": "seq", "prev_soc": "soc", "prev_totalvoltage": "totalvoltage",
                 "prev_maxtemperature": "maxtemperature"}
     neighbours = {name: (c, -1) for name, c in previous.items() if c in frames.columns}

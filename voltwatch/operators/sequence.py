@@ -6,13 +6,12 @@ a vehicle's whole history into one task: a test terminal or a replaying
 gateway that sends a third of all frames would then sort a third of the data
 on one core.
 
-Here a pre-aggregation that reads only the key and the clock finds the
-*long* keys (more than ``block_rows`` rows) and, within them, the hot hours.
-Both lists have at most ``total_rows / block_rows`` entries, which is what
-makes broadcasting them safe.  A long key's history is cut into *blocks*:
-one per hour, and hot hours are split further into equal time slices; every
-other key is a single block.  Windows then run inside blocks, in parallel,
-and two small corrections make the results exact:
+Here the history of a key that holds more than ``SKEW`` tasks' even share of
+the rows is cut into *blocks* of about one share each.  The cuts are sampled
+from the rows' whole order, so even frames that all carry the same time
+spread over several tasks; every other key is a single block.  Windows then
+run inside blocks, in parallel, and two small corrections make the results
+exact:
 
 * positions and running values (sums, last non-null value, ...) carry in
   from earlier blocks through a per-block summary, a table with one row per
@@ -20,11 +19,10 @@ and two small corrections make the results exact:
 * the few rows at block edges get their neighbours through an equi-join on
   (key, position), which is evenly spread because positions are unique.
 
-When no key is long, every key is one block and both corrections are
-skipped: the plan is then a plain per-key window.  Callers get plain columns
-(``rn``, lag/lead values, running values) and never see the blocks.  All
-columns this module adds start with ``_`` except the outputs the caller
-names.
+When every key is a single block there is nothing to correct and the plan is
+a plain per-key window.  Callers get plain columns (``rn``, lag/lead values,
+running values) and never see the blocks.  All columns this module adds start
+with ``_`` except the outputs the caller names.
 """
 
 from __future__ import annotations
@@ -32,17 +30,17 @@ from __future__ import annotations
 import weakref
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwatch.session import checkpoint_root
 
-BUCKET_SECONDS = 3600
-BLOCK_ROWS = 200_000
-_SUBS = 1_000_000
+#: A key is cut when it holds more rows than this many tasks would with all rows spread evenly.
+SKEW = 2
+#: Rows sampled for each block when the cuts are chosen.
+SAMPLED = 64
 
-_BLK = "_blk"
+BLOCK = "_blk"
 _IDX = "_i"
 _CNT = "_c"
 
@@ -51,80 +49,92 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def arrange(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: str,
-            bucket_seconds: int = BUCKET_SECONDS, block_rows: int = BLOCK_ROWS,
-            distinct: bool = True, checkpoint: bool = True) -> DataFrame:
-    """Assigns blocks and global 1-based positions ``rn`` within ``key``.
+def _cuts(df: DataFrame, key: list[str], order: Sequence[str], rows: int, tasks: int) -> DataFrame:
+    """For each key to cut, the sorted ``_cuts`` at which its later blocks start.
 
-    ``order`` must make rows unique within a key (end it with ``seq``) and
-    start with ``time_col``, a non-null epoch-seconds column.  With
-    ``distinct``, rows repeated with the same key and order (re-loaded
-    copies) are kept once; that happens inside the block shuffle, which the
-    windows need anyway, so it costs no extra exchange.
+    At most ``tasks / SKEW`` keys are cut, at fewer than 2 * ``tasks`` places
+    in all, which bounds the result whatever the number of rows.
+    """
+    big = (df.where(F.expr(" and ".join(f"{k} is not null" for k in key))).groupBy(*key).count()
+           .where(F.col("count") * tasks > SKEW * rows)
+           .select(*key, F.ceil(F.col("count") * tasks / rows).cast("int").alias("_blocks")))
+    one_in = max(1, rows // (tasks * SAMPLED))
+    sampled = (df.where(F.pmod(F.xxhash64(*key, *order), F.lit(one_in)) == 0)
+               .join(F.broadcast(big), key)
+               .groupBy(*key, "_blocks").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_seen")))
+    blocks = F.least("_blocks", F.size("_seen"))
+    starts = F.transform(F.sequence(F.lit(1), blocks - 1), lambda i: F.get(
+        F.col("_seen"), F.floor(i.cast("long") * F.size("_seen") / blocks).cast("int")))
+    return sampled.where(blocks > 1).select(*key, F.array_distinct(starts).alias("_cuts"))
+
+
+def _block_of(row: Column, tasks: int) -> Column:
+    """How many of the key's ``_cuts`` lie at or before ``row``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(tasks.bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= F.size("_cuts")) & (F.get(F.col("_cuts"), at + step - 1) <= row), at + step).otherwise(at))
+    return F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(found)
+
+
+def split(df: DataFrame, key: Sequence[str], order: Sequence[str], tasks: int | None = None,
+          distinct: bool = True, checkpoint: bool = True) -> DataFrame:
+    """Rows with the number of their block, ``_blk``, which ascends in ``order``.
+
+    ``tasks`` is the number of tasks to spread the rows over, by default
+    ``spark.sql.shuffle.partitions``.  With ``distinct``, rows repeated with
+    the same key and order (re-loaded copies) are kept once; that happens
+    inside the block shuffle, which the windows need anyway.  Rows without a
+    key stay together in one block.
 
     With ``checkpoint`` the (already narrow) input is written to the shared
-    checkpoint folder first: the block pre-aggregation and the block shuffle
-    both read it instead of recomputing the rules that produced it, a lost
-    executor does not send the job back to the raw frames, and the
-    optimizer does not re-plan those rule expressions once per branch of
-    the block-edge joins.  The block shuffle itself happens once, after the
-    checkpoint, and every later window and block join reuses it.
+    checkpoint folder first, so that sizing, sampling and the windows don't
+    repeat the rules that produced it and a lost executor doesn't send the
+    job back to the raw frames.  Pass False for input that is stored already.
     """
     key = list(key)
     if checkpoint:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    coarse = F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long")
-    counted = (df.select(*_cols(key), coarse.alias("_coarse"))
-               .groupBy(*key, "_coarse").count())
-    # Keys with more than block_rows rows are "long": their history is cut
-    # into hour blocks.  Both tables below hold at most rows / block_rows
-    # entries, which bounds what is broadcast.
-    long_keys = (counted.groupBy(*key).agg(F.sum("count").alias("_n"))
-                 .where(F.col("_n") > block_rows).select(*key, F.lit(True).alias("_long")))
-    one_block = long_keys.isEmpty()
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, largest = df.groupBy(*key).count().agg(F.sum("count"), F.max("count")).first()
+    one_block = not rows or largest * tasks <= SKEW * rows
     if one_block:
-        blocked = df.withColumn(_BLK, F.lit(0).cast("long"))
+        blocked = df.withColumn(BLOCK, F.lit(0))
     else:
-        hot = (counted.where(F.col("count") > block_rows)
-               .select(*key, "_coarse",
-                       F.ceil(F.col("count") / F.lit(block_rows)).cast("long").alias("_splits")))
-        slice_no = F.floor((F.col(time_col) - F.col("_coarse") * bucket_seconds)
-                           * F.col("_splits") / F.lit(bucket_seconds)).cast("long")
-        blocked = (df.withColumn("_coarse", coarse)
-                   .join(F.broadcast(long_keys), key, "left")
-                   .join(F.broadcast(hot), [*key, "_coarse"], "left")
-                   .withColumn(_BLK, F.when(F.col("_long").isNull(), F.lit(0).cast("long")).otherwise(
-                       F.col("_coarse") * _SUBS
-                       + F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(slice_no)))
-                   .drop("_coarse", "_splits", "_long"))
+        checkpoint_root(df.sparkSession)
+        cuts = _cuts(df, key, order, rows, tasks).checkpoint(eager=True)
+        blocked = (df.join(F.broadcast(cuts), key, "left")
+                   .withColumn(BLOCK, _block_of(F.struct(*order), tasks)).drop("_cuts"))
     if distinct:
-        blocked = (blocked.repartition(*_cols(key), F.col(_BLK))
-                   .dropDuplicates([*key, _BLK, *order]))
+        blocked = (blocked.repartition(*_cols(key), F.col(BLOCK))
+                   .dropDuplicates([*key, BLOCK, *order]))
+    return _mark(blocked, one_block)
 
-    in_block = Window.partitionBy(*key, _BLK).orderBy(*_cols(order))
-    whole_block = Window.partitionBy(*key, _BLK)
+
+def arrange(df: DataFrame, key: Sequence[str], order: Sequence[str], tasks: int | None = None,
+            distinct: bool = True, checkpoint: bool = True) -> DataFrame:
+    """Assigns blocks (see ``split``) and global 1-based positions ``rn``
+    within ``key``.  ``order`` must make rows unique within a key, so end it
+    with ``seq``.
+    """
+    key = list(key)
+    blocked = split(df, key, order, tasks, distinct, checkpoint)
+    in_block = Window.partitionBy(*key, BLOCK).orderBy(*_cols(order))
+    whole_block = Window.partitionBy(*key, BLOCK)
     numbered = blocked.withColumns({
         _IDX: F.row_number().over(in_block).cast("long"),
         _CNT: F.count(F.lit(1)).over(whole_block),
     })
-    if one_block:
-        out = numbered.withColumn("rn", F.col(_IDX))
-    else:
-        blocks = (numbered.where(F.col(_IDX) == 1).select(*key, _BLK, _CNT)
-                  .withColumn("_before", F.coalesce(
-                      F.sum(_CNT).over(Window.partitionBy(*key).orderBy(_BLK)
-                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-        out = (numbered.join(blocks.select(*key, _BLK, "_before"), [*key, _BLK])
-               .withColumn("rn", F.col("_before") + F.col(_IDX))
-               .drop("_before"))
+    if is_one_block(blocked):
+        return _mark(numbered.withColumn("rn", F.col(_IDX)), True)
+    blocks = (numbered.where(F.col(_IDX) == 1).select(*key, BLOCK, _CNT)
+              .withColumn("_before", F.sum(_CNT).over(
+                  Window.partitionBy(*key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1))))
     # The edge patches and block summaries read the arranged rows several
-    # times; keeping them (memory, spilling to disk) makes that one block
-    # shuffle instead of one per reader.  A lost block is rebuilt from the
-    # checkpointed input.
-    if checkpoint:
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    return _mark(out, one_block)
+    # times; written once, they need one block shuffle instead of one per reader.
+    return (numbered.join(blocks.select(*key, BLOCK, "_before"), [*key, BLOCK], "left")
+            .withColumn("rn", F.coalesce("_before", F.lit(0)) + F.col(_IDX))
+            .drop("_before").checkpoint(eager=True))
 
 
 # Arranged frames in which every key is a single block.  Windows over them
@@ -139,7 +149,7 @@ def _mark(df: DataFrame, one_block: bool) -> DataFrame:
     return df
 
 
-def _is_one_block(df: DataFrame) -> bool:
+def is_one_block(df: DataFrame) -> bool:
     return df in _ONE_BLOCK
 
 
@@ -149,7 +159,7 @@ def derive(arranged: DataFrame, columns: dict[str, Column], drop: Sequence[str]
     out = arranged.withColumns(columns)
     if drop:
         out = out.drop(*drop)
-    return _mark(out, _is_one_block(arranged))
+    return _mark(out, is_one_block(arranged))
 
 
 def with_neighbours(arranged: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -166,14 +176,14 @@ def with_neighbours(arranged: DataFrame, key: Sequence[str], order: Sequence[str
     back = max([-o for _, o in specs.values() if o < 0], default=0)
     ahead = max([o for _, o in specs.values() if o > 0], default=0)
     reach = max(back, ahead)
-    in_block = Window.partitionBy(*key, _BLK).orderBy(*_cols(order))
+    in_block = Window.partitionBy(*key, BLOCK).orderBy(*_cols(order))
 
     def shifted(col: Column, off: int) -> Column:
         return F.lag(col, -off).over(in_block) if off < 0 else F.lead(col, off).over(in_block)
 
     out = arranged.withColumns({name: shifted(values[name], off) for name, (_, off) in specs.items()})
-    if reach == 0 or _is_one_block(arranged):
-        return _mark(out, _is_one_block(arranged))
+    if reach == 0 or is_one_block(arranged):
+        return _mark(out, is_one_block(arranged))
 
     near_edge = (F.col(_IDX) <= reach) | (F.col(_CNT) - F.col(_IDX) < reach)
     sources = arranged.where(near_edge).select(
@@ -184,22 +194,22 @@ def with_neighbours(arranged: DataFrame, key: Sequence[str], order: Sequence[str
     # looked up; a target outside lies within ``reach`` rows of its own
     # block's edge, so ``sources`` holds it.
     needs = (arranged.where((F.col(_IDX) <= back) | (F.col(_CNT) - F.col(_IDX) < ahead))
-             .select(*_cols(key), _BLK, _IDX, _CNT, "rn",
+             .select(*_cols(key), BLOCK, _IDX, _CNT, "rn",
                      F.explode(F.array(*[F.lit(o) for o in offsets])).alias("_off"))
              .where((F.col(_IDX) + F.col("_off") < 1)
                     | (F.col(_IDX) + F.col("_off") > F.col(_CNT))))
     matched = needs.join(
         sources, [*[needs[k] == sources[k] for k in key],
                   sources["_src_rn"] == needs["rn"] + needs["_off"]], "left"
-    ).select(*[needs[k] for k in key], _BLK, _IDX, "_off",
+    ).select(*[needs[k] for k in key], BLOCK, _IDX, "_off",
              *[F.col(f"_v_{name}") for name in specs])
     # One small array of (index, offset, values) per block, joined on
     # (key, block): the same keys as the window's exchange, so the arranged
     # rows are not shuffled again; only edge rows look into the array.
-    patch = matched.groupBy(*key, _BLK).agg(F.collect_list(F.struct(
+    patch = matched.groupBy(*key, BLOCK).agg(F.collect_list(F.struct(
         F.col(_IDX).alias("i"), F.col("_off").alias("o"),
         *[F.col(f"_v_{name}").alias(f"v_{name}") for name in specs])).alias("_patch"))
-    patched = out.join(patch, [*key, _BLK], "left")
+    patched = out.join(patch, [*key, BLOCK], "left")
     edge = (F.col(_IDX) <= back) | (F.col(_CNT) - F.col(_IDX) < ahead)
     def matches(off: int):
         return lambda p: (p["i"] == F.col(_IDX)) & (p["o"] == off)
@@ -232,14 +242,14 @@ def with_running(arranged: DataFrame, key: Sequence[str], order: Sequence[str],
     unknown = {kind for kind, _ in specs.values()} - _KINDS
     if unknown:
         raise ValueError(f"unknown running kinds: {sorted(unknown)}")
-    w = Window.partitionBy(*key, _BLK).orderBy(*_cols(order))
+    w = Window.partitionBy(*key, BLOCK).orderBy(*_cols(order))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     onward = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
 
     staged = arranged.withColumns({f"_x_{n}": e for n, (_, e) in specs.items()})
     inner, summary, carry = {}, [], {}
-    by_block = Window.partitionBy(*key).orderBy(_BLK)
+    by_block = Window.partitionBy(*key).orderBy(BLOCK)
     prior = by_block.rowsBetween(Window.unboundedPreceding, -1)
     later = by_block.rowsBetween(1, Window.unboundedFollowing)
     for name, (kind, _) in specs.items():
@@ -262,16 +272,16 @@ def with_running(arranged: DataFrame, key: Sequence[str], order: Sequence[str],
             summary.append(F.max(x).alias(f"_s_{name}"))
             carry[name] = F.max(s).over(prior)
 
-    if _is_one_block(arranged):
+    if is_one_block(arranged):
         # One block per key: nothing carries in from other blocks.
         single = staged.withColumns({
             name: (F.coalesce(e, F.lit(0)) if specs[name][0] == "sum" else e) for name, e in inner.items()})
         return _mark(single.drop(*[f"_x_{n}" for n in specs]), True)
-    blocks = (staged.groupBy(*key, _BLK).agg(*summary)
-              .select(*_cols(key), F.col(_BLK),
+    blocks = (staged.groupBy(*key, BLOCK).agg(*summary)
+              .select(*_cols(key), F.col(BLOCK),
                       *[carry[n].alias(f"_k_{n}") for n in specs]))
     scanned = staged.withColumns({f"_in_{n}": e for n, e in inner.items()})
-    joined = scanned.join(blocks, [*key, _BLK], "left")
+    joined = scanned.join(blocks, [*key, BLOCK], "left")
     results = {}
     for name, (kind, _) in specs.items():
         i, k = F.col(f"_in_{name}"), F.col(f"_k_{name}")
@@ -287,4 +297,4 @@ def with_running(arranged: DataFrame, key: Sequence[str], order: Sequence[str],
 
 def drop_blocks(df: DataFrame) -> DataFrame:
     """Removes the block bookkeeping columns."""
-    return df.drop(_BLK, _IDX, _CNT)
+    return df.drop(BLOCK, _IDX, _CNT)

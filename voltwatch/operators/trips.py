@@ -30,12 +30,12 @@ def trip_input(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vin").isNotNull() & F.col("ctime").isNotNull() & (F.col("ctime") > 0))
 
 
-def with_despiked_state(rows: DataFrame, **blocks) -> DataFrame:
+def with_despiked_state(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Arranges rows per vehicle and adds ``state`` (raw charge state) and
     ``charge_state``: a frame whose two neighbours agree with each other,
-    and differ from its own non-null state, takes their state.  ``blocks``
-    passes ``bucket_seconds`` / ``block_rows`` to the arrangement."""
-    seq = arrange(rows.withColumn("state", charge_state("chargestatus")), KEY, ORDER, "ctime", **blocks)
+    and differ from its own non-null state, takes their state.  ``tasks`` is
+    the number of tasks to spread the rows over."""
+    seq = arrange(rows.withColumn("state", charge_state("chargestatus")), KEY, ORDER, tasks)
     seq = with_neighbours(seq, KEY, ORDER, {
         "_prev_state": ("state", -1), "_next_state": ("state", 1), "_next_rn": ("rn", 1)})
     both = (F.col("rn") > 1) & F.col("_next_rn").isNotNull()
@@ -72,9 +72,9 @@ def with_trip_ends(seq: DataFrame, gap: int = TRIP_GAP_SECONDS) -> DataFrame:
     }).drop("_next_cs", "_prev_1", "_prev_2", "_prev_n", "_tie_end", "_next_end", "_prev_end", "_next_rn")
 
 
-def assign_trips(rows: DataFrame, gap: int = TRIP_GAP_SECONDS, **blocks) -> DataFrame:
+def assign_trips(rows: DataFrame, gap: int = TRIP_GAP_SECONDS, tasks: int | None = None) -> DataFrame:
     """Each usable row with its despiked state, trip end and end flag."""
-    return drop_blocks(with_trip_ends(with_despiked_state(trip_input(rows), **blocks), gap))
+    return drop_blocks(with_trip_ends(with_despiked_state(trip_input(rows), tasks), gap))
 
 
 def trip_end_rows(assigned: DataFrame) -> DataFrame:

@@ -241,7 +241,7 @@ def alarm_episodes(spark: SparkSession, tables_dir: str, gap: int = EPISODE_GAP_
     ``gap`` seconds or more after the one before opens a new one.  The place
     is that of the first alarm."""
     order = ["start_time", "seq"]
-    rows = arrange(confirmed_alarms(spark, tables_dir), db.KEY, order, "start_time")
+    rows = arrange(confirmed_alarms(spark, tables_dir), db.KEY, order)
     rows = with_neighbours(rows, db.KEY, order, {"before": ("start_time", -1)})
     opens = F.col("before").isNull() | (F.col("start_time") - F.col("before") >= gap)
     rows = with_running(rows, db.KEY, order, {"episode": ("last", F.when(opens, F.col("rn")))})

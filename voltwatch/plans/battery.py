@@ -28,7 +28,7 @@ def battery_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = with_event_time(frames(spark, tables_dir).select("seq", "vin", *CLOCK, "chargestatus", "soc", "current"))
     rows = rows.dropna(subset=["ctime", "chargestatus", "soc", "current"]).select(
         "seq", "vin", "ctime", "soc", "current", (charge_state() == CHARGING).alias("charging"))
-    near = with_neighbours(arrange(rows, KEY, ORDER, "ctime"), KEY, ORDER, {
+    near = with_neighbours(arrange(rows, KEY, ORDER), KEY, ORDER, {
         "before": ("ctime", -1), "charging_before": ("charging", -1),
         "after": ("ctime", 1), "charging_after": ("charging", 1), "current_after": ("current", 1)})
     goes_on = F.col("charging_before") & (F.col("ctime") - F.col("before") < RUN_GAP_SECONDS)

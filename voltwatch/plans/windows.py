@@ -28,7 +28,7 @@ def clocked_frames(spark: SparkSession, tables_dir: str, columns: list[str]) ->
 
 def frame_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous charge level (0 for the first frame) and the level two frames ahead."""
-    seq = arrange(clocked_frames(spark, tables_dir, ["soc"]), KEY, ORDER, "ctime")
+    seq = arrange(clocked_frames(spark, tables_dir, ["soc"]), KEY, ORDER)
     out = with_neighbours(seq, KEY, ORDER, {"prev_soc": ("soc", -1), "soc_ahead2": ("soc", 2)})
     return drop_blocks(out).select(
         "seq", "vin", F.when(F.col("rn") == 1, F.lit(0).cast("long")).otherwise(F.col("prev_soc")).alias("prev_soc"),
@@ -37,7 +37,7 @@ def frame_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_frame_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current statistics over each frame and the vehicle's next two frames."""
-    seq = arrange(clocked_frames(spark, tables_dir, ["current"]), KEY, ORDER, "ctime")
+    seq = arrange(clocked_frames(spark, tables_dir, ["current"]), KEY, ORDER)
     out = drop_blocks(with_neighbours(seq, KEY, ORDER, {"_c1": ("current", 1), "_c2": ("current", 2)}))
     currents = F.filter(F.array("current", "_c1", "_c2"), lambda x: x.isNotNull())
     staged = out.select("seq", "vin", currents.alias("currents"))
@@ -66,7 +66,7 @@ def running_window_300s(spark: SparkSession, tables_dir: str, horizon: int = RUN
     probes = real.select("vin", "seq", (F.col("ctime") + horizon).alias("_t"),
                          F.lit(1).alias("_probe"), F.lit(None).cast("long").alias("current"))
     order = ["_t", "_probe", "seq"]
-    seq = arrange(rows.unionByName(probes), KEY, order, "_t", distinct=False)
+    seq = arrange(rows.unionByName(probes), KEY, order, distinct=False)
     run = with_running(seq, KEY, order, {
         "n_frames": ("sum", (F.col("_probe") == 0).cast("long")),
         "_n_cur": ("sum", F.col("current").isNotNull().cast("long")),
