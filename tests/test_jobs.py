@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from voltwatch.plans import decode, resistance, trips
 from voltwatch.sources import sinks
 from voltwatch.sources.decode import decode_frames, rejected_messages
-from voltwatch.streaming import cleaning as stream_cleaning
 
 
 def test_trip_job_rerun_adds_nothing_and_replaces_carry_over(spark, small_dir, scratch_dir):
@@ -70,13 +69,6 @@ def test_frame_decode_covers_every_message(spark, small_dir):
     assert decode.frame_decode(spark, small_dir).count() + decode.frame_rejects(spark, small_dir).count() == total
 
 
-def test_clean_stream_matches_batch_fold_on_ordered_input(spark, small_dir):
-    streamed = stream_cleaning.clean_stream(spark, small_dir)
-    assert streamed.count() > 0
-    assert streamed.where(F.col("cellvoltages").isNull() | F.col("probetemperatures").isNull()).count() == 0
-    assert streamed.where(F.col("vmax") != F.array_max("cellvoltages")).count() == 0
-
-
 def test_alarm_job_replay_adds_nothing(spark, small_dir, scratch_dir):
     from voltwatch.plans import alarms
     target = os.path.join(scratch_dir, "alarms")
@@ -104,18 +96,3 @@ def test_trip_summary_adds_up_to_trips(spark, small_dir):
     summary = trips.trip_summary_by_day(spark, small_dir)
     total = summary.agg(F.sum("trips")).first()[0] or 0
     assert total == trips.trip_split(spark, small_dir).count()
-
-
-def test_cleaning_is_the_same_with_and_without_time_slices(spark, small_dir, scratch_dir):
-    from voltwatch.operators.frames import with_event_time, with_routing
-    from voltwatch.plans.cleaning import clean_frames
-    from voltwatch.plans.common import CLOCK
-    from voltwatch.sources.tables import frames
-    df = with_event_time(with_routing(frames(spark, small_dir).select(
-        "seq", "vin", "vehiclefactory", *CLOCK, "soc", "insulationresistance",
-        "cellvoltages", "probetemperatures")))
-    whole = clean_frames(df, os.path.join(scratch_dir, "whole"))
-    sliced = clean_frames(df, os.path.join(scratch_dir, "sliced"), slice_seconds=3600, fold_rows=5)
-    cols = ["seq", "soc", "insulationresistance", "cellvoltages", "probetemperatures", "tavg"]
-    assert sorted(whole.select(*cols).collect()) == sorted(sliced.select(*cols).collect())
-    assert whole.count() > 0

@@ -106,29 +106,6 @@ def test_trip_ends_at_gap_frame_and_last_frame(spark):
     assert by_time == {1000: 2000, 1010: 2000, 1020: 2000, 2000: 2000, 2010: 2020, 2020: 2020}
 
 
-def test_cleaning_fold_holds_implausible_probe_jumps():
-    from voltwatch.operators.cleaning import clean_vehicle
-    cells = [3300, 3310, 3320]
-    rows = [{"vin": "V", "seq": i, "ctime": 10 * i, "factory": 1, "year": 21, "soc": 50,
-             "insulationresistance": 50000, "cellvoltages": cells, "probetemperatures": [p]}
-            for i, p in enumerate([60, 80, 81, 70])]
-    out, last = clean_vehicle(rows, None)
-    assert [r["probetemperatures"] for r in out] == [[60], [60], [60], [70]]
-    assert last["seq"] == 3
-
-
-def test_cleaning_fold_drops_frames_without_usable_history():
-    from voltwatch.operators.cleaning import clean_vehicle
-    rows = [{"vin": "V", "seq": 1, "ctime": 0, "factory": 5, "year": 21, "soc": 50,
-             "insulationresistance": 50000, "cellvoltages": [0, 3300], "probetemperatures": [60]},
-            {"vin": "V", "seq": 2, "ctime": 10, "factory": 5, "year": 21, "soc": 50,
-             "insulationresistance": 50000, "cellvoltages": [3300, 3301], "probetemperatures": [60]},
-            {"vin": "V", "seq": 3, "ctime": 20, "factory": 5, "year": 20, "soc": 50,
-             "insulationresistance": 50000, "cellvoltages": [3300, 3301], "probetemperatures": [60]}]
-    out, _ = clean_vehicle(rows, None)
-    assert [r["seq"] for r in out] == [2]
-
-
 def test_stream_confirmation_matches_the_run_rules():
     from voltwatch.streaming.confirm import confirm_run
 

@@ -4,9 +4,8 @@ Two kinds of repair exist.  Filling lost sensor arrays only needs the last
 *usable* array before a frame, a running value that the block-split
 sequence windows compute exactly and in parallel.  The full cleaning fold
 also holds implausible jumps against the last *repaired* frame, which is a
-true recurrence; it runs as a per-vehicle fold over one time slice at a
-time, with the last accepted frame carried between slices as a small state
-table, the same state the streaming form keeps.
+true recurrence; it runs as a fold over each vehicle's frames, whose state is
+the last accepted frame, the same that the streaming form keeps.
 """
 
 from __future__ import annotations

@@ -5,17 +5,17 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltwatch.operators import cleaning as cl
+from voltwatch.operators.cleaning import fold_group
 from voltwatch.operators.frames import with_event_time, with_routing
+from voltwatch.operators.sequence import BLOCK, is_one_block, split
 from voltwatch.plans.common import CLOCK, SQL_EVENT_TIME
-from voltwatch.session import checkpoint_root, run_folder, ship_with_tasks
+from voltwatch.session import run_folder, ship_with_tasks
 from voltwatch.sources.tables import frames
 
-SLICE_SECONDS = 86400
-
 
 def fill_sensor_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lost cell and probe arrays replaced by the latest earlier usable ones."""
@@ -40,81 +40,64 @@ select * from filled where cellvoltages is not null and probetemperatures is not
 """
 
 
-def _fold_slice(part: DataFrame, state: DataFrame, years: tuple[int, ...]) -> DataFrame:
-    """Cleans one time slice: each vehicle's frames folded from its carried
-    state; emits cleaned rows and, per vehicle, the new state row."""
-    ship_with_tasks()
-    out_schema = cl.CLEAN_SCHEMA + ", _state string"
-    cols = [c.split()[0] for c in cl.CLEAN_SCHEMA.split(", ")]
-
-    def fold(rows: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
-        prev = carried["state"].iloc[0] if len(carried) else None
-        if len(rows) == 0:
-            vin = carried["vin"].iloc[0]
-            return pd.DataFrame([{**{c: None for c in cols}, "vin": vin, "_state": prev}])
-        cleaned, last = cl.fold_group(rows, prev, years)
-        vin = rows["vin"].iloc[0]
-        marker = {**{c: None for c in cols}, "vin": vin, "_state": json.dumps(last) if last else prev}
-        return pd.DataFrame([*({**r, "_state": None} for r in cleaned), marker],
-                            columns=[*cols, "_state"])
+def _fold_blocks(rows: DataFrame, entries: DataFrame, years: tuple[int, ...]) -> DataFrame:
+    """Folds each block of a vehicle's frames from the frame accepted before it.
 
-    return part.groupBy("vin").cogroup(state.groupBy("vin")).applyInPandas(fold, out_schema)
+    ``entries`` holds that frame as ``state``; blocks without one start empty.
+    Gives the cleaned frames and, for each block, a row without ``seq`` that
+    says from which state it started and with which it ended.
+    """
+    ship_with_tasks()
+    schema = f"{cl.CLEAN_SCHEMA}, {BLOCK} int, _entry string, _state string"
+    columns = [c.split()[0] for c in schema.split(", ")]
 
+    def fold(key: tuple, frames: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
+        entry = carried["state"].iloc[0] if len(carried) else None
+        cleaned, last = fold_group(frames, entry, years)
+        end = {"vin": key[0], "_entry": entry, "_state": json.dumps(last) if last else None}
+        block = dict.fromkeys(columns) | {BLOCK: int(key[1])}  # pandas would make missing values numbers
+        return pd.DataFrame([block | row for row in (*cleaned, end)], dtype=object)
 
-# Vehicles with more clocked frames than this are folded one time slice at
-# a time; all others are folded over the whole range in one grouped job.
-FOLD_ROWS = 500_000
+    return rows.groupBy("vin", BLOCK).cogroup(entries.groupBy("vin", BLOCK)).applyInPandas(fold, schema)
 
 
-def clean_frames(frames_df: DataFrame, out_dir: str, slice_seconds: int = SLICE_SECONDS,
-                 years: tuple[int, ...] = (21,), state: DataFrame | None = None,
-                 fold_rows: int = FOLD_ROWS) -> DataFrame:
+def clean_frames(frames_df: DataFrame, out_dir: str, years: tuple[int, ...] = (21,),
+                 state: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Runs the cleaning fold in time order for every vehicle.
 
-    A per-vehicle count (a pre-aggregation whose list of long vehicles holds
-    at most rows / fold_rows entries, so it is safe to broadcast) splits the
-    fleet.  Vehicles with at most ``fold_rows`` frames are folded in one
-    grouped job.  Longer ones are folded slice by slice, one Spark job per
-    time slice with groups of (vehicle, slice), carrying only the last
-    accepted frame between slices, so no group outgrows what one slice of
-    one vehicle holds.  Cleaned rows go to ``out_dir/frames`` and the final
-    state to ``out_dir/state``; ``out_dir`` must not hold them yet.
+    Vehicles with far more frames than others are cut into blocks, and all
+    blocks are folded at once, the later ones as if nothing came before them.
+    A block whose predecessor ended in another state than the block started
+    from is folded again from that state, until all states meet.  As the last
+    accepted frame soon depends on recent frames only, that mostly takes one
+    repetition; it can't take more than there are blocks of one vehicle.
+
+    ``state`` holds the last accepted frame of each vehicle from an earlier
+    run.  Cleaned rows go to ``out_dir/frames`` and the final state to
+    ``out_dir/state``; ``out_dir`` must not hold them yet.
     """
     spark = frames_df.sparkSession
-    checkpoint_root(spark)
     df = frames_df.where(F.col("ctime").isNotNull() & F.col("vin").isNotNull()).select(*cl.FOLD_COLUMNS)
-    df = df.dropDuplicates(["seq"]).checkpoint(eager=True)
+    rows = split(df, cl.KEY, cl.ORDER, tasks)
     state = state if state is not None else spark.createDataFrame([], cl.STATE_SCHEMA)
-    long_vins = (df.groupBy("vin").count().where(F.col("count") > fold_rows)
-                 .select("vin").checkpoint(eager=True))
-    has_long = not long_vins.isEmpty()
-    out_path = f"{out_dir.rstrip('/')}/frames"
-
-    def keep(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(long_vins), "vin", how) if has_long else rows
-
-    result = _fold_slice(keep(df, "left_anti"), keep(state, "left_anti"), years).checkpoint(eager=True)
-    result.where(F.col("_state").isNull() & F.col("seq").isNotNull()).drop("_state").write.mode(
-        "error").parquet(out_path)
-    states = [result.where(F.col("_state").isNotNull()).select("vin", F.col("_state").alias("state"))]
-
-    if has_long:
-        long_rows = keep(df, "left_semi").withColumn("_slice", F.floor(F.col("ctime") / slice_seconds))
-        slices = [r[0] for r in long_rows.select("_slice").distinct().orderBy("_slice").collect()]
-        carried = keep(state, "left_semi")
-        for s in slices:
-            part = _fold_slice(long_rows.where(F.col("_slice") == s).drop("_slice"), carried, years)
-            part = part.checkpoint(eager=True)
-            (part.where(F.col("_state").isNull() & F.col("seq").isNotNull()).drop("_state")
-             .write.mode("append").parquet(out_path))
-            carried = part.where(F.col("_state").isNotNull()).select("vin", F.col("_state").alias("state"))
-        states.append(carried)
-
-    final_state = states[0]
-    for extra in states[1:]:
-        final_state = final_state.unionByName(extra)
-    final_state.write.mode("error").parquet(f"{out_dir.rstrip('/')}/state")
-    return spark.read.parquet(out_path)
+    folded = _fold_blocks(rows, state.withColumn(BLOCK, F.lit(0)), years).checkpoint(eager=True)
+    earlier = F.lag("_state").over(Window.partitionBy("vin").orderBy(BLOCK))
+    while not is_one_block(rows):
+        ends = folded.where(F.col("seq").isNull()).withColumn("state", earlier)
+        # Only vehicles that are cut have later blocks, fewer than twice the tasks in all.
+        stale = ends.where((F.col(BLOCK) > 0) & ~F.col("state").eqNullSafe(F.col("_entry"))).select(
+            "vin", BLOCK, "state").checkpoint(eager=True)
+        if stale.isEmpty():
+            break
+        blocks = F.broadcast(stale.select("vin", BLOCK))
+        again = _fold_blocks(rows.join(blocks, ["vin", BLOCK], "left_semi"), stale, years).checkpoint(eager=True)
+        folded = folded.join(blocks, ["vin", BLOCK], "left_anti").unionByName(again)
+
+    out = out_dir.rstrip("/")
+    folded.where(F.col("seq").isNotNull()).drop(BLOCK, "_entry", "_state").write.mode("error").parquet(f"{out}/frames")
+    (folded.where(F.col("seq").isNull()).groupBy("vin").agg(F.max_by("_state", BLOCK).alias("state"))
+     .where(F.col("state").isNotNull()).write.mode("error").parquet(f"{out}/state"))
+    return spark.read.parquet(f"{out}/frames")
 
 
 def frame_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from voltwatch.operators import cleaning as cl
+from voltwatch.operators.cleaning import CLEAN_SCHEMA, FOLD_COLUMNS, fold_group
 from voltwatch.operators.frames import with_routing
 from voltwatch.session import run_folder, ship_with_tasks
 from voltwatch.sources.decode import decode_frames
@@ -28,10 +28,10 @@ STATE = "state string"
 def _fold(key, batches, state):
     prev = state.get[0] if state.exists else None
     pdf = pd.concat(list(batches), ignore_index=True)
-    cleaned, last = cl.fold_group(pdf, prev)
+    cleaned, last = fold_group(pdf, prev)
     if last is not None:
         state.update((json.dumps(last),))
-    cols = [c.split()[0] for c in cl.CLEAN_SCHEMA.split(", ")]
+    cols = [c.split()[0] for c in CLEAN_SCHEMA.split(", ")]
     yield pd.DataFrame(cleaned, columns=cols)
 
 
@@ -39,9 +39,9 @@ def cleaned_stream(messages: DataFrame) -> DataFrame:
     """The cleaned frames of a raw message stream."""
     ship_with_tasks()
     frames = with_routing(decode_frames(messages, MESSAGE_KEY).withColumn("seq", message_id()))
-    frames = frames.where(F.col("vin").isNotNull() & F.col("ctime").isNotNull()).select(*cl.FOLD_COLUMNS)
+    frames = frames.where(F.col("vin").isNotNull() & F.col("ctime").isNotNull()).select(*FOLD_COLUMNS)
     return frames.groupBy("vin").applyInPandasWithState(
-        _fold, cl.CLEAN_SCHEMA, STATE, "append", GroupStateTimeout.NoTimeout)
+        _fold, CLEAN_SCHEMA, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def clean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,4 +53,4 @@ def clean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
              .option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/frames")
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(cl.CLEAN_SCHEMA).parquet(f"{out}/frames")
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/frames")
