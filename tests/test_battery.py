@@ -36,6 +36,13 @@ def test_weak_cells_rank_by_gap_to_the_median(spark):
         (1, -2.5, 2, 0), (2, 7.5, 4, 0), (3, -52.5, 1, 1), (4, 2.5, 3, 0)]
 
 
+def test_weak_cells_sort_once_for_each_frame(spark):
+    rows = [{"seq": 1, "vin": "V", "cellvoltages": [3300, 3310]}]
+    plan = battery.weak_cells(spark, _tables(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+    for_each_cell, for_each_frame = plan.split("Generate ")
+    assert "sort" not in for_each_cell and "sort" in for_each_frame
+
+
 def test_episodes_hold_every_confirmed_alarm(spark, data_root, monkeypatch):
     places = {c: F.lit(c) for c in ("province", "city", "area", "region")}
     made = spark.createDataFrame([(i, "x", "V", t, 1 + i % 3) for i, t in enumerate([0, 500, 1099, 1699])],

@@ -52,11 +52,14 @@ def weak_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = F.col("cellvoltages")
     usable = (F.size(cells) >= 2) & (F.size(F.array_compact(cells)) == F.size(cells)) \
         & (F.array_min(cells) >= CELL_RANGE[0]) & (F.array_max(cells) <= CELL_RANGE[1])
-    rows = one_per_frame(frames(spark, tables_dir).select("seq", "vin", "cellvoltages").where(usable))
-    ordered, n = F.array_sort(cells), F.size(cells)
+    # Usable readings fit in 16 bits, which keeps the shuffle that drops copies small.
+    rows = one_per_frame(frames(spark, tables_dir).select("seq", "vin", "cellvoltages").where(usable)
+                         .select("seq", "vin", cells.cast("array<short>").alias("cellvoltages")))
+    ordered, n = F.sort_array(cells), F.size(cells)
     middle = F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))
-    each = rows.select("vin", F.array_min(cells).alias("lowest"), middle.alias("middle"),
-                       F.posexplode(cells).alias("position", "mv"))
+    # A frame's own figures have a select of their own: beside posexplode, they would be worked out for every cell.
+    whole = rows.select("vin", "cellvoltages", F.array_min(cells).alias("lowest"), middle.alias("middle"))
+    each = whole.select("vin", "lowest", "middle", F.posexplode(cells).alias("position", "mv"))
     # The gap is summed in half millivolts, as whole numbers.
     found = each.groupBy("vin", (F.col("position") + 1).alias("cell")).agg(
         F.count("*").alias("frames"), F.count_if(F.col("mv") == F.col("lowest")).alias("times_lowest"),
