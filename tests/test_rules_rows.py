@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from voltwatch.operators import frame_rules as fr
 from voltwatch.operators import history as hx
 from voltwatch.operators.sensor_faults import with_sensor_checks
+from voltwatch.plans import rules
+from voltwatch.plans.common import CLOCK
+from voltwatch.sources.tables import TableSet
 
 HEALTHY = [3300, 3301, 3302, 3303]
 
@@ -65,3 +68,18 @@ def test_insulation_pairs_fire_on_odd_frames(spark):
     only_34 = [False, False, True, True, False, False]
     hist = _history(spark, [3500] * 6, only_34).withColumn("_bad", hx.insulation_badness())
     assert not [r for r in hist.select(hx.insulation_pairs().alias("lv")).collect() if r.lv]
+
+
+def _sorts_outside_explode(report, spark):
+    """How often a report's plan sorts an array anywhere but in explode, which works it out once for each frame."""
+    row = {"seq": 1, "vin": "V", "vehiclefactory": "5", "cellvoltages": HEALTHY, "probetemperatures": [60, 61]}
+    numbers = ["batterymaxvoltage", "batteryminvoltage", "maxtemperature", "mintemperature", *CLOCK]
+    schema = "seq long, vin string, vehiclefactory string, cellvoltages array<long>, probetemperatures array<long>, " + ", ".join(
+        f"{n} long" for n in numbers)
+    tables = TableSet("unused", {"frames": spark.createDataFrame([(*row.values(), *[1 for _ in numbers])], schema)})
+    plan = report(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    return sum(line.count("sort_array(") + line.count("array_sort(") for line in plan.splitlines() if "Generate " not in line)
+
+
+def test_outliers_sort_readings_once(spark):
+    assert _sorts_outside_explode(rules.cell_voltage_outlier, spark) == 0

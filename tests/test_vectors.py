@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from voltwatch.functions.arrays import quantile_at
+from voltwatch.functions.arrays import ascending, quantile_at
 from voltwatch.functions.clock import event_time
 from voltwatch.operators import debounce as db
 from voltwatch.operators import sensor_faults as sf
@@ -27,6 +27,11 @@ def test_quartiles_interpolate_at_zero_based_positions(spark):
     assert got[1][0] is None and got[2][0] is None
 
 
+def test_ascending_puts_nulls_last(spark):
+    df = spark.createDataFrame([([3, None, 1],), ([2, 1],), ([],), (None,)], "a array<bigint>")
+    assert [r[0] for r in df.select(ascending("a")).collect()] == [[1, 3, None], [1, 2], [], None]
+
+
 def _flags(spark, values, column):
     df = spark.createDataFrame([(v,) for v in values], "a array<bigint>")
     return [r[0] for r in df.select(column(F.col("a"))).collect()]
