@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from voltwatch.operators.sequence import arrange, drop_blocks, with_neighbours, with_running
 
@@ -64,7 +65,6 @@ import pytest
 
 @pytest.mark.parametrize("tasks", [1, 70])
 def test_block_split_windows_match_plain_windows(spark, tasks):
-    from pyspark.sql import functions as F
     rows = _rows(7)
     df = spark.createDataFrame(rows, "vin string, ctime long, seq long, val long")
     arranged = arrange(df, ["vin"], ORDER, tasks)
@@ -112,3 +112,10 @@ def test_a_clock_that_stands_still_spreads_over_blocks(spark):
     df = spark.range(4000).selectExpr("if(id % 4 = 0, concat('V', id), 'stuck') as vin", "1000L as ctime", "id as seq")
     sizes = [r["count"] for r in split(df, ["vin"], ORDER, tasks=20).where("vin = 'stuck'").groupBy(BLOCK).count().collect()]
     assert len(sizes) == 15 and sum(sizes) == 3000 and max(sizes) < 3 * 4000 / 20
+
+
+def test_no_window_scans_all_later_rows_for_each_row(spark):
+    df = spark.createDataFrame([("A", 1, 1, None), ("A", 2, 2, 7)], "vin string, ctime long, seq long, val long")
+    out = with_running(arrange(df, ["vin"], ORDER), ["vin"], ORDER, {"next": ("first", F.col("val"))})
+    assert "currentrow$(), unboundedfollowing$()" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.next for r in out.collect()] == [7, 7]

@@ -13,7 +13,7 @@ does not concentrate in one task either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwatch.functions.clock import local_day_text
@@ -88,15 +88,20 @@ def trip_end_rows(assigned: DataFrame) -> DataFrame:
             .agg(F.min_by("prev_end", "rn").alias("prev_end")))
 
 
+def cell_values() -> dict[str, Column]:
+    """What trips need of a frame's cell readings: whether there are any, and their spread."""
+    cells = F.col("cellvoltages")
+    return {"has_cells": cells.isNotNull(),
+            "spread": F.when(F.size(cells) > 0, F.array_max(cells) - F.array_min(cells)).otherwise(F.lit(0).cast("long"))}
+
+
 def trip_metrics(assigned: DataFrame, horizon: int | F.Column, gap: int = TRIP_GAP_SECONDS) -> DataFrame:
     """Metrics of finished trips (horizon - end_time > gap), from frames
-    with cell readings.  First and last values come from min/max of
+    with cell readings (see ``cell_values``).  First and last values come from min/max of
     (ctime, value) pairs, so ties in ctime pick the smallest/largest value.
     """
     h = horizon if isinstance(horizon, F.Column) else F.lit(horizon)
-    cells = F.col("cellvoltages")
-    spread = F.when(F.size(cells) > 0, F.array_max(cells) - F.array_min(cells)).otherwise(F.lit(0).cast("long"))
-    done = assigned.where((h - F.col("end_time") > gap) & cells.isNotNull())
+    done = assigned.where((h - F.col("end_time") > gap) & F.col("has_cells"))
     agg = done.groupBy("vin", "charge_state", "end_time").agg(
         F.min("ctime").alias("start_time"),
         F.avg("current").alias("avg_curr"),
@@ -105,7 +110,7 @@ def trip_metrics(assigned: DataFrame, horizon: int | F.Column, gap: int = TRIP_G
         F.max(F.struct(F.col("ctime"), F.col("soc"))).alias("_last_soc"),
         F.min(F.struct(F.col("ctime"), F.col("soc"))).alias("_first_soc"),
         F.max(F.struct(F.col("ctime"), F.col("voltage"))).alias("_last_volt"),
-        F.max(F.struct(F.col("ctime"), spread.alias("spread"))).alias("_last_spread"),
+        F.max(F.struct(F.col("ctime"), F.col("spread"))).alias("_last_spread"),
     )
     trips = agg.select(
         "vin", F.col("charge_state").cast("int").alias("charge_state"), "start_time", "end_time",

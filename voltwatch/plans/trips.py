@@ -17,18 +17,23 @@ from voltwatch.plans.common import CLOCK, SQL_EVENT_TIME
 from voltwatch.sources import sinks
 from voltwatch.sources.tables import frames, scan_days, trip_carry
 
-TRIP_COLUMNS = ["seq", "vin", *CLOCK, "chargestatus", "current", "soc", "voltage", "cellvoltages"]
+TRIP_COLUMNS = ["seq", "vin", *CLOCK, "chargestatus", "current", "soc", "voltage"]
 TRIP_KEY = ["vin", "charge_state", "end_time"]
 
 
+def _narrow(raw: DataFrame) -> DataFrame:
+    """What trips need of raw frames, with ctime; cell readings become two small values
+    here, so that the ordered windows don't sort arrays."""
+    return with_event_time(raw.select(*TRIP_COLUMNS, *[c.alias(n) for n, c in tr.cell_values().items()]))
+
+
 def trip_rows(spark: SparkSession, tables_dir: str, start_day: str | None = None,
-              end_day: str | None = None, carried: DataFrame | None = None,
-              columns: list[str] | None = None) -> DataFrame:
+              end_day: str | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Frames of the day range plus carried-over frames, with ctime."""
-    cols = columns or TRIP_COLUMNS
+    cols = [*TRIP_COLUMNS, "cellvoltages"]
     carried = trip_carry(spark, tables_dir) if carried is None else carried
     rows = scan_days(frames(spark, tables_dir), start_day, end_day).select(*cols)
-    return with_event_time(rows.unionByName(carried.select(*cols)))
+    return _narrow(rows.unionByName(carried.select(*cols)))
 
 
 def horizon_of(rows: DataFrame) -> int | None:
@@ -111,7 +116,7 @@ def run_trip_job(spark: SparkSession, tables_dir: str, store_dir: str,
     else:
         carried = spark.read.parquet(f"{store}/carry/{used}")
     raw = scan_days(frames(spark, tables_dir), start_day, end_day).unionByName(carried)
-    rows = with_event_time(raw.select(*TRIP_COLUMNS))
+    rows = _narrow(raw)
     assigned = tr.assign_trips(rows)
     horizon = horizon_of(rows)
     written = 0
