@@ -83,3 +83,4 @@ def _sorts_outside_explode(report, spark):
 
 def test_outliers_sort_readings_once(spark):
     assert _sorts_outside_explode(rules.cell_voltage_outlier, spark) == 0
+    assert _sorts_outside_explode(rules.outlier_candidates, spark) == 0
