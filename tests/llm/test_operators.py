@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import plain
 from voltwatch.llm import (decontamination, license_scan, line_rules, near_duplicates, packing, personal_data,
-                           quality_model, secret_scan, sharding, toxicity)
+                           quality_model, secret_scan, sharding, storage, toxicity)
 from voltwatch.llm.spans import written
 
 SCHEMA = "doc_id long, text string, spans string, id string, n long"
@@ -188,6 +188,22 @@ def test_near_duplicates_equal_full_comparison(spark, empty):
     assert near_duplicates.find_near_duplicates(empty).count() == 0
 
 
+def test_whole_sets_are_moved_only_for_close_documents(spark, monkeypatch):
+    sizes = {}
+
+    def recorded(df, name):
+        table = storage.stored(df, name)
+        sizes.setdefault(name, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", recorded)
+    # Made-up texts with 90 common words and 55 of their own: alike enough to meet in buckets, but not to be linked.
+    texts = [" ".join([*(f"common{k}" for k in range(90)), *(f"own{i}x{k}" for k in range(55))]) for i in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.find_near_duplicates(rows, shingle=1).where("kept").count() == 40
+    assert sizes["buckets"][0] > 40 and sizes["close"] == [0, 0]
+
+
 def test_benchmark_text_equals_direct_search(spark, docs, empty):
     passage = " ".join(TEXTS[8].split()[500:530])
     items = [(1, passage), (20, "yews"), (3, None), (4, ""), (5, passage.upper()), (6, prose(99, 40))]

@@ -3,8 +3,9 @@
 Documents with equal shingle sets are one node.  Nodes that share a band of
 their signatures meet in a bucket.  First every node is compared with the
 smallest one of its buckets, which joins most copies without making pairs.
-Only buckets that still hold nodes of different groups are looked at again, in
-blocks, comparing what lies outside the largest group with the rest.
+Only buckets whose other nodes still lie in different groups are looked at
+again, comparing what lies outside the largest group with the rest.  Both rounds
+work in blocks and move whole sets only for nodes whose signatures are close.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from collections.abc import Iterator
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,23 +144,25 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, i
     nodes = stored(signed.select("id", "n", "mark").join(sets, ["mark", "n"], "left").select("id", "n", "node"), "nodes")
     single = signed.where("n > 0").join(sets.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
     buckets = single.select("id", F.posexplode("bands").alias("band", "value"))
-    shared = buckets.groupBy("band", "value").agg(F.min("id").alias("least"), F.count("*").alias("size")).where("size > 1")
+    # Spark broadcasts this table if its files are small, and then moves no bands.
+    shared = stored(buckets.groupBy("band", "value").agg(F.min("id").alias("least"), F.count("*").alias("size")).where("size > 1"), "shared")
     met = stored(buckets.join(shared, ["band", "value"]), "buckets")
     # Whole sets only of nodes that met another: they take more room than the texts.
     needed = docs.join(met.select(F.col("id").alias("__id")).distinct(), F.col(id_col) == F.col("__id"), "left_semi")
     content = stored(signatures(needed, shingle, id_col, text_col, full=True), "sets")
 
     # First round: each node with the smallest one of its buckets.
-    pairs = met.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_confirmed(pairs, content, looks, percent), "first-links")
+    near = met.select(F.lit(-1).alias("band"), F.col("least").alias("value"), "id").distinct()
+    links = stored(_within(near.select("*", F.col("id").alias("group"), (F.col("id") == F.col("value")).alias("outside")),
+                           content, looks, percent), "first-links")
     grouped = _groups(met.select("id").distinct(), links)
 
-    # Second round: buckets of more than two nodes that still lie in different groups.
-    rest = stored(met.where("size > 2").join(grouped, "id"), "open-buckets")
+    # Second round: buckets whose other nodes still lie in different groups.
+    rest = stored(met.where("id > least").join(grouped, "id"), "open-buckets")
     most = rest.groupBy("band", "value", "group").agg(F.count("*").alias("n")).groupBy("band", "value").agg(
-        F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("main"),
-        F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("outside")).where("groups > 1")
-    links = links.unionByName(_within(rest.drop("size"), most, content, looks, percent))
+        F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("main")).where("groups > 1")
+    members = rest.join(most, ["band", "value"]).select("band", "value", "id", "group", (F.col("group") != F.col("main")).alias("outside"))
+    links = links.unionByName(_within(members, content, looks, percent))
     grouped = _groups(met.select("id").distinct(), links).select(F.col("id").alias("node"), "group")
     component = F.coalesce("group", "node", "id")
     return nodes.join(grouped, "node", "left").select(
@@ -168,58 +170,63 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, i
         (F.col("id").isNull() | (F.col("id") == component)).alias("kept"))
 
 
-def _confirmed(pairs: DataFrame, content: DataFrame, looks: list[tuple[int, int]], percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough: signatures first, and full sets only of those that pass."""
-    def side(df: DataFrame, name: str, column: str) -> DataFrame:
-        return df.join(content.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}")), name)
+def _within(members: DataFrame, content: DataFrame, looks: list[tuple[int, int]], percent: int) -> DataFrame:
+    """Links between nodes of different groups that share a bucket (``band``, ``value``).
 
-    @F.pandas_udf("boolean")
-    def likely(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = np.zeros(len(a), bool)
-        if len(a):
-            out[_likely(*(np.frombuffer(b"".join(x), np.uint32).reshape(len(x), -1) for x in (a, b)), looks)] = True
-        return pd.Series(out)
-
-    sizes = F.size("shingles_a") + F.size("shingles_b")
-    similar = F.size(F.array_intersect("shingles_a", "shingles_b")) * (100 + percent) >= percent * sizes
-    close = side(side(pairs, "a", "signature"), "b", "signature").where(likely("signature_a", "signature_b")).select("a", "b")
-    return side(side(close, "a", "shingles"), "b", "shingles").where(similar).select("a", "b")
-
-
-def _within(rest: DataFrame, most: DataFrame, content: DataFrame, looks: list[tuple[int, int]], percent: int) -> DataFrame:
-    """Links between nodes of different groups that share a bucket.
-
-    A bucket's nodes outside its largest group are compared with all of its
-    nodes, block by block, so that no task holds more than two blocks.
+    A bucket's ``outside`` nodes are compared with all of its nodes, block by
+    block, so that no task holds more than two blocks.  Signatures are compared
+    first; whole sets are moved only for nodes that pass with some other one.
     """
     blocks = lambda n: F.ceil(F.col(n) / BLOCK)
     number = lambda n: F.pmod(F.xxhash64("id"), blocks(n))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), blocks(n) - 1))
-    rows = rest.join(most, ["band", "value"])
+    sizes = members.groupBy("band", "value").agg(F.count("*").alias("size"), F.count_if("outside").alias("n_outside"))
+    rows = members.join(sizes, ["band", "value"])
     columns = ["band", "value", "id", "group"]
-    members = rows.select(*columns, number("size").alias("block"), each("outside").alias("other"), F.lit(False).alias("outer"))
-    outer = rows.where("group != main").select(*columns, number("outside").alias("other"), each("size").alias("block"), F.lit(True).alias("outer"))
-    both = members.unionByName(outer).join(content, "id")
-
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        signature = np.frombuffer(b"".join(rows.signature), np.uint32).reshape(len(rows), -1)
-        ids, sets = rows.id.to_numpy(), rows.shingles.to_numpy()
-        group = dict(zip(ids, rows.group, strict=True))
-        root = {g: g for g in group.values()}
+    inner = rows.select(*columns, number("size").alias("block"), each("n_outside").alias("other"), F.lit(False).alias("outer"))
+    outer = rows.where("outside").select(*columns, number("n_outside").alias("other"), each("size").alias("block"), F.lit(True).alias("outer"))
+    both = inner.unionByName(outer)
+    place, kept = ["band", "value", "block", "other"], both.columns
+
+    def candidates(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        """Each outer row with the inner ones of other groups whose signatures are close to its own."""
+        signature = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32).reshape(len(rows), -1)
+        group, outer, band = rows["group"].to_numpy(), rows["outer"].to_numpy(), rows["band"][0].as_py()
+        for i in np.flatnonzero(outer):
+            others = np.flatnonzero(~outer & (group != group[i]))
+            if len(others):
+                others = others[_likely(np.broadcast_to(signature[i], (len(others), signature.shape[1])), signature[others], looks)]
+            if len(others) and band > 0:  # nodes that share an earlier band too have met there
+                same = signature[others, :band * ROWS] == signature[i, :band * ROWS]
+                others = others[~same.reshape(len(others), band, ROWS).all(2).any(1)]
+            if len(others):
+                yield i, others
+
+    def likely(rows: pa.Table) -> pa.Table:
+        passed = np.zeros(len(rows), bool)
+        for i, others in candidates(rows):
+            passed[i] = passed[others] = True
+        return rows.select(kept).filter(pa.array(passed))
+
+    def compared(rows: pa.Table) -> pa.Table:
+        ids, group, sets = rows["id"].to_numpy(), rows["group"].to_numpy(), rows["shingles"].combine_chunks()
+        root = {g: g for g in group}
 
         def top(g: int) -> int:
             while root[g] != g:
                 g = root[g]
             return g
 
-        inner, found = np.flatnonzero(~rows.outer.to_numpy()), []
-        for i in np.flatnonzero(rows.outer.to_numpy()):
-            likely = inner[_likely(np.broadcast_to(signature[i], (len(inner), signature.shape[1])), signature[inner], looks)]
-            for j in likely:
-                a, b = top(group[ids[i]]), top(group[ids[j]])
-                if a != b and _similar(sets[i], sets[j], percent):
+        found = []
+        for i, others in candidates(rows):
+            for j in others:
+                a, b = top(group[i]), top(group[j])
+                if a != b and _similar(sets[i].values.to_numpy(), sets[j].values.to_numpy(), percent):
                     found.append((ids[i], ids[j]))
                     root[max(a, b)] = min(a, b)
-        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return both.groupBy("band", "value", "block", "other").applyInPandas(compared, "a long, b long")
+    signed = both.join(content.select("id", "signature"), "id")
+    close = stored(signed.groupBy(*place).applyInArrow(likely, both.schema), "close")
+    return close.join(content, "id").groupBy(*place).applyInArrow(compared, "a long, b long")
