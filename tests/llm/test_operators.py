@@ -204,6 +204,28 @@ def test_whole_sets_are_moved_only_for_close_documents(spark, monkeypatch):
     assert sizes["buckets"][0] > 40 and sizes["close"] == [0, 0]
 
 
+def test_texts_of_documents_without_a_near_copy_are_not_moved(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name):
+        if name == "sets":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return storage.stored(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", recorded)
+    texts = [*(prose(i, 80) for i in range(200, 220)), prose(200, 80) + " end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        found = near_duplicates.find_near_duplicates(rows)
+        assert [r.doc_id for r in found.where("not kept").collect()] == [20]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in plans[0].splitlines() if "Join " in line]
+    assert joins and all("strategy=broadcast" in line for line in joins)
+
+
 def test_benchmark_text_equals_direct_search(spark, docs, empty):
     passage = " ".join(TEXTS[8].split()[500:530])
     items = [(1, passage), (20, "yews"), (3, None), (4, ""), (5, passage.upper()), (6, prose(99, 40))]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltwatch.llm.storage import stored
+from voltwatch.llm.storage import divided, stored
 from voltwatch.llm.words import SPACED, hashed_words, in_slices, mixed
 from voltwatch.session import ship_with_tasks
 
@@ -142,13 +142,16 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, i
     signed = stored(signatures(docs, shingle, id_col, text_col, full=False), "signatures")
     sets = signed.where("n > 0 and id is not null").groupBy("mark", "n").agg(F.min("id").alias("node"))
     nodes = stored(signed.select("id", "n", "mark").join(sets, ["mark", "n"], "left").select("id", "n", "node"), "nodes")
-    single = signed.where("n > 0").join(sets.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    # Ids that stand for no set are few, so the bands of hardly any other are moved to leave them out.
+    copies = stored(nodes.where("id != node").select("id").distinct().join(
+        nodes.where("id = node").select("id"), "id", "left_anti"), "copies")
+    some, others = divided(signed.where("n > 0 and id is not null").select("id", "bands"), F.col("id"), copies, "id")
+    single = some.join(copies, "id", "left_anti").unionByName(others)
     buckets = single.select("id", F.posexplode("bands").alias("band", "value"))
-    # Spark broadcasts this table if its files are small, and then moves no bands.
     shared = stored(buckets.groupBy("band", "value").agg(F.min("id").alias("least"), F.count("*").alias("size")).where("size > 1"), "shared")
-    met = stored(buckets.join(shared, ["band", "value"]), "buckets")
-    # Whole sets only of nodes that met another: they take more room than the texts.
-    needed = docs.join(met.select(F.col("id").alias("__id")).distinct(), F.col(id_col) == F.col("__id"), "left_semi")
+    met = stored(divided(buckets, F.col("value"), shared, "value")[0].join(shared, ["band", "value"]), "buckets")
+    # Whole sets only of nodes that met another: they take more room than the texts.  The few others that pass do no harm.
+    needed = divided(docs, F.col(id_col).cast("long"), met, "id")[0]
     content = stored(signatures(needed, shingle, id_col, text_col, full=True), "sets")
 
     # First round: each node with the smallest one of its buckets.
@@ -229,4 +232,4 @@ def _within(members: DataFrame, content: DataFrame, looks: list[tuple[int, int]]
 
     signed = both.join(content.select("id", "signature"), "id")
     close = stored(signed.groupBy(*place).applyInArrow(likely, both.schema), "close")
-    return close.join(content, "id").groupBy(*place).applyInArrow(compared, "a long, b long")
+    return close.join(divided(content, F.col("id"), close, "id")[0], "id").groupBy(*place).applyInArrow(compared, "a long, b long")

@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     files instead of repeating the work behind them.
     """
     path = f"{run_folder(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")  # token ids and texts take far less room than with the default
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
