@@ -84,3 +84,8 @@ def _sorts_outside_explode(report, spark):
 def test_outliers_sort_readings_once(spark):
     assert _sorts_outside_explode(rules.cell_voltage_outlier, spark) == 0
     assert _sorts_outside_explode(rules.outlier_candidates, spark) == 0
+
+
+def test_both_outlier_checks_read_the_frames_once(spark, small_dir):
+    plan = rules.outlier_candidates(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

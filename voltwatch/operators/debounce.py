@@ -87,6 +87,7 @@ def _runs(candidates: DataFrame, gap: int, target: int, checkpoint: bool = True,
         rows = rows.withColumns({"_before": F.lit(None).cast("long"), "_run_n": F.lit(0), "_run_sum": F.lit(0),
                                  "_silent": F.lit(False)})
     else:
+        rows = rows.checkpoint(eager=True)  # read twice, so that the windows run once
         rows = rows.join(_carried(rows, gap, target), [*KEY, BLOCK], "left").fillna(
             {"_run_n": 0, "_run_sum": 0, "_silent": False})
     opened = F.col("_n0").isNotNull()
