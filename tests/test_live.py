@@ -96,6 +96,22 @@ def test_frames_too_late_or_ahead_are_set_aside():
     assert new["waiting"] == []
 
 
+def test_each_live_step_runs_once_for_messages_that_need_not_wait(spark, small_dir, scratch_dir):
+    low = {"soc": 2, "socLow": 1}
+    rows = [message(i, vin, "1", 10 * i, **low) for i, vin in enumerate("AABB")]
+    spark.createDataFrame(rows, PAYLOAD_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/inbox")
+    stream, now, seen = message_stream(spark, f"{scratch_dir}/inbox"), {"availableNow": True}, {}
+    live.ordered_frames(stream, 0).writeStream.foreachBatch(lambda batch, n: seen.update({n: batch.count()})).option(
+        "checkpointLocation", f"{scratch_dir}/order").trigger(**now).start().awaitTermination()
+    assert seen[0] == 4  # released by the micro-batch that read them, not kept for the next one
+    second = live.start_live_alarms(spark, small_dir, f"{scratch_dir}/live", stream, 0, now)[1]
+    second.awaitTermination()
+    assert parts(spark.read.parquet(f"{scratch_dir}/live/alarms"))
+    runs = sum(p["stateOperators"][0]["numRowsUpdated"] for p in second.recentProgress)
+    candidates = spark.read.parquet(f"{scratch_dir}/live/ordered").select("vin").distinct().count()
+    assert runs == candidates  # each vehicle's one alarm type is judged once
+
+
 @pytest.mark.parametrize("pieces", [1, 4])
 def test_landing_gives_one_table_whatever_the_batches(spark, medium_dir, scratch_dir, pieces):
     messages = spark.read.parquet(f"{medium_dir}/frame_payloads.parquet")

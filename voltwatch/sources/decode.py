@@ -83,9 +83,10 @@ def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
 
 def loose_array(value: Column) -> Column:
     """A JSON array, or one given as text, as integers; null or text of two characters or fewer gives null."""
-    empty = F.size(F.try_variant_get(value, "$", "array<string>")) == 0
-    return F.when(empty, F.expr("cast(array() as array<bigint>)")).otherwise(
-        parse_sensor_array(F.try_variant_get(value, "$", "string")))
+    text = F.try_variant_get(value, "$", "string")
+    # The text says enough of most values; only "[]" can be an empty array or its text.
+    empty = (text == "[]") & (F.size(F.try_variant_get(value, "$", "array<string>")) == 0)
+    return F.when(empty, F.expr("cast(array() as array<bigint>)")).otherwise(parse_sensor_array(text))
 
 
 def typed_fields() -> dict[str, Column]:

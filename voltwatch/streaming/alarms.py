@@ -65,7 +65,8 @@ def ordered_frames(messages: DataFrame, wait: int = WAIT, read_at: Column | None
     keyed = timed.withWatermark("read_at", "0 seconds")
     decoded = with_routing(decode_frames(keyed, [*MESSAGE_KEY, "broker_ts", "read_at", "text_key"])).withColumn("seq", message_id())
     checked = with_sensor_checks(decoded.where(F.col("profile") != PROFILE_DROPPED))
-    levelled = checked.withColumns({name: level.cast("int") for name, level in _levels().items()})
+    # Most levels are 0; as nulls they take no room in the frame's text.
+    levelled = checked.withColumns({name: F.nullif(level.cast("int"), F.lit(0)) for name, level in _levels().items()})
     return ordered_history(levelled, wait, F.struct(*[c.split()[0] for c in _frame_schema().split(", ")]))
 
 
@@ -106,7 +107,8 @@ def start_live_alarms(spark: SparkSession, tables_dir: str, store: str, messages
 
     def append(confirmed: DataFrame, epoch: int) -> None:
         alarms = confirmed.withColumn("f", F.from_json("frame", frame_schema)).drop("frame").select("*", "f.*").drop("f")
-        records = as_records(alarms, gazetteer)
+        # The records read the alarms more than once, and the confirmation behind them must not run again each time.
+        records = as_records(alarms.checkpoint(eager=True), gazetteer)
         sinks.append_jdbc(records, jdbc, ["uuid"]) if jdbc else sinks.append_new(records, f"{store}/alarms", ["uuid"])
 
     ordered = spark.readStream.schema(RELEASED).parquet(f"{store}/ordered")

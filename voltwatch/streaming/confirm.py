@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from voltwatch.functions.catalogue import ACCUMULATED_TYPES, IMMEDIATE_TYPES
 from voltwatch.operators.debounce import ACCUMULATE_TARGET, PAIR_GAP_SECONDS
 from voltwatch.session import ship_with_tasks
+from voltwatch.streaming.history import row_table
 
 CONFIRMED = "vin string, alarm_type string, ctime long, level int, start_time long, last_alarm_time long, frame string"
 
@@ -54,13 +54,14 @@ def confirm_run(rows: list[dict], state: dict | None, alarm_type: str,
 def confirm_stream(candidates: DataFrame) -> DataFrame:
     """Confirmed alarms of a stream of candidates (vin, alarm_type, ctime, level, frame), ordered by their vehicle's ``turn``."""
     ship_with_tasks()
-    columns = [c.split()[0] for c in CONFIRMED.split(", ")]
+    columns, inputs = [c.split()[0] for c in CONFIRMED.split(", ")], ["vin", "alarm_type", "turn", "ctime", "level", "frame"]
 
     def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("turn", kind="stable").to_dict("records")
-        confirmed, run = confirm_run(rows, json.loads(state.get[0]) if state.exists else None, key[1])
+        rows = [dict(zip(inputs, values)) for batch in batches for values in zip(*(batch[c].tolist() for c in inputs))]
+        confirmed, run = confirm_run(sorted(rows, key=lambda r: r["turn"]), json.loads(state.get[0]) if state.exists else None, key[1])
         state.update((json.dumps(run),))
-        yield pd.DataFrame(confirmed, columns=columns)
+        if confirmed:
+            yield row_table(confirmed, columns)
 
-    return candidates.select("vin", "alarm_type", "turn", "ctime", "level", "frame").groupBy("vin", "alarm_type").applyInPandasWithState(
+    return candidates.select(*inputs).groupBy("vin", "alarm_type").applyInPandasWithState(
         step, CONFIRMED, "state string", "append", GroupStateTimeout.NoTimeout)
