@@ -143,6 +143,19 @@ def test_licence_notices_equal_search_over_all_runs(spark):
     assert not expected[0] and 20 < sum(map(bool, expected.values())) < len(texts) - 10
 
 
+def test_licence_scan_reads_each_text_once(spark, scratch_dir):
+    notice, commons = "Licensed under the MIT License", "A creative work, CC BY-SA 4.0"
+    rows = [(1, notice), (1, "no word of it"), (None, notice), (None, notice), (None, commons), (2, None), (3, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/texts")
+    found = license_scan.find_licenses(spark.read.parquet(f"{scratch_dir}/texts"))
+    mit = ["mit", "mit-notice"]
+    expected = [(1, 5, 1, mit, 0.8), (1, 4, 0, [], 0.0), *[(None, 5, 1, mit, 0.8)] * 2, (None, 8, 0, ["cc-by-sa"], 1.0), (2, 0, 0, [], 0.0), (3, 0, 0, [], 0.0)]
+    got = [tuple(r) for r in found.select("doc_id", "n_words", "n_base", "labels", "score").collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    # What joins names and notices starts from the stored words.
+    assert not [file for file in found.inputFiles() if f"{scratch_dir}/texts" in file]
+
+
 def test_creative_commons_notices_tell_their_conditions(spark):
     names = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivatives",
              "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivs"}

op3_license_labels: split each text into words once

Symptom: finding licences took more CPU than any other scan of the same texts, nearly all of it in three regular-expression passes over every text.
Evidence: on 0.51 GB of documents those passes took 140, 115 and 215 CPU seconds: one to count template words, one to count words and names, one to look for words that may begin a notice.
Fix: one pass splits a text into words and counts them; only texts that hold enough words of a notice keep their words for the comparison, and the patterns for licence names run only where one of their words occurs.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 2259 -> 263 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.63 GB, longest task 87 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 21726 -> 1002 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 6.29 GB, longest task 232 -> 24 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 719 -> 192 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,14 +1,15 @@
 """Licence notices in texts: an exact set-similarity join of text blocks with notice templates.
 
 A block matches a template if it holds at least a given share of the template's
-words, among them those that name the licence.  Words are ranked: names first,
-then by how many documents have them.  A matching block must hold the name, or
-one of the template's rarest words (its prefix) if it has none, and must have
-enough words left after the first shared one; only blocks that pass these
-filters are compared in full.  Blocks lie around such a word and are as long as
-the template on either side; in those left, one run of the template's length
-must hold the share.  Short licence names are counted in the same texts as
-exact phrases.
+words, among them those that name the licence.  Each text is split into words
+once; only one that holds enough of a template's words anywhere is looked at
+again.  Words are ranked: names first, then by how many documents have them.  A
+matching block must hold the name, or one of the template's rarest words (its
+prefix) if it has none, and must have enough words left after the first shared
+one; only blocks that pass these filters are compared in full.  Blocks lie
+around such a word and are as long as the template on either side; in those
+left, one run of the template's length must hold the share.  Short licence names
+are counted in the same texts as exact phrases.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word, before A-Z are lower-cased, and what lies between words.
-WORD, GAP = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+from voltwatch.llm.storage import stored
+
+#: What lies between words: ASCII characters other than letters and digits, each by itself, as Java looks these up faster than ranges.
+_BETWEEN = "".join(rf"\x{b:02X}" for b in range(128) if not chr(b).isalnum())
+#: A character of a word, and one between words.
+WORD, GAP = f"[^{_BETWEEN}]", f"[{_BETWEEN}]"
 #: Licence names and their labels.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Notices as they stand in files and on pages, by label.
@@ -39,6 +44,8 @@ TEMPLATES = {
 #: Conditions of Creative Commons licences, as written in short and long names, and the licences that combine them.
 CONDITIONS = {"nc": f"(?:nc|non{GAP}?commercial)", "nd": f"(?:nd|no{GAP}?deriv(?:ative)?s)", "sa": f"(?:sa|share{GAP}?alike)"}
 COMMONS = ["by-nc-sa", "by-nc-nd", "by-nc", "by-nd", "by-sa", "by"]
+#: Words of which one begins each name of such a licence.
+COMMONS_WORDS = ["cc", "creative", "creativecommons"]
 #: Their notices; the licence's name counts as one word, such as ccbync, however it is written.
 TEMPLATES |= {f"cc-{code}": [text.format("cc" + code.replace("-", "")) for text in [
     "This work is licensed under a {} 4.0 International License", "Licensed under {} 4.0", "under {}", "under a {}", "under the {}",
@@ -60,59 +67,71 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Null or repeated ids and repeated rows are treated like any other row;
     further columns are ignored.
     """
+    templates = [(label, _words(text)) for label, texts in TEMPLATES.items() for text in texts]
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    named = _names(rows)
-    matches = _matches(rows, containment)
+    scanned = stored(_scanned(rows, templates, containment), "licence-words")
+    matches = _matches(scanned, templates, containment)
     same = F.col("n.id").eqNullSafe(F.col("m.id")) & (F.col("n.text_key") == F.col("m.text_key"))
     none = F.expr("cast(array() as array<string>)")
-    return named.alias("n").join(matches.alias("m"), same, "left").select(
+    return scanned.alias("n").join(matches.alias("m"), same, "left").select(
         F.col("n.id").alias(id_col), "n_words", "n_base", "first_word", "last_word", "base_labels",
         F.array_sort(F.array_union("base_labels", F.coalesce("found", none))).alias("labels"),
         F.coalesce("share", F.when(F.col("n_base") > 0, 0.5).otherwise(0.0)).alias("score"))
 
 
+def _scanned(rows: DataFrame, templates: list[tuple[str, list[str]]], containment: float) -> DataFrame:
+    """Counts and places of names, the template words ``held`` and, if these may make a notice, ``all`` words in order."""
+    split = lambda text: F.split(F.lower(text), f"{GAP}++")
+    rows = rows.select("id", F.xxhash64("text").alias("text_key"), "text", split(F.col("text")).alias("words"))
+    commons = F.arrays_overlap("words", F.array(*map(F.lit, COMMONS_WORDS)))
+    rows = rows.select("*", F.when(commons, split(_commons_named(F.col("text")))).otherwise(F.col("words")).alias("all"))
+    known = sorted({w for _, words in templates for w in words})
+    rows = _names(rows).withColumn("held", F.array_intersect("all", F.array(*map(F.lit, known))))
+    literal = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
+    needs = F.array(*[F.struct(literal(sorted(NAMING & set(words))).alias("names"), literal(sorted(set(words))).alias("words"),
+                               F.lit(_need(words, containment)).alias("need")) for _, words in templates])
+    possible = F.exists(needs, lambda t: F.forall(t["names"], lambda name: F.array_contains("held", name))
+                        & (F.size(F.array_intersect(t["words"], F.col("held"))) >= t["need"]))
+    return rows.withColumn("all", F.when(possible, F.col("all")))
+
+
 def _names(rows: DataFrame) -> DataFrame:
     """Counts of words and names; the words before the first and after the last name tell where these are."""
     pattern = f"(?<!{WORD})(?i:" + "|".join(n.replace(" ", f"{GAP}++") for n in NAMES) + f")(?!{WORD})"
-    words = lambda text: F.size(F.regexp_extract_all(text, F.lit(f"{WORD}++"), F.lit(0))).cast("long")
-    found = F.when(F.col("text").rlike("(?i:license)"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    rows = rows.select("id", F.xxhash64("text").alias("text_key"), "text", words(F.col("text")).alias("n_words"),
+    count = lambda words: F.size(F.array_remove(words, "")).cast("long")  # a gap at either end leaves an empty one
+    words = lambda text: count(F.split(text, f"{GAP}++"))
+    found = F.when(F.array_contains("words", "license"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
+    rows = rows.select("id", "text_key", "text", "all", count(F.col("words")).alias("n_words"),
                        F.coalesce(found, F.expr("cast(array() as array<string>)")).alias("names"))
     around = F.when(F.size("names") > 0, F.split("text", pattern, -1))
-    rows = rows.select("id", "text_key", "n_words", "names", around.alias("around"))
+    rows = rows.select("id", "text_key", "all", "n_words", "names", around.alias("around"))
     labels = F.transform("names", lambda n: F.coalesce(*[
         F.when(n.rlike(f"^(?i:{name.split()[0]})"), F.lit(label)) for name, label in NAMES.items()]))
     return rows.select(
-        "id", "text_key", "n_words", F.size("names").cast("long").alias("n_base"),
+        "id", "text_key", "all", "n_words", F.size("names").cast("long").alias("n_base"),
         words(F.get("around", F.lit(0))).alias("first_word"),
         (F.col("n_words") - words(F.element_at("around", -1)) - words(F.try_element_at("names", F.lit(-1)))).alias("last_word"),
         F.array_sort(F.array_distinct(labels)).alias("base_labels"))
 
 
-def _matches(rows: DataFrame, containment: float) -> DataFrame:
+def _matches(scanned: DataFrame, templates: list[tuple[str, list[str]]], containment: float) -> DataFrame:
     """By id and text: labels of the templates found and the largest share of one."""
-    rows = rows.select("id", F.xxhash64("text").alias("text_key"), _commons_named(F.col("text")).alias("text"))
-    templates = [(label, _words(text)) for label, texts in TEMPLATES.items() for text in texts]
     known = sorted({w for _, words in templates for w in words})
-    split = F.split(F.lower("text"), f"{GAP}++")
     # How many documents have each template word: as many rows as the templates have words.
-    seen = rows.select(F.explode(F.array_intersect(split, F.array(*map(F.lit, known)))).alias("word"))
-    often = {r["word"]: r["count"] for r in seen.groupBy("word").count().collect()}
+    often = {r["word"]: r["count"] for r in scanned.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
     ranked = sorted(known, key=lambda w: (w not in NAMING, often.get(w, 0), w))
     index = []
     for label, text in templates:
         words = sorted(set(text), key=ranked.index)
         names = [w for w in words if w in NAMING]
-        need = ceil(containment * len(words) - 1e-9)
+        need = _need(text, containment)
         # A block without any of these words holds fewer than needed, or not the name, which comes first.
         index += [(w, label, words, names, need, len(text)) for w in words[:1 if names else len(words) - need + 1]]
     prefix = sorted({x[0] for x in index})
-    table = rows.sparkSession.createDataFrame(
+    table = scanned.sparkSession.createDataFrame(
         index, "word string, label string, words array<string>, names array<string>, need int, length int")
-    held = rows.where(F.col("text").rlike(f"(?<!{WORD})(?i:{'|'.join(prefix)})(?!{WORD})"))
-    held = held.select("id", "text_key", split.alias("all"))
-    # The outer form, as the other one would split each text once more to see whether it has words.
-    places = held.select("*", F.posexplode_outer("all").alias("place", "word")).where(F.col("word").isin(prefix))
+    places = scanned.where("all is not null").select("id", "text_key", "all", F.posexplode("all").alias("place", "word")).where(
+        F.col("word").isin(prefix))
     # Every run of the template's length that holds the word lies in the block around it.
     block = F.expr("slice(all, greatest(place - length + 1, 0) + 1, least(place, length - 1) + length)")
     pairs = places.join(F.broadcast(table), "word").select(  # a few rows for each template
@@ -143,5 +162,10 @@ def _commons_named(text: Column) -> Column:
     return F.when(text.rlike(f"(?<!{WORD}){any_case}(?!{WORD})"), named).otherwise(text)
 
 
+def _need(words: list[str], containment: float) -> int:
+    """How many of a template's distinct words a match holds at least."""
+    return ceil(containment * len(set(words)) - 1e-9)
+
+
 def _words(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
