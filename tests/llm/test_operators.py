@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -295,6 +296,23 @@ def test_shards_are_even_and_gapless(spark, empty):
     assert sharding.shard_evenly(empty, 6, size).count() == 0
 
 
+def test_text_statistics_equal_direct_counts(docs):
+    patterns = {
+        "symbols": r"[#*$%&|<>@\\^~=_]", "shouts": r"!!|\?\?", "capitals": "[A-ZÀ-ÖØ-Þ]{2,}", "stops": "[.!?]", "commas": "[,;:]", "lines": "\n",
+        "short_words": r"(?<!\S)\S{1,3}+(?=\s)", "repeats": r"(?<!\S)(\S++)\s++\1(?=\s)", "digits": "[0-9]+"}
+
+    def directly(text):
+        words = len(re.findall(r"\s+", text, re.ASCII)) + 1
+        counts = [len(re.findall(pattern, text, re.ASCII)) for pattern in patterns.values()]
+        return tuple(pytest.approx(math.log(x)) for x in (words + 1, (len(text) + 1) / words, *((n + 0.5) / (words + 1) for n in counts)))
+
+    columns = quality_model.statistics(F.coalesce("text", F.lit("")))
+    found = docs.select("doc_id", *[columns[k].alias(k) for k in ("length", "word_length", *patterns)])
+    assert rows_of(found, *found.columns[1:]) == {i: directly(t or "") for i, t in enumerate(TEXTS)}
+    # Seven patterns look at the marks only, not at all of the text.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(regexp_replace(") == 7
+
+
 def test_scores_tell_held_out_classes_apart(spark, docs, empty):
     # Invented texts: every third one is junk, and every fourth one holds invented words of abuse.
     texts = [(i, prose(i, 80).replace(".", ".***" if i % 3 == 0 else ".") + (" grumblefoot snorkwit" * 3 if i % 4 == 0 else ""), "", "", 0)

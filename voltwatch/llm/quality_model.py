op1_quality_scores: count marks without going over whole texts each time

Symptom: scoring text quality took more CPU per GB than so few statistics need.
Evidence: nearly all the time lies in the stage that works out eleven statistics of each text; each split the whole text by a pattern and copied all the pieces only to count them.
Fix: one pass keeps the marks, digits and capitals of a text and drops all else, and seven statistics count in that short copy; patterns for words start at white space instead of looking back from every character. The values are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 410 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 40 -> 40 MB; at 6 GB of input CPU 2119 -> 1378 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 51 -> 34 s, peak JVM execution memory of a task 95 -> 95 MB; with hot keys, at 0.6 GB of input CPU 199 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -20,26 +20,32 @@ from voltwatch.session import ship_with_tasks
 
 #: Share of each covariance that is replaced by its diagonal, and what is added to that diagonal.
 SHRINKAGE, RIDGE = 0.2, 1e-3
+#: White space, and marks that are counted, for use between brackets of a pattern.
+SPACE, MARKS = r" \t\n\x0B\f\r", r"#*$%&|<>@\\^~=_.!?,;:\n"
 
 
 def statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a text, transformed so that they spread roughly evenly."""
-    chars = F.char_length(text)
-    count = lambda pattern: F.size(F.split(text, pattern, -1)) - 1
-    words = F.greatest(count(r"[\x20\x09-\x0D]++") + 1, F.lit(1))
-    share = lambda n, of: F.log((n + 0.5) / (of + 1.0))
+    """Statistics of a text, transformed so that they spread roughly evenly.
+
+    Most count marks, digits or capitals, which are few.  They look at a copy in
+    which a single space stands for whatever lies between those.
+    """
+    marks = F.regexp_replace(text, rf"[^{MARKS}0-9\p{{Lu}}]++", " ")
+    after_space = F.concat(F.lit(" "), text)
+    words = F.regexp_count(text, F.lit(f"[{SPACE}]++")) + 1
+    share = lambda pattern, of=marks: F.log((F.regexp_count(of, F.lit(pattern)) + 0.5) / (words + 1.0))
     return {
         "length": F.log1p(words),
-        "word_length": F.log((chars + 1.0) / words),
-        "symbols": share(count(r"[#*$%&|<>@\\^~=_]"), words),
-        "shouts": share(count(r"!!|\?\?"), words),
-        "capitals": share(count(r"\p{Lu}{2,}+"), words),
-        "stops": share(count(r"[.!?]"), words),
-        "commas": share(count(r"[,;:]"), words),
-        "lines": share(count("\n"), words),
-        "short_words": share(count(r"(?<![^\s])\S{1,3}+(?=\s)"), words),
-        "repeats": share(count(r"(?<![^\s])(\S++)\s++\1(?=\s)"), words),
-        "digits": share(count("[0-9]++"), words),
+        "word_length": F.log((F.char_length(text) + 1.0) / words),
+        "symbols": share(r"[#*$%&|<>@\\^~=_]"),
+        "shouts": share(r"!!|\?\?"),
+        "capitals": share(r"\p{Lu}{2,}+"),
+        "stops": share(r"[.!?]"),
+        "commas": share(r"[,;:]"),
+        "lines": share("\n"),
+        "short_words": share(f"[{SPACE}][^{SPACE}]{{1,3}}+(?=[{SPACE}])", after_space),
+        "repeats": share(rf"[{SPACE}]([^{SPACE}]++)[{SPACE}]++\1(?=[{SPACE}])", after_space),
+        "digits": share("[0-9]++"),
     }
 
 
