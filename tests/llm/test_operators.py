@@ -218,6 +218,16 @@ def test_whole_sets_are_moved_only_for_close_documents(spark, monkeypatch):
     assert sizes["buckets"][0] > 40 and sizes["close"] == [0, 0]
 
 
+def test_signatures_do_not_depend_on_how_many_hashes_are_made_at_once(spark, monkeypatch):
+    rows = spark.createDataFrame(list(enumerate([*TEXTS[:9], "two words"])), "doc_id long, text string")
+    found = []
+    for at_once in (1, near_duplicates.HASHES, 1 << 24):
+        monkeypatch.setattr(near_duplicates, "HASHES", at_once)
+        signed = near_duplicates.signatures(rows, 2, "doc_id", "text", full=True)
+        found.append({r.id: r.signature and bytes(r.signature) for r in signed.collect()})
+    assert found[0] == found[1] == found[2] and {len(x) for x in found[0].values() if x} == {500}
+
+
 def test_texts_of_documents_without_a_near_copy_are_not_moved(spark, monkeypatch):
     plans = []
 

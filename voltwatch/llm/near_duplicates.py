@@ -28,6 +28,8 @@ BANDS, ROWS = 25, 5
 MISS, BATCH = 1e-4, 25
 #: Nodes of a bucket that are compared in one task.
 BLOCK = 1000
+#: Hashes made in one go for a signature; they fit in a processor's cache.
+HASHES = 1 << 14
 
 _SEEDS = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1, 1)
 
@@ -56,9 +58,10 @@ def signatures(docs: DataFrame, shingle: int, id_col: str, text_col: str, full:
                     out.append((None, None) if full else (0, None, None))
                     continue
                 short = (whole >> np.uint64(32)).astype(np.uint32)
+                at_once = max(ROWS, HASHES // len(short))
                 signature = np.concatenate([
-                    ((short ^ _SEEDS[1, i:i + ROWS]) * (_SEEDS[0, i:i + ROWS] | np.uint32(1))).min(1)
-                    for i in range(0, BANDS * ROWS, ROWS)])
+                    ((short ^ _SEEDS[1, i:i + at_once]) * (_SEEDS[0, i:i + at_once] | np.uint32(1))).min(1)
+                    for i in range(0, BANDS * ROWS, at_once)])
                 if full:
                     out.append((signature.tobytes(), whole.view(np.int64)))
                     continue
