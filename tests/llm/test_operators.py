@@ -228,6 +228,21 @@ def test_signatures_do_not_depend_on_how_many_hashes_are_made_at_once(spark, mon
     assert found[0] == found[1] == found[2] and {len(x) for x in found[0].values() if x} == {500}
 
 
+def test_buckets_are_counted_once_before_their_nodes_are_compared(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name):
+        if name == "close":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return storage.stored(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", recorded)
+    rows = spark.createDataFrame([(i, prose(300, 80) + f" end{i}") for i in range(4)], "doc_id long, text string")
+    assert near_duplicates.find_near_duplicates(rows).where("kept").count() == 1
+    # Buckets with their counts, for either side of a comparison, and the signatures.
+    assert sum("Join " in line for line in plans[1].splitlines()) == 3
+
+
 def test_texts_of_documents_without_a_near_copy_are_not_moved(spark, monkeypatch):
     plans = []
 

@@ -159,15 +159,17 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, i
 
     # First round: each node with the smallest one of its buckets.
     near = met.select(F.lit(-1).alias("band"), F.col("least").alias("value"), "id").distinct()
-    links = stored(_within(near.select("*", F.col("id").alias("group"), (F.col("id") == F.col("value")).alias("outside")),
-                           content, looks, percent), "first-links")
+    near = near.select("*", F.col("id").alias("group"), (F.col("id") == F.col("value")).alias("outside"))
+    sizes = near.groupBy("band", "value").agg(F.count("*").alias("size"), F.count_if("outside").alias("n_outside"))
+    links = stored(_within(near.join(sizes, ["band", "value"]), content, looks, percent), "first-links")
     grouped = _groups(met.select("id").distinct(), links)
 
     # Second round: buckets whose other nodes still lie in different groups.
-    rest = stored(met.where("id > least").join(grouped, "id"), "open-buckets")
+    rest = stored(met.where("id > least").select("band", "value", "id").join(grouped, "id"), "open-buckets")
     most = rest.groupBy("band", "value", "group").agg(F.count("*").alias("n")).groupBy("band", "value").agg(
-        F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("main")).where("groups > 1")
-    members = rest.join(most, ["band", "value"]).select("band", "value", "id", "group", (F.col("group") != F.col("main")).alias("outside"))
+        F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("main"),
+        F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("n_outside")).where("groups > 1")
+    members = rest.join(most, ["band", "value"]).withColumn("outside", F.col("group") != F.col("main"))
     links = links.unionByName(_within(members, content, looks, percent))
     grouped = _groups(met.select("id").distinct(), links).select(F.col("id").alias("node"), "group")
     component = F.coalesce("group", "node", "id")
@@ -176,18 +178,17 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, i
         (F.col("id").isNull() | (F.col("id") == component)).alias("kept"))
 
 
-def _within(members: DataFrame, content: DataFrame, looks: list[tuple[int, int]], percent: int) -> DataFrame:
+def _within(rows: DataFrame, content: DataFrame, looks: list[tuple[int, int]], percent: int) -> DataFrame:
     """Links between nodes of different groups that share a bucket (``band``, ``value``).
 
-    A bucket's ``outside`` nodes are compared with all of its nodes, block by
-    block, so that no task holds more than two blocks.  Signatures are compared
+    Each row has the ``size`` of its bucket and ``n_outside``, how many of its
+    nodes are ``outside``.  These are compared with all nodes of the bucket, block
+    by block, so that no task holds more than two blocks.  Signatures are compared
     first; whole sets are moved only for nodes that pass with some other one.
     """
     blocks = lambda n: F.ceil(F.col(n) / BLOCK)
     number = lambda n: F.pmod(F.xxhash64("id"), blocks(n))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), blocks(n) - 1))
-    sizes = members.groupBy("band", "value").agg(F.count("*").alias("size"), F.count_if("outside").alias("n_outside"))
-    rows = members.join(sizes, ["band", "value"])
     columns = ["band", "value", "id", "group"]
     inner = rows.select(*columns, number("size").alias("block"), each("n_outside").alias("other"), F.lit(False).alias("outer"))
     outer = rows.where("outside").select(*columns, number("n_outside").alias("other"), each("size").alias("block"), F.lit(True).alias("outer"))
